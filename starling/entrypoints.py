@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.config import DEFAULT_AS_OF
+from starling.config import DEFAULT_AS_OF, FACT_PAGE_SIZE, RAW_TABLES
+from starling.operators.paging import number_pages
 from starling.plans import cleaning as C
+from starling.plans import facts as X
+from starling.plans import profiling as P
+from starling.plans import reports as R
 from starling.plans.pipeline import pipeline_for
 from starling.session import configure
 
@@ -150,3 +154,189 @@ def load_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
 
 def load_item_lifecycle_fact(spark: SparkSession, source: str) -> DataFrame:
     return _build(spark, source).table("item_lifecycle_fact")
+
+
+# ------------------------------------------------------------------ reports
+
+def _wh(spark: SparkSession, source: str):
+    b = _build(spark, source)
+    return b, b.table
+
+
+def item_shipping_distance(spark: SparkSession, source: str) -> DataFrame:
+    """Great-circle distance between seller and customer for each sale item."""
+    _, t = _wh(spark, source)
+    return R.item_shipping_distance(t("item_sale_fact"), t("seller_dim"), t("all_customer_dim"),
+                                    t("geolocation_dim"))
+
+
+def review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
+    """Review count, mean score and low-score share per lateness bucket."""
+    b, t = _wh(spark, source)
+    return R.review_score_by_delay(b.staged("order_reviews"), t("item_lifecycle_fact"))
+
+
+def category_price_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Price statistics per English category."""
+    _, t = _wh(spark, source)
+    return R.category_price_stats(t("item_sale_fact"), t("current_product_dim"))
+
+
+def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Items, sales, buyers, late share and mean review score per seller."""
+    b, t = _wh(spark, source)
+    return R.seller_scorecard(t("item_sale_fact"), t("item_lifecycle_fact"), t("seller_dim"),
+                              b.staged("order_reviews"))
+
+
+def review_word_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Word frequencies over the cleaned review lines."""
+    return R.review_word_counts(_build(spark, source).clean("reviews"))
+
+
+def monthly_sales_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Items and sums per purchase month and category."""
+    _, t = _wh(spark, source)
+    return R.monthly_sales_by_category(t("item_sale_fact"), t("current_product_dim"))
+
+
+def sales_by_customer_state(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, items, buyers and total per customer state and year."""
+    _, t = _wh(spark, source)
+    return R.sales_by_customer_state(t("item_sale_fact"), t("all_customer_dim"),
+                                     t("geolocation_dim"))
+
+
+def top_sellers_by_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty sellers with the largest sales and their shares."""
+    _, t = _wh(spark, source)
+    return R.top_sellers_by_revenue(t("item_sale_fact"), t("seller_dim"))
+
+
+def delivery_performance_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Late share and mean days to arrival per seller and customer state."""
+    _, t = _wh(spark, source)
+    return R.delivery_performance_by_state(t("item_lifecycle_fact"), t("seller_dim"),
+                                           t("all_customer_dim"), t("geolocation_dim"))
+
+
+def late_deliveries_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered and late orders per promised month."""
+    _, t = _wh(spark, source)
+    return R.late_deliveries_by_month(t("item_lifecycle_fact"))
+
+
+def payment_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Count, value and installments of staged payments per type."""
+    return R.payment_mix(_build(spark, source).staged("order_payments"))
+
+
+def customer_repeat_purchases(spark: SparkSession, source: str) -> DataFrame:
+    """Persons by number of distinct orders."""
+    _, t = _wh(spark, source)
+    return R.customer_repeat_purchases(t("item_sale_fact"))
+
+
+def purchase_time_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and items by weekday and period of day of purchase."""
+    _, t = _wh(spark, source)
+    return R.purchase_time_profile(t("item_sale_fact"), t("date_dim"), t("time_dim"))
+
+
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly buyer cohorts and their repeat activity."""
+    _, t = _wh(spark, source)
+    return R.cohort_retention(t("item_sale_fact"))
+
+
+def daily_sales_running_total(spark: SparkSession, source: str) -> DataFrame:
+    """Daily sales, running total and trailing seven-day mean."""
+    _, t = _wh(spark, source)
+    return R.daily_sales_running_total(t("item_sale_fact"))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct buyers per purchase month."""
+    _, t = _wh(spark, source)
+    return R.approx_distinct_buyers_by_month(t("item_sale_fact"))
+
+
+def approx_delivery_lag_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to arrival per customer state."""
+    _, t = _wh(spark, source)
+    return R.approx_delivery_lag_quantiles(t("item_lifecycle_fact"), t("all_customer_dim"),
+                                           t("geolocation_dim"))
+
+
+def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products holding at least 1% of the staged items."""
+    return R.top_products(_build(spark, source).staged("order_items"))
+
+
+# ------------------------------------------------------------------ profiles and checks
+
+def _raws(b) -> dict[str, DataFrame]:
+    return {t: b.raw(t) for t in RAW_TABLES}
+
+
+def raw_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Natural keys repeated in the raw extracts."""
+    return P.raw_duplicate_keys(_raws(_build(spark, source)))
+
+
+def unknown_enum_values(spark: SparkSession, source: str) -> DataFrame:
+    """Order statuses and payment types outside their domains."""
+    b = _build(spark, source)
+    return P.unknown_enum_values(b.raw("raw_orders"), b.raw("raw_order_payments"))
+
+
+def distinct_key_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Rows, distinct keys and missing keys per raw extract."""
+    return P.distinct_key_counts(_raws(_build(spark, source)))
+
+
+def zip_location_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Zips whose points name several cities or states."""
+    return P.zip_location_conflicts(_build(spark, source).raw("raw_geolocation"))
+
+
+def persons_with_many_addresses(spark: SparkSession, source: str) -> DataFrame:
+    """Persons staged at several zips."""
+    return P.persons_with_many_addresses(_build(spark, source).staged("customers"))
+
+
+def product_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Product ids staged with differing rows."""
+    return P.product_key_conflicts(_build(spark, source).staged("products"))
+
+
+def untranslated_categories(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned categories with no English translation."""
+    b = _build(spark, source)
+    return P.untranslated_categories(b.raw("raw_products"), b.raw("category_translation"))
+
+
+def cleaning_reject_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Input, kept, dropped and merged rows per cleaning job."""
+    b = _build(spark, source)
+    return P.cleaning_reject_counts(_raws(b), b.as_of)
+
+
+def constraint_report(spark: SparkSession, source: str) -> DataFrame:
+    """Violations of the staging tables' declared constraints."""
+    return P.staging_constraint_report(_build(spark, source).staged_tables())
+
+
+def fact_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Staged items left out of the sale fact, by the first join they fail."""
+    b, t = _wh(spark, source)
+    s = b.staged
+    return X.fact_drop_reasons(s("order_items"), s("orders"), s("order_payments"),
+                               t("all_customer_dim"), t("all_product_dim"), t("seller_dim"),
+                               t("sale_indicator_dim"))
+
+
+def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Staged order items numbered into the 10,000-row pages of the batched fact loads."""
+    items = _build(spark, source).staged("order_items").select("order_id", "order_item_id")
+    return number_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE)

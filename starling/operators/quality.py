@@ -52,12 +52,11 @@ def _violations(tables: dict[str, DataFrame], c: Constraint) -> DataFrame:
         any_null = F.lit(False)
         for x in cols:
             any_null = any_null | F.col(x).isNull()
-        nulls = df.where(any_null).agg(F.count(F.lit(1)).alias("v"))
         extra = (df.where(~any_null).groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("e"))
                  .agg(F.coalesce(F.sum("e"), F.lit(0)).alias("v")))
         if c.kind == "pk":
-            v = nulls.crossJoin(extra.withColumnRenamed("v", "v2")).select(
-                (F.col("v") + F.col("v2")).alias("v"))
+            nulls = df.agg(F.count_if(any_null)).scalar()
+            v = extra.select((F.col("v") + nulls).alias("v"))
         else:
             v = extra
     elif c.kind == "not_null":

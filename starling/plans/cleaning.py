@@ -92,11 +92,11 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
 def geolocation_checks(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The geolocation job's checks as one row: distinct raw zips, output rows, and zips still
     mapped to more than one row (0 when the job is right)."""
-    distinct_raw = raw.agg(F.count_distinct("geolocation_zip_code_prefix").alias("distinct_raw_zips"))
+    distinct_raw = raw.agg(F.count_distinct("geolocation_zip_code_prefix")).scalar()
     out = cleaned.groupBy("geolocation_zip_code_prefix").agg(F.count(F.lit(1)).alias("n")).agg(
         F.sum("n").alias("output_rows"), F.count_if(F.col("n") > 1).alias("zips_mapped_twice"))
-    return distinct_raw.crossJoin(out).select(
-        F.col("distinct_raw_zips").cast("bigint"),
+    return out.select(
+        distinct_raw.cast("bigint").alias("distinct_raw_zips"),
         F.coalesce(F.col("output_rows"), F.lit(0)).cast("bigint").alias("output_rows"),
         F.col("zips_mapped_twice").cast("bigint"))
 
