@@ -9,6 +9,8 @@ tables, the first warehouse load) are built once per application and reused.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.config import DEFAULT_AS_OF, FACT_PAGE_SIZE, RAW_TABLES
@@ -17,10 +19,15 @@ from starling.plans import cleaning as C
 from starling.plans import facts as X
 from starling.plans import profiling as P
 from starling.plans import reports as R
+from starling.plans import runs as W
 from starling.plans.pipeline import pipeline_for
 from starling.session import configure
 
 
+# Load time of the second, unchanged refresh.
+RELOAD_AS_OF = datetime.datetime(2019, 8, 1, 0, 0, 0)
+
+
 def _build(spark: SparkSession, source: str):
     configure(spark)
     return pipeline_for(spark, source, DEFAULT_AS_OF)
@@ -340,3 +347,22 @@ def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
     """Staged order items numbered into the 10,000-row pages of the batched fact loads."""
     items = _build(spark, source).staged("order_items").select("order_id", "order_item_id")
     return number_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE)
+
+
+# ------------------------------------------------------------------ warehouse runs
+
+def refresh_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """Load every dimension, then both facts, from the staged tables into a new location;
+    returns each written table's row count."""
+    return _build(spark, source).warehouse.run()
+
+
+def raw_to_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """Clean, stage and load the warehouse from the raw extracts; one row per written table."""
+    return W.raw_to_warehouse(_build(spark, source)).tables
+
+
+def reload_unchanged_sources(spark: SparkSession, source: str) -> DataFrame:
+    """A second refresh from identical staged tables, compared with the first."""
+    b = _build(spark, source)
+    return W.reload_comparison(b, RELOAD_AS_OF)

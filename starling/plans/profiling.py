@@ -223,3 +223,35 @@ STAGING_CONSTRAINTS = (
 def staging_constraint_report(staged: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of the staging tables' declared constraints."""
     return constraint_report(staged, STAGING_CONSTRAINTS)
+
+
+def history_checks(history: DataFrame, table: str, member: str, durable: str) -> DataFrame:
+    """Checks of a type 2 history (all 0 when it is right):
+    one_current   members with more than one current row;
+    overlap       versions starting before an earlier version of the same member ends, i.e.
+                  whose [effective_at, expired_at) meets an earlier one;
+    order         rows whose expired_at is not after effective_at;
+    durable_stable members carrying more than one durable key;
+    flag          current rows not open to 9999-12-31 23:59:59, or open rows not current.
+    Overlaps compare each version with the latest end among the member's earlier versions, which
+    finds every overlap without forming all pairs of a member's versions."""
+    from starling.config import CURRENT, OPEN_END
+    open_end = F.lit(OPEN_END).cast("timestamp_ntz")
+    per_member = history.groupBy(member).agg(
+        F.count_if(F.col("current_flag") == CURRENT).alias("_cur"),
+        F.count_distinct(durable).alias("_dur"))
+    w = Window.partitionBy(member).orderBy("effective_at", "expired_at")
+    seq = history.select(member, "effective_at", "expired_at",
+                         F.max("expired_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
+                         .alias("_prev_end"))
+    overlap = seq.where(F.col("_prev_end") > F.col("effective_at"))
+    checks = [
+        ("one_current", per_member.where(F.col("_cur") > 1)),
+        ("overlap", overlap),
+        ("order", history.where(~(F.col("expired_at") > F.col("effective_at")))),
+        ("durable_stable", per_member.where(F.col("_dur") > 1)),
+        ("flag", history.where((F.col("current_flag") == CURRENT) != (F.col("expired_at") == open_end))),
+    ]
+    return _union([df.agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "violations")
+        for name, df in checks])
