@@ -10,6 +10,7 @@ tables, the first warehouse load) are built once per application and reused.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,11 @@ from starling.plans import cleaning as C
 from starling.plans import facts as X
 from starling.plans import profiling as P
 from starling.plans import reports as R
+from starling.plans import extracts as E
 from starling.plans import runs as W
+from starling.schemas import create_tables
 from starling.plans.pipeline import pipeline_for
-from starling.session import configure
+from starling.session import configure, new_run_dir
 
 
 # Load time of the second, unchanged refresh.
@@ -366,3 +369,47 @@ def reload_unchanged_sources(spark: SparkSession, source: str) -> DataFrame:
     """A second refresh from identical staged tables, compared with the first."""
     b = _build(spark, source)
     return W.reload_comparison(b, RELOAD_AS_OF)
+
+
+# ------------------------------------------------------------------ extracts and catalog
+
+def csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned orders written as a headed CSV extract and read back by header."""
+    b = _build(spark, source)
+    folder = new_run_dir(spark, "csv_round_trip")
+    return E.orders_csv_round_trip(spark, b.clean("orders"), folder)
+
+
+def register_cleaned_extracts(spark: SparkSession, source: str) -> DataFrame:
+    """Seven cleaned extracts registered as catalog tables and read back by name."""
+    b = _build(spark, source)
+    subjects = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
+                "order_payments")
+    folder = new_run_dir(spark, "cleaned_extracts")
+    return E.register_extracts(spark, {s: b.clean(s) for s in subjects}, folder)
+
+
+def review_text_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned review lines written as a text file in line order and read back."""
+    b = _build(spark, source)
+    return E.text_round_trip(spark, b.clean("reviews"), new_run_dir(spark, "review_text"))
+
+
+def staging_table_replace(spark: SparkSession, source: str, url: str | None = None
+                          ) -> DataFrame:
+    """Staged geolocation written twice into a relational table with full replacement, then
+    read back split across tasks.  Without ``url`` an in-memory Derby database private to this
+    process is used."""
+    b = _build(spark, source)
+    url = url or f"jdbc:derby:memory:starling_{uuid.uuid4().hex};create=true"
+    return E.replace_and_read(spark, b.staged("geolocation"), url, "geolocation",
+                              E.GEOLOCATION_COLUMN_TYPES, "geolocation_zip_code_prefix")
+
+
+def create_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Declare the eight staging and eleven warehouse tables; one row per declared column."""
+    configure(spark)
+    base = new_run_dir(spark, "declared_tables")
+    tag = uuid.uuid4().hex[:8]
+    return create_tables(spark, "staging", f"{base}/staging", f"staging_{tag}").unionByName(
+        create_tables(spark, "warehouse", f"{base}/warehouse", f"warehouse_{tag}"))
