@@ -23,6 +23,7 @@ from starling.plans import reports as R
 from starling.plans import extracts as E
 from starling.plans import runs as W
 from starling.schemas import create_tables
+from starling.streaming import jobs as S
 from starling.plans.pipeline import pipeline_for
 from starling.session import configure, new_run_dir
 
@@ -413,3 +414,49 @@ def create_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     tag = uuid.uuid4().hex[:8]
     return create_tables(spark, "staging", f"{base}/staging", f"staging_{tag}").unionByName(
         create_tables(spark, "warehouse", f"{base}/warehouse", f"warehouse_{tag}"))
+
+
+# ------------------------------------------------------------------ streams
+
+def _raw_path(b, table: str) -> str:
+    return f"{b.source}/{table}.parquet"
+
+
+def stream_clean_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Raw orders cleaned as a stream; the final sink holds each distinct clean order once."""
+    b = _build(spark, source)
+    run = new_run_dir(spark, "stream_clean_orders")
+    S.run_clean_orders(spark, _raw_path(b, "raw_orders"), f"{run}/sink", f"{run}/checkpoint",
+                       b.as_of)
+    return spark.read.parquet(f"{run}/sink")
+
+
+def stream_daily_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Per-purchase-day counts of clean orders maintained from the raw order stream."""
+    b = _build(spark, source)
+    run = new_run_dir(spark, "stream_daily_orders")
+    S.run_daily_orders(spark, _raw_path(b, "raw_orders"), f"{run}/sink", f"{run}/checkpoint",
+                       b.as_of)
+    return S.read_days(spark, f"{run}/sink")
+
+
+def stream_clean_review_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Review lines cleaned as a stream."""
+    b = _build(spark, source)
+    run = new_run_dir(spark, "stream_clean_review_lines")
+    S.run_clean_review_lines(spark, _raw_path(b, "review_lines"), f"{run}/sink",
+                             f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/sink")
+
+
+def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
+    """Sale fact rows appended as staged order items arrive on a stream."""
+    b = _build(spark, source)
+    b.staged("order_items")
+    static = {"orders": b.staged("orders"), "order_payments": b.staged("order_payments")}
+    for t in ("all_customer_dim", "all_product_dim", "seller_dim", "sale_indicator_dim"):
+        static[t] = b.table(t)
+    run = new_run_dir(spark, "stream_item_sale_fact")
+    S.run_item_sale_fact(spark, f"{b.work_dir}/staging/order_items", f"{run}/sink",
+                         f"{run}/checkpoint", static)
+    return spark.read.parquet(f"{run}/sink")
