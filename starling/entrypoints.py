@@ -21,6 +21,7 @@ from starling.plans import facts as X
 from starling.plans import profiling as P
 from starling.plans import reports as R
 from starling.plans import extracts as E
+from starling.plans import models as M
 from starling.plans import runs as W
 from starling.schemas import create_tables
 from starling.streaming import jobs as S
@@ -460,3 +461,28 @@ def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
     S.run_item_sale_fact(spark, f"{b.work_dir}/staging/order_items", f"{run}/sink",
                          f"{run}/checkpoint", static)
     return spark.read.parquet(f"{run}/sink")
+
+
+# ------------------------------------------------------------------ models
+
+def late_delivery_model(spark: SparkSession, source: str) -> DataFrame:
+    """Probability that an order purchased from 2019 on arrives after its promised date,
+    learned from earlier orders."""
+    _, t = _wh(spark, source)
+    feats = M.order_features(t("item_lifecycle_fact"), t("item_sale_fact"),
+                             t("current_product_dim"), t("seller_dim"), t("all_customer_dim"),
+                             t("geolocation_dim"))
+    return M.late_delivery_model(feats)
+
+
+def review_score_model(spark: SparkSession, source: str) -> DataFrame:
+    """Probability that a review scores four or five, from its text."""
+    return M.review_score_model(_build(spark, source).staged("order_reviews"))
+
+
+def freight_value_model(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted freight of held-out sale items from size, price and locations."""
+    _, t = _wh(spark, source)
+    feats = M.item_features(t("item_sale_fact"), t("current_product_dim"), t("seller_dim"),
+                            t("all_customer_dim"), t("geolocation_dim"))
+    return M.freight_value_model(feats)
