@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starling.config import CURRENT
 from starling.functions.calendar import date_key, milestone_lags, time_key
+from starling.operators.dedup import dedup_by_key
 
 SALE_COLUMNS = (
     "product_key", "durable_product_key", "customer_key", "durable_customer_key", "seller_key",
@@ -37,9 +38,17 @@ def _current(history: DataFrame) -> DataFrame:
     return history.where(F.col("current_flag") == CURRENT)
 
 
+def one_order_per_id(orders: DataFrame) -> DataFrame:
+    """Staged orders are unique per customer_id, and normally per order_id too; where an order_id
+    was staged under several customer_ids, the facts use its row with the smallest customer_id
+    (then status and stamps), so that every item appears once."""
+    return dedup_by_key(orders, "order_id", ["customer_id", "order_status", *MILESTONES.values()])
+
+
 def order_context(orders: DataFrame, payments: DataFrame, customer_history: DataFrame,
                   sale_indicator: DataFrame) -> DataFrame:
     """Orders with their payment, customer version keys and sale indicator key (order grain)."""
+    orders = one_order_per_id(orders)
     cust = _current(customer_history).select("customer_id", "customer_key", "durable_customer_key")
     pay = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments")
     ind = F.broadcast(sale_indicator.select("order_status", "payment_type", "payment_sequential",
@@ -66,7 +75,8 @@ def _append_unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Existing rows unchanged plus new rows whose grain is not yet present."""
     if existing is None:
         return new
-    unseen = new.join(existing.select(*FACT_GRAIN), list(FACT_GRAIN), "left_anti")
+    unseen = new.join(existing.select(*FACT_GRAIN), list(FACT_GRAIN), "left_anti").select(
+        *new.columns)
     return existing.select(*new.columns).unionByName(unseen)
 
 
@@ -114,7 +124,8 @@ def fact_drop_reasons(items: DataFrame, orders: DataFrame, payments: DataFrame,
                       sellers: DataFrame, sale_indicator: DataFrame) -> DataFrame:
     """Staged items the facts leave out, counted under the first join they fail; all six
     reasons are listed, zero allowed."""
-    o = orders.select("order_id", "customer_id", "order_status", F.lit(True).alias("_o"))
+    o = one_order_per_id(orders).select("order_id", "customer_id", "order_status",
+                                        F.lit(True).alias("_o"))
     cust = _current(customer_history).select("customer_id", F.lit(True).alias("_c")).distinct()
     pay = payments.select("order_id", "payment_sequential", "payment_type",
                           "payment_installments", F.lit(True).alias("_p"))
