@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day hour:minute:second with one space; every field but the year may be unpadded.
+_FORMAT = "yyyy-M-d H:m:s"
 _STAMP = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
@@ -20,16 +21,15 @@ def _col(c: Column | str) -> Column:
 def parse_timestamp(c: Column | str) -> Column:
     """Parse 'Y-M-D h:m:s' text into ``timestamp_ntz``.
 
-    Anything else is NULL: 'T' separators, fractions, date-only text, surrounding spaces, and
-    impossible moments such as 02-30 or 25:61.  The result has no time zone, so it does not
-    depend on the session zone.
+    Anything else is NULL: 'T' separators, fractions, date-only text, surrounding spaces, fields
+    of three digits, and impossible moments such as 02-30, 25:61 or second 60.  The pattern check
+    fixes the shape; the zone-free parse gives the local time, so the result does not depend on
+    the session zone (a moment in a daylight-saving gap is kept as written).
     """
     c = _col(c)
-    parts = [F.regexp_extract(c, _STAMP, i) for i in range(1, 7)]
-    stamp = F.try_make_timestamp_ntz(
-        *[p.try_cast("int") for p in parts[:5]], parts[5].try_cast("decimal(8,6)")
-    )
-    return F.when(c.rlike(_STAMP), stamp)
+    fmt = F.lit(_FORMAT)
+    valid = c.rlike(_STAMP) & F.try_to_timestamp(c, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(c, fmt))
 
 
 def parse_double(c: Column | str) -> Column:

@@ -151,38 +151,42 @@ def untranslated_categories(raw_products: DataFrame, translation: DataFrame) ->
 
 def cleaning_reject_counts(raws: dict[str, DataFrame], as_of) -> DataFrame:
     """Per cleaning job: input rows, kept rows, rows dropped by a rule, and rows merged away as
-    repeats (for geolocation: collapsed into a zip's row or outvoted)."""
-    def counts(table: str, passed: DataFrame, kept: DataFrame) -> DataFrame:
-        n_in = raws[table].agg(F.count(F.lit(1))).scalar()
-        n_pass = passed.agg(F.count(F.lit(1))).scalar()
-        return kept.agg(F.count(F.lit(1)).alias("kept")).select(
-            F.lit(table).alias("source"), n_in.alias("input_rows"),
-            F.col("kept").alias("kept_rows"), (n_in - n_pass).alias("dropped_rows"),
-            (n_pass - F.col("kept")).alias("duplicate_rows"))
+    repeats (for geolocation: collapsed into a zip's row or outvoted).
 
+    All 24 counts come from one union of single-row aggregates, so they run as one Spark job.
+    """
     r = raws
-    geo_points = C.geolocation_points(r["raw_geolocation"])
     reviews = C.clean_reviews(r["review_lines"])
-    frames = [
-        counts("raw_geolocation", geo_points, C.clean_geolocation(r["raw_geolocation"])),
-        counts("raw_customers", C.clean_customers_passed(r["raw_customers"]),
-               C.clean_customers(r["raw_customers"])),
-        counts("raw_sellers", C.clean_sellers_passed(r["raw_sellers"]),
-               C.clean_sellers(r["raw_sellers"])),
-        counts("raw_products",
-               C.clean_products_passed(r["raw_products"], r["category_translation"]),
-               C.clean_products(r["raw_products"], r["category_translation"])),
-        counts("raw_orders", C.clean_orders_passed(r["raw_orders"], as_of),
-               C.clean_orders(r["raw_orders"], as_of)),
-        counts("raw_order_items", C.clean_order_items_passed(r["raw_order_items"]),
-               C.clean_order_items(r["raw_order_items"])),
-        counts("raw_order_payments", C.clean_order_payments_passed(r["raw_order_payments"]),
-               C.clean_order_payments(r["raw_order_payments"])),
-        counts("review_lines", reviews, reviews),
+    jobs = [
+        ("raw_geolocation", C.geolocation_points(r["raw_geolocation"]),
+         C.clean_geolocation(r["raw_geolocation"])),
+        ("raw_customers", C.clean_customers_passed(r["raw_customers"]),
+         C.clean_customers(r["raw_customers"])),
+        ("raw_sellers", C.clean_sellers_passed(r["raw_sellers"]), C.clean_sellers(r["raw_sellers"])),
+        ("raw_products", C.clean_products_passed(r["raw_products"], r["category_translation"]),
+         C.clean_products(r["raw_products"], r["category_translation"])),
+        ("raw_orders", C.clean_orders_passed(r["raw_orders"], as_of),
+         C.clean_orders(r["raw_orders"], as_of)),
+        ("raw_order_items", C.clean_order_items_passed(r["raw_order_items"]),
+         C.clean_order_items(r["raw_order_items"])),
+        ("raw_order_payments", C.clean_order_payments_passed(r["raw_order_payments"]),
+         C.clean_order_payments(r["raw_order_payments"])),
+        ("review_lines", reviews, reviews),
     ]
-    return _union(frames).select(
-        "source", *[F.col(c).cast("bigint").alias(c) for c in
-                    ("input_rows", "kept_rows", "dropped_rows", "duplicate_rows")])
+    parts = []
+    for table, passed, kept in jobs:
+        for what, df in (("input", r[table]), ("passed", passed), ("kept", kept)):
+            parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(table).alias("source"), F.lit(what).alias("what"), "n"))
+    counts = _union(parts).groupBy("source").agg(
+        *[F.max(F.when(F.col("what") == w, F.col("n"))).alias(w)
+          for w in ("input", "passed", "kept")])
+    order = F.array_position(F.array(*[F.lit(t) for t, _, _ in jobs]), F.col("source"))
+    return counts.orderBy(order).select(
+        "source", F.col("input").cast("bigint").alias("input_rows"),
+        F.col("kept").cast("bigint").alias("kept_rows"),
+        (F.col("input") - F.col("passed")).cast("bigint").alias("dropped_rows"),
+        (F.col("passed") - F.col("kept")).cast("bigint").alias("duplicate_rows"))
 
 
 def _ids(table: str, *cols: str) -> list[Constraint]:
