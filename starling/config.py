@@ -34,7 +34,7 @@ CALENDAR_END = _dt.date(2025, 12, 31)
 # Load time used when a caller gives none; jobs take an explicit as_of.
 DEFAULT_AS_OF = _dt.datetime(2019, 7, 1, 0, 0, 0)
 
-# Rows per page of the batched fact loads of the original warehouse procedures.
+# Rows per page of batched fact loads (the page numbering report uses it).
 FACT_PAGE_SIZE = 10_000
 
 # The raw extracts and their file names.

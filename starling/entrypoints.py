@@ -403,7 +403,10 @@ def staging_table_replace(spark: SparkSession, source: str, url: str | None = No
     read back split across tasks.  Without ``url`` an in-memory Derby database private to this
     process is used."""
     b = _build(spark, source)
-    url = url or f"jdbc:derby:memory:starling_{uuid.uuid4().hex};create=true"
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("give the JDBC url of a database that the executors can reach")
+        url = f"jdbc:derby:memory:starling_{uuid.uuid4().hex};create=true"
     return E.replace_and_read(spark, b.staged("geolocation"), url, "geolocation",
                               E.GEOLOCATION_COLUMN_TYPES, "geolocation_zip_code_prefix")
 

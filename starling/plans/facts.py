@@ -97,7 +97,7 @@ def item_sale_fact(base: DataFrame, existing: DataFrame | None = None) -> DataFr
 
 def lifecycle_columns(carrier_lag: bool = False) -> list:
     ms = {name: F.col(col) for name, col in MILESTONES.items()}
-    # As in the original load, purchase_delivery_lag is measured to the arrival unless
+    # By rule, purchase_delivery_lag is measured to the arrival unless
     # carrier_lag asks for the carrier hand-over.
     overrides = {} if carrier_lag else {"purchase_delivery_lag": ("purchase", "arrival")}
     return [

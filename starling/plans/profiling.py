@@ -1,8 +1,7 @@
 """Profiles and data checks of the raw extracts and the staging tables.
 
-These turn the console checks of the original scripts and the constraints declared by its
-database into tables: repeated keys, values outside a domain, key profiles, conflicting rows,
-and constraint violation counts.
+These turn console checks and the constraints the staging tables declare into tables: repeated
+keys, values outside a domain, key profiles, conflicting rows, and constraint violation counts.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Staging pads zips to five characters, keeps one row per declared key (the smallest row under a
 total order, so reruns agree), and drops rows whose parent is not staged.  De-duplication comes
-before the parent check, as in the original loads: a key whose surviving row is an orphan is lost.
+before the parent check, by rule: a key whose surviving row is an orphan is lost.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def stage_sellers(clean: DataFrame, geolocation: DataFrame) -> DataFrame:
 
 
 def stage_orders(clean: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
-    """One order per ``key`` (by default per customer_id, as the original load did: a second
+    """One order per ``key`` (by default per customer_id, the staging rule: a second
     order under one customer_id is lost); the customer must be staged."""
     cols = ["order_id", "customer_id", "order_status", *ORDER_STAMPS]
     df = clean.select(*cols)
@@ -98,7 +98,7 @@ def stage_order_items(clean: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def stage_order_payments(clean: DataFrame, orders: DataFrame) -> DataFrame:
-    """One payment per order (the lowest sequence), as the original load did; the order must be
+    """One payment per order (the lowest sequence), the staging rule; the order must be
     staged.  This keeps the facts at item grain."""
     df = dedup_by_key(clean, "order_id", ["payment_sequential", "payment_type",
                                           "payment_installments", "payment_value"])
