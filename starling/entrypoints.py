@@ -33,7 +33,9 @@ from starling.session import configure, new_run_dir
 RELOAD_AS_OF = datetime.datetime(2019, 8, 1, 0, 0, 0)
 
 
-def _build(spark: SparkSession, source: str):
+def warehouse_build(spark: SparkSession, source: str):
+    """The shared build (cleaned, staged and first-load warehouse tables) of ``source`` for
+    this application, with the recommended session settings applied."""
     configure(spark)
     return pipeline_for(spark, source, DEFAULT_AS_OF)
 
@@ -43,47 +45,47 @@ def _build(spark: SparkSession, source: str):
 def clean_geolocation(spark: SparkSession, source: str) -> DataFrame:
     """One row per zip prefix with its most voted city and state and that group's mean
     coordinates, written sorted by zip."""
-    return _build(spark, source).clean("geolocation")
+    return warehouse_build(spark, source).clean("geolocation")
 
 
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned customer rows."""
-    return _build(spark, source).clean("customers")
+    return warehouse_build(spark, source).clean("customers")
 
 
 def clean_sellers(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned seller rows."""
-    return _build(spark, source).clean("sellers")
+    return warehouse_build(spark, source).clean("sellers")
 
 
 def clean_orders(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned orders."""
-    return _build(spark, source).clean("orders")
+    return warehouse_build(spark, source).clean("orders")
 
 
 def clean_order_items(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned order items."""
-    return _build(spark, source).clean("order_items")
+    return warehouse_build(spark, source).clean("order_items")
 
 
 def clean_order_payments(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned payments."""
-    return _build(spark, source).clean("order_payments")
+    return warehouse_build(spark, source).clean("order_payments")
 
 
 def clean_products(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned products with English categories."""
-    return _build(spark, source).clean("products")
+    return warehouse_build(spark, source).clean("products")
 
 
 def clean_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned review text lines in line order."""
-    return _build(spark, source).clean("reviews")
+    return warehouse_build(spark, source).clean("reviews")
 
 
 def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Quarantine table of the raw orders that cleaning drops, with the first failed rule."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return b._written("quarantine/orders",
                       lambda: C.clean_orders_rejects(b.raw("raw_orders"), b.as_of))
 
@@ -91,87 +93,87 @@ def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ staging
 
 def stage_geolocation(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("geolocation")
+    return warehouse_build(spark, source).staged("geolocation")
 
 
 def stage_products(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("products")
+    return warehouse_build(spark, source).staged("products")
 
 
 def stage_customers(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("customers")
+    return warehouse_build(spark, source).staged("customers")
 
 
 def stage_sellers(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("sellers")
+    return warehouse_build(spark, source).staged("sellers")
 
 
 def stage_orders(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("orders")
+    return warehouse_build(spark, source).staged("orders")
 
 
 def stage_order_items(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("order_items")
+    return warehouse_build(spark, source).staged("order_items")
 
 
 def stage_order_payments(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("order_payments")
+    return warehouse_build(spark, source).staged("order_payments")
 
 
 def stage_order_reviews(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).staged("order_reviews")
+    return warehouse_build(spark, source).staged("order_reviews")
 
 
 # ------------------------------------------------------------------ warehouse, first load
 
 def load_geolocation_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("geolocation_dim")
+    return warehouse_build(spark, source).table("geolocation_dim")
 
 
 def load_seller_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("seller_dim")
+    return warehouse_build(spark, source).table("seller_dim")
 
 
 def load_current_customer_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("current_customer_dim")
+    return warehouse_build(spark, source).table("current_customer_dim")
 
 
 def load_all_customer_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("all_customer_dim")
+    return warehouse_build(spark, source).table("all_customer_dim")
 
 
 def load_current_product_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("current_product_dim")
+    return warehouse_build(spark, source).table("current_product_dim")
 
 
 def load_all_product_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("all_product_dim")
+    return warehouse_build(spark, source).table("all_product_dim")
 
 
 def populate_date_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("date_dim")
+    return warehouse_build(spark, source).table("date_dim")
 
 
 def populate_time_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("time_dim")
+    return warehouse_build(spark, source).table("time_dim")
 
 
 def populate_sale_indicator_dim(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("sale_indicator_dim")
+    return warehouse_build(spark, source).table("sale_indicator_dim")
 
 
 def load_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("item_sale_fact")
+    return warehouse_build(spark, source).table("item_sale_fact")
 
 
 def load_item_lifecycle_fact(spark: SparkSession, source: str) -> DataFrame:
-    return _build(spark, source).table("item_lifecycle_fact")
+    return warehouse_build(spark, source).table("item_lifecycle_fact")
 
 
 # ------------------------------------------------------------------ reports
 
 def _wh(spark: SparkSession, source: str):
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return b, b.table
 
 
@@ -203,7 +205,7 @@ def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, source: str) -> DataFrame:
     """Word frequencies over the cleaned review lines."""
-    return R.review_word_counts(_build(spark, source).clean("reviews"))
+    return R.review_word_counts(warehouse_build(spark, source).clean("reviews"))
 
 
 def monthly_sales_by_category(spark: SparkSession, source: str) -> DataFrame:
@@ -240,7 +242,7 @@ def late_deliveries_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, source: str) -> DataFrame:
     """Count, value and installments of staged payments per type."""
-    return R.payment_mix(_build(spark, source).staged("order_payments"))
+    return R.payment_mix(warehouse_build(spark, source).staged("order_payments"))
 
 
 def customer_repeat_purchases(spark: SparkSession, source: str) -> DataFrame:
@@ -282,7 +284,7 @@ def approx_delivery_lag_quantiles(spark: SparkSession, source: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     """Products holding at least 1% of the staged items."""
-    return R.top_products(_build(spark, source).staged("order_items"))
+    return R.top_products(warehouse_build(spark, source).staged("order_items"))
 
 
 # ------------------------------------------------------------------ profiles and checks
@@ -293,50 +295,50 @@ def _raws(b) -> dict[str, DataFrame]:
 
 def raw_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Natural keys repeated in the raw extracts."""
-    return P.raw_duplicate_keys(_raws(_build(spark, source)))
+    return P.raw_duplicate_keys(_raws(warehouse_build(spark, source)))
 
 
 def unknown_enum_values(spark: SparkSession, source: str) -> DataFrame:
     """Order statuses and payment types outside their domains."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return P.unknown_enum_values(b.raw("raw_orders"), b.raw("raw_order_payments"))
 
 
 def distinct_key_counts(spark: SparkSession, source: str) -> DataFrame:
     """Rows, distinct keys and missing keys per raw extract."""
-    return P.distinct_key_counts(_raws(_build(spark, source)))
+    return P.distinct_key_counts(_raws(warehouse_build(spark, source)))
 
 
 def zip_location_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Zips whose points name several cities or states."""
-    return P.zip_location_conflicts(_build(spark, source).raw("raw_geolocation"))
+    return P.zip_location_conflicts(warehouse_build(spark, source).raw("raw_geolocation"))
 
 
 def persons_with_many_addresses(spark: SparkSession, source: str) -> DataFrame:
     """Persons staged at several zips."""
-    return P.persons_with_many_addresses(_build(spark, source).staged("customers"))
+    return P.persons_with_many_addresses(warehouse_build(spark, source).staged("customers"))
 
 
 def product_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Product ids staged with differing rows."""
-    return P.product_key_conflicts(_build(spark, source).staged("products"))
+    return P.product_key_conflicts(warehouse_build(spark, source).staged("products"))
 
 
 def untranslated_categories(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned categories with no English translation."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return P.untranslated_categories(b.raw("raw_products"), b.raw("category_translation"))
 
 
 def cleaning_reject_counts(spark: SparkSession, source: str) -> DataFrame:
     """Input, kept, dropped and merged rows per cleaning job."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return P.cleaning_reject_counts(_raws(b), b.as_of)
 
 
 def constraint_report(spark: SparkSession, source: str) -> DataFrame:
     """Violations of the staging tables' declared constraints."""
-    return P.staging_constraint_report(_build(spark, source).staged_tables())
+    return P.staging_constraint_report(warehouse_build(spark, source).staged_tables())
 
 
 def fact_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
@@ -350,7 +352,7 @@ def fact_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
 
 def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
     """Staged order items numbered into the 10,000-row pages of the batched fact loads."""
-    items = _build(spark, source).staged("order_items").select("order_id", "order_item_id")
+    items = warehouse_build(spark, source).staged("order_items").select("order_id", "order_item_id")
     return number_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE)
 
 
@@ -359,17 +361,17 @@ def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Load every dimension, then both facts, from the staged tables into a new location;
     returns each written table's row count."""
-    return _build(spark, source).warehouse.run()
+    return warehouse_build(spark, source).warehouse.run()
 
 
 def raw_to_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Clean, stage and load the warehouse from the raw extracts; one row per written table."""
-    return W.raw_to_warehouse(_build(spark, source)).tables
+    return W.raw_to_warehouse(warehouse_build(spark, source)).tables
 
 
 def reload_unchanged_sources(spark: SparkSession, source: str) -> DataFrame:
     """A second refresh from identical staged tables, compared with the first."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return W.reload_comparison(b, RELOAD_AS_OF)
 
 
@@ -377,14 +379,14 @@ def reload_unchanged_sources(spark: SparkSession, source: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned orders written as a headed CSV extract and read back by header."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     folder = new_run_dir(spark, "csv_round_trip")
     return E.orders_csv_round_trip(spark, b.clean("orders"), folder)
 
 
 def register_cleaned_extracts(spark: SparkSession, source: str) -> DataFrame:
     """Seven cleaned extracts registered as catalog tables and read back by name."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     subjects = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
                 "order_payments")
     folder = new_run_dir(spark, "cleaned_extracts")
@@ -393,7 +395,7 @@ def register_cleaned_extracts(spark: SparkSession, source: str) -> DataFrame:
 
 def review_text_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned review lines written as a text file in line order and read back."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     return E.text_round_trip(spark, b.clean("reviews"), new_run_dir(spark, "review_text"))
 
 
@@ -402,7 +404,7 @@ def staging_table_replace(spark: SparkSession, source: str, url: str | None = No
     """Staged geolocation written twice into a relational table with full replacement, then
     read back split across tasks.  Without ``url`` an in-memory Derby database private to this
     process is used."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     if url is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("give the JDBC url of a database that the executors can reach")
@@ -428,7 +430,7 @@ def _raw_path(b, table: str) -> str:
 
 def stream_clean_orders(spark: SparkSession, source: str) -> DataFrame:
     """Raw orders cleaned as a stream; the final sink holds each distinct clean order once."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     run = new_run_dir(spark, "stream_clean_orders")
     S.run_clean_orders(spark, _raw_path(b, "raw_orders"), f"{run}/sink", f"{run}/checkpoint",
                        b.as_of)
@@ -437,7 +439,7 @@ def stream_clean_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_daily_orders(spark: SparkSession, source: str) -> DataFrame:
     """Per-purchase-day counts of clean orders maintained from the raw order stream."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     run = new_run_dir(spark, "stream_daily_orders")
     S.run_daily_orders(spark, _raw_path(b, "raw_orders"), f"{run}/sink", f"{run}/checkpoint",
                        b.as_of)
@@ -446,7 +448,7 @@ def stream_daily_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_clean_review_lines(spark: SparkSession, source: str) -> DataFrame:
     """Review lines cleaned as a stream."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     run = new_run_dir(spark, "stream_clean_review_lines")
     S.run_clean_review_lines(spark, _raw_path(b, "review_lines"), f"{run}/sink",
                              f"{run}/checkpoint")
@@ -455,7 +457,7 @@ def stream_clean_review_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
     """Sale fact rows appended as staged order items arrive on a stream."""
-    b = _build(spark, source)
+    b = warehouse_build(spark, source)
     b.staged("order_items")
     static = {"orders": b.staged("orders"), "order_payments": b.staged("order_payments")}
     for t in ("all_customer_dim", "all_product_dim", "seller_dim", "sale_indicator_dim"):
@@ -480,7 +482,7 @@ def late_delivery_model(spark: SparkSession, source: str) -> DataFrame:
 
 def review_score_model(spark: SparkSession, source: str) -> DataFrame:
     """Probability that a review scores four or five, from its text."""
-    return M.review_score_model(_build(spark, source).staged("order_reviews"))
+    return M.review_score_model(warehouse_build(spark, source).staged("order_reviews"))
 
 
 def freight_value_model(spark: SparkSession, source: str) -> DataFrame:

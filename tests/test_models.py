@@ -9,7 +9,7 @@ from starling import entrypoints as E
 
 
 def test_late_delivery_model_auc(spark, medium_dir):
-    b = E._build(spark, medium_dir)
+    b = E.warehouse_build(spark, medium_dir)
     scored = E.late_delivery_model(spark, medium_dir)
     labels = b.table("item_lifecycle_fact").groupBy("order_id").agg(
         (F.min("arrival_date_key") > F.min("estimated_arrival_date_key")).cast("double")
@@ -23,7 +23,7 @@ def test_late_delivery_model_auc(spark, medium_dir):
 
 
 def test_review_score_model_auc(spark, medium_dir):
-    b = E._build(spark, medium_dir)
+    b = E.warehouse_build(spark, medium_dir)
     scored = E.review_score_model(spark, medium_dir)
     labels = b.staged("order_reviews").select(
         "review_id", (F.col("review_score") >= 4).cast("double").alias("label"))
@@ -37,7 +37,7 @@ def test_review_score_model_auc(spark, medium_dir):
 
 
 def test_freight_model_r2(spark, medium_dir):
-    b = E._build(spark, medium_dir)
+    b = E.warehouse_build(spark, medium_dir)
     pred = E.freight_value_model(spark, medium_dir)
     truth = b.table("item_sale_fact").select("order_id", "order_item_id",
                                              F.col("freight_value").cast("double").alias("y"))

@@ -72,7 +72,7 @@ def test_reload_changes_nothing(spark, small_dir):
 
 
 def test_warehouse_keys_resolve(spark, odd_dir):
-    b = E._build(spark, odd_dir)
+    b = E.warehouse_build(spark, odd_dir)
     fact = b.table("item_sale_fact")
     life = b.table("item_lifecycle_fact")
     assert fact.count() == fact.select("order_id", "order_item_id").distinct().count()
@@ -91,7 +91,7 @@ def test_reject_counts_add_up(spark, odd_dir):
     for r in E.cleaning_reject_counts(spark, odd_dir).collect():
         assert r.input_rows == r.kept_rows + r.dropped_rows + r.duplicate_rows
     rejects = E.clean_orders_rejects(spark, odd_dir).count()
-    b = E._build(spark, odd_dir)
+    b = E.warehouse_build(spark, odd_dir)
     from starling.plans.cleaning import clean_orders_passed
     assert b.raw("raw_orders").count() == rejects + clean_orders_passed(
         b.raw("raw_orders"), b.as_of).count()
@@ -105,7 +105,7 @@ def test_fact_pages(spark, small_dir):
 
 
 def test_approximations_within_bounds(spark, small_dir):
-    b = E._build(spark, small_dir)
+    b = E.warehouse_build(spark, small_dir)
     fact = b.table("item_sale_fact")
     exact = {r.month: r.n for r in fact.groupBy(F.trunc("purchase_date_key", "month").alias("month"))
              .agg(F.count_distinct("durable_customer_key").alias("n")).collect()}
