@@ -86,7 +86,7 @@ def clean_reviews(spark: SparkSession, source: str) -> DataFrame:
 def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Quarantine table of the raw orders that cleaning drops, with the first failed rule."""
     b = warehouse_build(spark, source)
-    return b._written("quarantine/orders",
+    return b.materialize("quarantine/orders",
                       lambda: C.clean_orders_rejects(b.raw("raw_orders"), b.as_of))
 
 

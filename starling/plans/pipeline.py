@@ -8,6 +8,7 @@ back, so later steps start from written tables rather than re-running the whole
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,22 @@ class Pipeline:
         self.raw_format = raw_format
         self._tables: dict[str, DataFrame] = {}
         self._warehouse: WarehouseLoad | None = None
+        # Jobs may share one build from several threads; a table is written once.
+        self._lock = threading.RLock()
 
     # -- helpers
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.source, table, self.raw_format)
 
-    def _written(self, path: str, build: Callable[[], DataFrame], sort: str | None = None
-                 ) -> DataFrame:
+    def materialize(self, path: str, build: Callable[[], DataFrame], sort: str | None = None
+                    ) -> DataFrame:
+        """Write ``build()`` once to ``<work_dir>/<path>`` (sorted by ``sort`` if given) and return
+        the written table."""
+        with self._lock:
+            return self._write_once(path, build, sort)
+
+    def _write_once(self, path: str, build: Callable[[], DataFrame], sort: str | None
+                    ) -> DataFrame:
         if path not in self._tables:
             df = build()
             if sort is not None:
@@ -76,7 +86,7 @@ class Pipeline:
         """The written cleaned extract of ``subject``; geolocation is written sorted by zip and
         review lines by line number."""
         sort = {"geolocation": "geolocation_zip_code_prefix", "reviews": "line_no"}.get(subject)
-        return self._written(f"clean/{subject}", lambda: self.clean_frame(subject), sort)
+        return self.materialize(f"clean/{subject}", lambda: self.clean_frame(subject), sort)
 
     # -- staging layer
     def stage_frame(self, subject: str) -> DataFrame:
@@ -102,7 +112,7 @@ class Pipeline:
 
     def staged(self, subject: str) -> DataFrame:
         """The staging table of ``subject``, replaced in full on each run."""
-        return self._written(f"staging/{subject}", lambda: self.stage_frame(subject))
+        return self.materialize(f"staging/{subject}", lambda: self.stage_frame(subject))
 
     def staged_tables(self) -> dict[str, DataFrame]:
         return {s: self.staged(s) for s in STAGED}
@@ -110,6 +120,10 @@ class Pipeline:
     # -- warehouse layer
     @property
     def warehouse(self) -> WarehouseLoad:
+        with self._lock:
+            return self._warehouse_load()
+
+    def _warehouse_load(self) -> WarehouseLoad:
         if self._warehouse is None:
             self._warehouse = WarehouseLoad(self.spark, self.staged_tables(),
                                             f"{self.work_dir}/warehouse", self.as_of)
@@ -117,10 +131,12 @@ class Pipeline:
 
     def table(self, name: str) -> DataFrame:
         """A written warehouse table of the first load."""
-        return self.warehouse.table(name)
+        with self._lock:
+            return self.warehouse.table(name)
 
 
 _BUILDS: dict[tuple, Pipeline] = {}
+_BUILDS_LOCK = threading.Lock()
 
 
 def pipeline_for(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Pipeline:
@@ -130,11 +146,13 @@ def pipeline_for(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Pipel
     rebuilding them; a new application builds again.
     """
     key = (spark.sparkContext.applicationId, source.rstrip("/"), as_of)
-    if key not in _BUILDS:
-        _BUILDS[key] = Pipeline(spark, source, as_of)
-    return _BUILDS[key]
+    with _BUILDS_LOCK:
+        if key not in _BUILDS:
+            _BUILDS[key] = Pipeline(spark, source, as_of)
+        return _BUILDS[key]
 
 
 def forget_builds() -> None:
     """Drop the memo of builds (their written files stay where they are)."""
-    _BUILDS.clear()
+    with _BUILDS_LOCK:
+        _BUILDS.clear()
