@@ -45,7 +45,7 @@ def warehouse_build(spark: SparkSession, source: str):
 def clean_geolocation(spark: SparkSession, source: str) -> DataFrame:
     """One row per zip prefix with its most voted city and state and that group's mean
     coordinates, written sorted by zip."""
-    return warehouse_build(spark, source).clean("geolocation")
+    return warehouse_build(spark, source).clean("geolocation").orderBy("geolocation_zip_code_prefix")
 
 
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -80,7 +80,7 @@ def clean_products(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned review text lines in line order."""
-    return warehouse_build(spark, source).clean("reviews")
+    return warehouse_build(spark, source).clean("reviews").orderBy("line_no")
 
 
 def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -224,7 +224,7 @@ def sales_by_customer_state(spark: SparkSession, source: str) -> DataFrame:
 def top_sellers_by_revenue(spark: SparkSession, source: str) -> DataFrame:
     """The twenty sellers with the largest sales and their shares."""
     _, t = _wh(spark, source)
-    return R.top_sellers_by_revenue(t("item_sale_fact"), t("seller_dim"))
+    return R.top_sellers_by_revenue(t("item_sale_fact"), t("seller_dim")).orderBy("rank")
 
 
 def delivery_performance_by_state(spark: SparkSession, source: str) -> DataFrame:
@@ -266,7 +266,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 def daily_sales_running_total(spark: SparkSession, source: str) -> DataFrame:
     """Daily sales, running total and trailing seven-day mean."""
     _, t = _wh(spark, source)
-    return R.daily_sales_running_total(t("item_sale_fact"))
+    return R.daily_sales_running_total(t("item_sale_fact")).orderBy("purchase_date")
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, source: str) -> DataFrame:
@@ -353,7 +353,8 @@ def fact_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
 def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
     """Staged order items numbered into the 10,000-row pages of the batched fact loads."""
     items = warehouse_build(spark, source).staged("order_items").select("order_id", "order_item_id")
-    return number_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE)
+    return number_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE).orderBy(
+        "page_no", "row_in_page")
 
 
 # ------------------------------------------------------------------ warehouse runs
@@ -396,7 +397,8 @@ def register_cleaned_extracts(spark: SparkSession, source: str) -> DataFrame:
 def review_text_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned review lines written as a text file in line order and read back."""
     b = warehouse_build(spark, source)
-    return E.text_round_trip(spark, b.clean("reviews"), new_run_dir(spark, "review_text"))
+    return E.text_round_trip(spark, b.clean("reviews"), new_run_dir(spark, "review_text")
+                             ).orderBy("position")
 
 
 def staging_table_replace(spark: SparkSession, source: str, url: str | None = None
@@ -452,7 +454,7 @@ def stream_clean_review_lines(spark: SparkSession, source: str) -> DataFrame:
     run = new_run_dir(spark, "stream_clean_review_lines")
     S.run_clean_review_lines(spark, _raw_path(b, "review_lines"), f"{run}/sink",
                              f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/sink")
+    return spark.read.parquet(f"{run}/sink").orderBy("line_no")
 
 
 def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:

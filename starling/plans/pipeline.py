@@ -8,10 +8,12 @@ back, so later steps start from written tables rather than re-running the whole
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.config import DEFAULT_AS_OF
 from starling.plans import cleaning as C
@@ -20,6 +22,8 @@ from starling.plans.warehouse import STAGED, WarehouseLoad
 from starling.session import new_run_dir
 from starling.sources.raw import read_raw
 
+LOG = logging.getLogger("starling")
+
 CLEAN_SUBJECTS = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
                   "order_payments", "reviews")
 
@@ -86,7 +90,24 @@ class Pipeline:
         """The written cleaned extract of ``subject``; geolocation is written sorted by zip and
         review lines by line number."""
         sort = {"geolocation": "geolocation_zip_code_prefix", "reviews": "line_no"}.get(subject)
-        return self.materialize(f"clean/{subject}", lambda: self.clean_frame(subject), sort)
+        with self._lock:
+            fresh = f"clean/{subject}" not in self._tables
+            out = self.materialize(f"clean/{subject}", lambda: self.clean_frame(subject), sort)
+            if fresh:
+                self._report(subject, out)
+        return out
+
+    def _report(self, subject: str, cleaned: DataFrame) -> None:
+        """The cleaning jobs' checks, written to the log: the geolocation counts (one row) and
+        the distinct unknown payment types."""
+        if subject == "geolocation":
+            r = C.geolocation_checks(self.raw("raw_geolocation"), cleaned).first()
+            LOG.info("geolocation: %d distinct raw zips, %d cleaned rows, %d zips mapped twice",
+                     r.distinct_raw_zips, r.output_rows, r.zips_mapped_twice)
+        elif subject == "order_payments":
+            unknown = C.unknown_payment_types(self.raw("raw_order_payments"))
+            LOG.info("payments: %d unknown payment types",
+                     unknown.agg(F.count(F.lit(1))).first()[0])
 
     # -- staging layer
     def stage_frame(self, subject: str) -> DataFrame:
