@@ -5,9 +5,10 @@ from starling.functions.text import (
     pad_zip, scrub_text, strip, strip_emoji,
 )
 from starling.functions.parse import (
-    parse_decimal, parse_double, parse_int, parse_timestamp,
+    cast_numeric, parse_decimal, parse_double, parse_int, parse_timestamp,
 )
 from starling.functions.calendar import (
-    calendar_attributes, date_key, milestone_lags, period_of_day, time_key, week_mode1,
+    calendar_attributes, date_key, date_time_keys, milestone_lags, period_of_day, time_attributes,
+    time_key, week_mode1,
 )
 from starling.functions.keys import surrogate_key

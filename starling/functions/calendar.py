@@ -20,6 +20,11 @@ def time_key(c: Column | str) -> Column:
     return F.date_format(_col(c), "HH:mm:'00'")
 
 
+def date_time_keys(c: Column | str, role: str) -> list[Column]:
+    """``<role>_date_key`` (calendar date) and ``<role>_time_key`` ('HH:mm:00') of a timestamp."""
+    return [date_key(c).alias(f"{role}_date_key"), time_key(c).alias(f"{role}_time_key")]
+
+
 def week_mode1(d: Column | str) -> Column:
     """Week of the year 0-53, weeks starting on Monday, counted within the date's own year;
     week 1 is the first week with four or more days in the year (MySQL's WEEK(d, 1))."""
@@ -57,6 +62,14 @@ def period_of_day(hour: Column | str) -> Column:
     )
 
 
+def time_attributes(minute_of_day: Column | str) -> list[Column]:
+    """Hour, minute and period of day of a minute number 0-1439."""
+    m = _col(minute_of_day)
+    hour = (m / 60).cast("int")
+    return [hour.alias("hour"), (m % 60).cast("int").alias("minute"),
+            period_of_day(hour).alias("period_of_day")]
+
+
 def milestone_lags(milestones: dict[str, Column], overrides: dict[str, tuple[str, str]] | None = None
                    ) -> list[Column]:
     """Signed calendar-day differences for every ordered pair of milestones.

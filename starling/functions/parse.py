@@ -6,6 +6,8 @@ strict patterns so that every cell is either a valid value or NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def parse_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
     """Text to an exact decimal ('1.299,90', 'abc' and 'NaN' are NULL)."""
     c = _col(c)
     return F.when(c.rlike(_DECIMAL), c.try_cast(f"decimal({precision},{scale})"))
+
+
+def cast_numeric(c: Column | str, type_name: str) -> Column:
+    """Cast text to 'int', 'double' or 'decimal(p,s)' without raising (unparsable -> NULL)."""
+    t = type_name.strip().lower()
+    if t in ("int", "integer"):
+        return parse_int(c)
+    if t == "double":
+        return parse_double(c)
+    m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", t)
+    if m:
+        return parse_decimal(c, int(m.group(1)), int(m.group(2)))
+    raise ValueError(f"unsupported numeric type {type_name!r}")

@@ -20,6 +20,15 @@ def _ts(v):
     return F.lit(v).cast("timestamp_ntz")
 
 
+def audit_stamps(created_at, modified_at, is_new, changed, as_of) -> list:
+    """``created_at`` kept (or ``as_of`` for a new member); ``modified_at`` moved to ``as_of``
+    only for a new member or a real change."""
+    return [
+        F.coalesce(created_at, _ts(as_of)).alias("created_at"),
+        F.when(is_new | changed, _ts(as_of)).otherwise(modified_at).alias("modified_at"),
+    ]
+
+
 def scd1_merge(dim: DataFrame | None, source: DataFrame, key: str, tracked: Sequence[str],
                as_of, surrogate: str, namespace: str, null_safe: bool = True) -> DataFrame:
     """Type 1 upsert.
@@ -55,11 +64,7 @@ def scd1_merge(dim: DataFrame | None, source: DataFrame, key: str, tracked: Sequ
     ]
     for c in tracked:
         out.append(F.when(in_s, F.col(f"_s_{c}")).otherwise(F.col(f"_d_{c}")).alias(c))
-    out.append(F.coalesce(F.col("_d_created"), _ts(as_of)).alias("created_at"))
-    out.append(
-        F.when(~in_d, _ts(as_of)).when(in_s & changed, _ts(as_of)).otherwise(F.col("_d_mod"))
-        .alias("modified_at")
-    )
+    out.extend(audit_stamps(F.col("_d_created"), F.col("_d_mod"), ~in_d, in_s & changed, as_of))
     return j.select(*out).select(*cols)
 
 

@@ -16,7 +16,7 @@ from starling.config import (
     CALENDAR_END, CALENDAR_START, CURRENT, INDICATOR_INSTALLMENTS, INDICATOR_SEQUENCES,
     ORDER_STATUSES, PAYMENT_TYPES,
 )
-from starling.functions.calendar import calendar_attributes, period_of_day
+from starling.functions.calendar import calendar_attributes, time_attributes
 from starling.functions.keys import surrogate_key
 from starling.operators.dedup import dedup_by_key
 from starling.operators.generators import cross_domains, generate_series, int_range, union_domain
@@ -147,11 +147,10 @@ def date_dim(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 def time_dim(spark: SparkSession) -> DataFrame:
     """One row per minute of the day (1,440 rows), keyed 'HH:mm:00'."""
     m = spark.range(0, 1440, numPartitions=1)
-    hour = (F.col("id") / 60).cast("int")
-    minute = (F.col("id") % 60).cast("int")
     return m.select(
-        F.format_string("%02d:%02d:00", hour, minute).alias("time_key"),
-        hour.alias("hour"), minute.alias("minute"), period_of_day(hour).alias("period_of_day"))
+        F.format_string("%02d:%02d:00", (F.col("id") / 60).cast("int"), F.col("id") % 60)
+        .alias("time_key"),
+        *time_attributes(F.col("id")))
 
 
 def sale_indicator_dim(spark: SparkSession, as_of) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.config import CURRENT
-from starling.functions.calendar import date_key, milestone_lags, time_key
+from starling.functions.calendar import date_key, date_time_keys, milestone_lags, time_key
 from starling.operators.dedup import dedup_by_key
 
 SALE_COLUMNS = (
@@ -34,6 +34,11 @@ KEY_COLUMNS = ("product_key", "durable_product_key", "customer_key", "durable_cu
 FACT_GRAIN = ("order_id", "order_item_id")
 
 
+def total_amount(price, freight):
+    """Price plus freight, exact to the cent (the payment value is not used)."""
+    return (price + freight).cast("decimal(12,2)")
+
+
 def _current(history: DataFrame) -> DataFrame:
     return history.where(F.col("current_flag") == CURRENT)
 
@@ -71,6 +76,14 @@ def fact_base(items: DataFrame, orders: DataFrame, payments: DataFrame,
             .join(sel, "seller_id"))
 
 
+def star_join(items: DataFrame, orders: DataFrame, payments: DataFrame,
+              dims: dict[str, DataFrame]) -> DataFrame:
+    """The join both facts share, with the dimensions given by table name (all_customer_dim,
+    all_product_dim, seller_dim, sale_indicator_dim)."""
+    return fact_base(items, orders, payments, dims["all_customer_dim"], dims["all_product_dim"],
+                     dims["seller_dim"], dims["sale_indicator_dim"])
+
+
 def _append_unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Existing rows unchanged plus new rows whose grain is not yet present."""
     if existing is None:
@@ -85,12 +98,10 @@ def item_sale_fact(base: DataFrame, existing: DataFrame | None = None) -> DataFr
     With ``existing``, only items not yet in it are appended; loaded rows stay as they are."""
     new = base.select(
         *KEY_COLUMNS,
-        date_key("order_purchase_timestamp").alias("purchase_date_key"),
-        time_key("order_purchase_timestamp").alias("purchase_time_key"),
-        date_key("shipping_limit_date").alias("shipping_limit_date_key"),
-        time_key("shipping_limit_date").alias("shipping_limit_time_key"),
+        *date_time_keys("order_purchase_timestamp", "purchase"),
+        *date_time_keys("shipping_limit_date", "shipping_limit"),
         "order_id", "order_item_id", "price", "freight_value",
-        (F.col("price") + F.col("freight_value")).cast("decimal(12,2)").alias("total_amount"),
+        total_amount(F.col("price"), F.col("freight_value")).alias("total_amount"),
     )
     return _append_unseen(new, existing)
 
