@@ -21,8 +21,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="starling-test-")
     builder = (SparkSession.builder.master("local[4]").appName("starling-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+               .config("spark.driver.extraJavaOptions",
+                       f"-Dderby.stream.error.file={scratch}/derby.log")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
