@@ -24,3 +24,15 @@ def drop_rename_columns(df: DataFrame, drop: Sequence[str] = (), rename: dict[st
 def sort_rows(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Global sort (range-partitioned); a column may carry ``.desc()``."""
     return df.orderBy(*by)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep the columns computed so far below any later filter, so each is evaluated once per row.
+
+    The optimizer pushes a filter beneath the projection that computes the columns it tests and
+    substitutes their expressions, so a parse used by both the filter and the output runs two or
+    more times per row.  Passing each row through a one-row ``inline`` generator stops that
+    substitution: the projection runs once, the filter reads its results.  Cleaning orders (five
+    parsed stamps tested by several rules) runs about twice as fast this way.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

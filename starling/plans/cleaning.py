@@ -20,6 +20,7 @@ from starling.functions.text import (
 from starling.operators.dedup import group_centroid, most_frequent_per_key
 from starling.operators.filters import in_order, not_future
 from starling.operators.joins import lookup_translate
+from starling.operators.projections import computed_once
 
 ORDER_STAMPS = (
     "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
@@ -153,7 +154,7 @@ def _parsed_orders(raw: DataFrame) -> DataFrame:
         normalize_token("order_status").alias("order_status"),
         *[parse_timestamp(c).alias(c) for c in ORDER_STAMPS],
     )
-    return parsed
+    return computed_once(parsed)
 
 
 def _order_rules(as_of):
@@ -209,7 +210,7 @@ def clean_order_items_passed(raw: DataFrame) -> DataFrame:
         parse_decimal("price").alias("price"),
         parse_decimal("freight_value").alias("freight_value"),
     )
-    return df.where((F.col("price") > 0) & (F.col("freight_value") >= 0))
+    return computed_once(df).where((F.col("price") > 0) & (F.col("freight_value") >= 0))
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
@@ -227,13 +228,13 @@ PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_in
 
 def _present_payments(raw: DataFrame) -> DataFrame:
     df = _tokens_to_null(raw.select(*PAYMENT_COLUMNS)).dropna(how="any")
-    return df.select(
+    return computed_once(df.select(
         normalize_token("order_id").alias("order_id"),
         parse_int("payment_sequential").alias("payment_sequential"),
         normalize_token("payment_type").alias("payment_type"),
         parse_int("payment_installments").alias("payment_installments"),
         parse_decimal("payment_value").alias("payment_value"),
-    )
+    ))
 
 
 def clean_order_payments_passed(raw: DataFrame) -> DataFrame:
@@ -271,7 +272,7 @@ def product_rows_before_translation(raw: DataFrame) -> DataFrame:
         *[parse_double(c).alias(c) for c in PRODUCT_MEASURES],
         normalize_token("product_category_name").alias("product_category_name"),
     )
-    df = df.dropna(how="any")
+    df = computed_once(df).dropna(how="any")
     cond = F.col("product_photos_qty") >= 0
     for c in PRODUCT_MEASURES:
         cond = cond & (F.col(c) >= 0)
