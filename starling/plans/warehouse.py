@@ -73,14 +73,15 @@ class WarehouseLoad:
         if name not in self._written:
             if name not in WAREHOUSE_TABLES and name != "fact_base":
                 raise KeyError(name)
-            self.warehouse_build(name).write.mode("overwrite").parquet(self.path(name))
+            self.frame(name).write.mode("overwrite").parquet(self.path(name))
             self._written[name] = self.spark.read.parquet(self.path(name))
         return self._written[name]
 
     def _prev(self, name: str) -> DataFrame | None:
         return self.previous.get(name)
 
-    def warehouse_build(self, name: str) -> DataFrame:
+    def frame(self, name: str) -> DataFrame:
+        """The plan of table ``name`` before it is written (its inputs are written tables)."""
         s, t, a = self.staged, self.table, self.as_of
         if name == "geolocation_dim":
             return D.geolocation_dim(self._prev(name), s["geolocation"], a)
