@@ -184,6 +184,13 @@ def item_shipping_distance(spark: SparkSession, source: str) -> DataFrame:
                                     t("geolocation_dim"))
 
 
+def freight_by_distance_band(spark: SparkSession, source: str) -> DataFrame:
+    """Items, mean freight and price, and freight share per 500 km band of shipping distance."""
+    _, t = _wh(spark, source)
+    return R.freight_by_distance_band(t("item_sale_fact"), t("seller_dim"), t("all_customer_dim"),
+                                      t("geolocation_dim"))
+
+
 def review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
     """Review count, mean score and low-score share per lateness bucket."""
     b, t = _wh(spark, source)

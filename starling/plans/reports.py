@@ -299,3 +299,19 @@ def top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     total = items.agg(F.count(F.lit(1))).scalar()
     return per.where(F.col("_n") >= total * share).select(
         "product_id", F.col("_n").cast("double").alias("items_estimate"))
+
+
+def freight_by_distance_band(sale_fact, seller_dim, customer_history, geo_dim,
+                             band_km: float = 500.0) -> DataFrame:
+    """Freight against shipping distance: per band of ``band_km`` kilometres between seller and
+    customer (NULL when a location is unknown), the items, their mean freight and price, and
+    freight's share of the items' total."""
+    j = with_locations(sale_fact, seller_dim, customer_history, geo_dim)
+    d = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+    band = (F.floor(d / band_km) * band_km).cast("int")
+    return j.groupBy(band.alias("band_start_km")).agg(
+        F.count(F.lit(1)).alias("items"),
+        (F.sum(F.col("freight_value").cast("double")) / F.count(F.lit(1))).alias("mean_freight"),
+        (F.sum(F.col("price").cast("double")) / F.count(F.lit(1))).alias("mean_price"),
+        (F.sum("freight_value").cast("double") / F.sum("total_amount").cast("double"))
+        .alias("freight_share"))
