@@ -228,33 +228,49 @@ def staging_constraint_report(staged: dict[str, DataFrame]) -> DataFrame:
     return constraint_report(staged, STAGING_CONSTRAINTS)
 
 
+def overlapping_version_pairs(history: DataFrame, member: str) -> DataFrame:
+    """Pairs of versions of one member whose [effective_at, expired_at) intervals intersect, as
+    one row per overlapping pair's later-starting version (``pairs`` rows per version).
+
+    Computed as a sweep, not a self-join: each version contributes a start and an end event; in
+    time order (ends before starts at equal times, since intervals are half-open), the number of
+    versions still open when a version starts is the number of earlier versions it overlaps.
+    Only the member's own events are ordered, so no pairs are formed.
+    """
+    h = history.where(F.col("expired_at") > F.col("effective_at"))
+    events = h.select(member, F.col("effective_at").alias("t"), F.lit(1).alias("delta"),
+                      F.lit(1).alias("kind")).unionByName(
+        h.select(member, F.col("expired_at").alias("t"), F.lit(-1).alias("delta"),
+                 F.lit(0).alias("kind")))
+    w = Window.partitionBy(member).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    swept = events.select(member, "kind", (F.sum("delta").over(w) - 1).alias("pairs"))
+    return swept.where((F.col("kind") == 1) & (F.col("pairs") > 0))
+
+
 def history_checks(history: DataFrame, table: str, member: str, durable: str) -> DataFrame:
     """Checks of a type 2 history (all 0 when it is right):
-    one_current   members with more than one current row;
-    overlap       versions starting before an earlier version of the same member ends, i.e.
-                  whose [effective_at, expired_at) meets an earlier one;
-    order         rows whose expired_at is not after effective_at;
+    one_current    members with more than one current row;
+    overlap        pairs of versions of one member whose [effective_at, expired_at) intersect;
+    order          rows whose expired_at is not after effective_at;
     durable_stable members carrying more than one durable key;
-    flag          current rows not open to 9999-12-31 23:59:59, or open rows not current.
-    Overlaps compare each version with the latest end among the member's earlier versions, which
-    finds every overlap without forming all pairs of a member's versions."""
+    flag           current rows not open to 9999-12-31 23:59:59, or open rows not current.
+    """
     from starling.config import CURRENT, OPEN_END
     open_end = F.lit(OPEN_END).cast("timestamp_ntz")
     per_member = history.groupBy(member).agg(
         F.count_if(F.col("current_flag") == CURRENT).alias("_cur"),
         F.count_distinct(durable).alias("_dur"))
-    w = Window.partitionBy(member).orderBy("effective_at", "expired_at")
-    seq = history.select(member, "effective_at", "expired_at",
-                         F.max("expired_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
-                         .alias("_prev_end"))
-    overlap = seq.where(F.col("_prev_end") > F.col("effective_at"))
-    checks = [
-        ("one_current", per_member.where(F.col("_cur") > 1)),
-        ("overlap", overlap),
-        ("order", history.where(~(F.col("expired_at") > F.col("effective_at")))),
-        ("durable_stable", per_member.where(F.col("_dur") > 1)),
-        ("flag", history.where((F.col("current_flag") == CURRENT) != (F.col("expired_at") == open_end))),
-    ]
-    return _union([df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "violations")
-        for name, df in checks])
+
+    def count(df: DataFrame, name: str, col: str | None = None) -> DataFrame:
+        n = F.sum(col) if col else F.count(F.lit(1))
+        return df.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "violations")
+
+    flag_wrong = (F.col("current_flag") == CURRENT) != (F.col("expired_at") == open_end)
+    return _union([
+        count(per_member.where(F.col("_cur") > 1), "one_current"),
+        count(overlapping_version_pairs(history, member), "overlap", "pairs"),
+        count(history.where(~(F.col("expired_at") > F.col("effective_at"))), "order"),
+        count(per_member.where(F.col("_dur") > 1), "durable_stable"),
+        count(history.where(flag_wrong), "flag"),
+    ])

@@ -133,3 +133,19 @@ def test_two_ids_two_places_reload_changes_nothing(spark):
     _, hist = _customer_load(spark, state, s, geo_dim, T2)
     assert sorted(tuple(r) for r in hist.collect()) == first
     assert sum(1 for r in first if r[-1] == CURRENT) == 2
+
+
+def test_history_checks_count_overlapping_pairs(spark):
+    from starling.plans.profiling import history_checks
+    open_end = dt.datetime(9999, 12, 31, 23, 59, 59)
+    # Made-up histories: member a has three mutually overlapping versions (3 pairs), member b
+    # two touching versions (no overlap), member c two current versions, member d a current
+    # version that is closed.
+    rows = [("a", "da", T1, open_end, "is_current"), ("a", "da", T1, T3, "is_expired"),
+            ("a", "da", T2, T3, "is_expired"), ("b", "db", T1, T2, "is_expired"),
+            ("b", "db", T2, open_end, "is_current"), ("c", "dc", T1, open_end, "is_current"),
+            ("c", "dx", T3, open_end, "is_current"), ("d", "dd", T1, T2, "is_current")]
+    h = spark.createDataFrame(rows, "k string, dk string, effective_at timestamp_ntz, "
+                                    "expired_at timestamp_ntz, current_flag string")
+    got = {r.check_name: r.violations for r in history_checks(h, "t", "k", "dk").collect()}
+    assert got == {"one_current": 1, "overlap": 4, "order": 0, "durable_stable": 1, "flag": 1}
