@@ -340,7 +340,12 @@ def untranslated_categories(spark: SparkSession, source: str) -> DataFrame:
 def cleaning_reject_counts(spark: SparkSession, source: str) -> DataFrame:
     """Input, kept, dropped and merged rows per cleaning job."""
     b = warehouse_build(spark, source)
-    return P.cleaning_reject_counts(_raws(b), b.as_of)
+    subjects = {"raw_geolocation": "geolocation", "raw_customers": "customers",
+                "raw_sellers": "sellers", "raw_products": "products", "raw_orders": "orders",
+                "raw_order_items": "order_items", "raw_order_payments": "order_payments",
+                "review_lines": "reviews"}
+    cleaned = {t: b.clean(s) for t, s in subjects.items()}
+    return P.cleaning_reject_counts(_raws(b), b.as_of, cleaned)
 
 
 def constraint_report(spark: SparkSession, source: str) -> DataFrame:

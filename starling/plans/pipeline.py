@@ -93,7 +93,7 @@ class Pipeline:
         with self._lock:
             fresh = f"clean/{subject}" not in self._tables
             out = self.materialize(f"clean/{subject}", lambda: self.clean_frame(subject), sort)
-            if fresh:
+            if fresh and LOG.isEnabledFor(logging.INFO):
                 self._report(subject, out)
         return out
 

@@ -148,13 +148,17 @@ def untranslated_categories(raw_products: DataFrame, translation: DataFrame) ->
         F.count_distinct("product_id").alias("product_count"))
 
 
-def cleaning_reject_counts(raws: dict[str, DataFrame], as_of) -> DataFrame:
+def cleaning_reject_counts(raws: dict[str, DataFrame], as_of,
+                           cleaned: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per cleaning job: input rows, kept rows, rows dropped by a rule, and rows merged away as
     repeats (for geolocation: collapsed into a zip's row or outvoted).
 
     All 24 counts come from one union of single-row aggregates, so they run as one Spark job.
+    ``cleaned`` may give the jobs' written outputs by raw table name; their rows are then counted
+    from storage instead of running the de-duplication again.
     """
     r = raws
+    cleaned = cleaned or {}
     reviews = C.clean_reviews(r["review_lines"])
     jobs = [
         ("raw_geolocation", C.geolocation_points(r["raw_geolocation"]),
@@ -174,6 +178,7 @@ def cleaning_reject_counts(raws: dict[str, DataFrame], as_of) -> DataFrame:
     ]
     parts = []
     for table, passed, kept in jobs:
+        kept = cleaned.get(table, kept)
         for what, df in (("input", r[table]), ("passed", passed), ("kept", kept)):
             parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(table).alias("source"), F.lit(what).alias("what"), "n"))
