@@ -80,12 +80,37 @@ def _violations(tables: dict[str, DataFrame], c: Constraint) -> DataFrame:
     )
 
 
+def _row_checks(df: DataFrame, table: str, checks: list[tuple[int, Constraint]]) -> DataFrame:
+    """not_null and max_length checks of one table, counted in a single pass over it."""
+    aggs = []
+    for i, c in checks:
+        col = F.col(c.columns[0])
+        cond = col.isNull() if c.kind == "not_null" else F.length(col) > c.length
+        aggs.append(F.count_if(cond).alias(f"v{i}"))
+    counts = df.agg(*aggs)
+    rows = [F.struct(F.lit(i).alias("ordinal"), F.lit(table).alias("table_name"),
+                     F.lit(c.kind).alias("constraint_kind"),
+                     F.lit(",".join(c.columns)).alias("column_list"),
+                     F.col(f"v{i}").cast("bigint").alias("violations"))
+            for i, c in checks]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def constraint_report(tables: dict[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
     """Violation count per constraint: pk counts NULL key rows plus rows beyond the first per key;
     unique likewise ignoring NULLs; not_null counts NULLs; fk counts non-NULL values absent from
-    the parent; max_length counts longer values."""
-    parts = [_violations(tables, c) for c in constraints]
+    the parent; max_length counts longer values.  The not_null and max_length checks of a table
+    share one scan of it."""
+    parts = []
+    simple: dict[str, list[tuple[int, Constraint]]] = {}
+    for i, c in enumerate(constraints):
+        if c.kind in ("not_null", "max_length"):
+            simple.setdefault(c.table, []).append((i, c))
+        else:
+            parts.append(_violations(tables, c).select(F.lit(i).alias("ordinal"), "*"))
+    for table, checks in simple.items():
+        parts.append(_row_checks(tables[table], table, checks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("ordinal").drop("ordinal")
