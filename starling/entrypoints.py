@@ -93,80 +93,99 @@ def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ staging
 
 def stage_geolocation(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned points with the zip cut or padded to five characters; the staging table is replaced."""
     return warehouse_build(spark, source).staged("geolocation")
 
 
 def stage_products(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned products with their declared types; two rows of one product both stay."""
     return warehouse_build(spark, source).staged("products")
 
 
 def stage_customers(spark: SparkSession, source: str) -> DataFrame:
+    """One row per customer_id (smallest row), five-character zip that must be a staged zip."""
     return warehouse_build(spark, source).staged("customers")
 
 
 def stage_sellers(spark: SparkSession, source: str) -> DataFrame:
+    """One row per seller_id (smallest row), five-character zip that must be a staged zip."""
     return warehouse_build(spark, source).staged("sellers")
 
 
 def stage_orders(spark: SparkSession, source: str) -> DataFrame:
+    """One order per customer_id (smallest row) whose customer is staged; stamps typed."""
     return warehouse_build(spark, source).staged("orders")
 
 
 def stage_order_items(spark: SparkSession, source: str) -> DataFrame:
+    """Integer item numbers, one row per order and item, order, product and seller staged."""
     return warehouse_build(spark, source).staged("order_items")
 
 
 def stage_order_payments(spark: SparkSession, source: str) -> DataFrame:
+    """One payment per order (the lowest sequence) whose order is staged."""
     return warehouse_build(spark, source).staged("order_payments")
 
 
 def stage_order_reviews(spark: SparkSession, source: str) -> DataFrame:
+    """One review per review_id with a 1-5 score or NULL, parsed stamps, staged order."""
     return warehouse_build(spark, source).staged("order_reviews")
 
 
 # ------------------------------------------------------------------ warehouse, first load
 
 def load_geolocation_dim(spark: SparkSession, source: str) -> DataFrame:
+    """First load of the type 1 geolocation dimension, one keyed row per staged zip."""
     return warehouse_build(spark, source).table("geolocation_dim")
 
 
 def load_seller_dim(spark: SparkSession, source: str) -> DataFrame:
+    """First load of the type 1 seller dimension with each seller's location key."""
     return warehouse_build(spark, source).table("seller_dim")
 
 
 def load_current_customer_dim(spark: SparkSession, source: str) -> DataFrame:
+    """First load of the type 1 person dimension (one row per customer_unique_id)."""
     return warehouse_build(spark, source).table("current_customer_dim")
 
 
 def load_all_customer_dim(spark: SparkSession, source: str) -> DataFrame:
+    """First load of the type 2 customer history, one current version per customer_id."""
     return warehouse_build(spark, source).table("all_customer_dim")
 
 
 def load_current_product_dim(spark: SparkSession, source: str) -> DataFrame:
+    """First load of the type 1 product dimension with six tracked attributes."""
     return warehouse_build(spark, source).table("current_product_dim")
 
 
 def load_all_product_dim(spark: SparkSession, source: str) -> DataFrame:
+    """First load of the type 2 product history carrying the durable keys."""
     return warehouse_build(spark, source).table("all_product_dim")
 
 
 def populate_date_dim(spark: SparkSession, source: str) -> DataFrame:
+    """The calendar dimension written by the warehouse refresh."""
     return warehouse_build(spark, source).table("date_dim")
 
 
 def populate_time_dim(spark: SparkSession, source: str) -> DataFrame:
+    """The clock dimension written by the warehouse refresh."""
     return warehouse_build(spark, source).table("time_dim")
 
 
 def populate_sale_indicator_dim(spark: SparkSession, source: str) -> DataFrame:
+    """The sale indicator (junk) dimension written by the warehouse refresh."""
     return warehouse_build(spark, source).table("sale_indicator_dim")
 
 
 def load_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
+    """The sale fact: one row per qualifying staged item with keys, date and time keys, money."""
     return warehouse_build(spark, source).table("item_sale_fact")
 
 
 def load_item_lifecycle_fact(spark: SparkSession, source: str) -> DataFrame:
+    """The lifecycle fact: keys, five milestone date and time keys and ten day lags."""
     return warehouse_build(spark, source).table("item_lifecycle_fact")
 
 
