@@ -45,7 +45,8 @@ def warehouse_build(spark: SparkSession, source: str):
 def clean_geolocation(spark: SparkSession, source: str) -> DataFrame:
     """One row per zip prefix with its most voted city and state and that group's mean
     coordinates, written sorted by zip."""
-    return warehouse_build(spark, source).clean("geolocation").orderBy("geolocation_zip_code_prefix")
+    cleaned = warehouse_build(spark, source).clean("geolocation")
+    return cleaned.orderBy("geolocation_zip_code_prefix")
 
 
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -93,7 +94,7 @@ def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------ staging
 
 def stage_geolocation(spark: SparkSession, source: str) -> DataFrame:
-    """Cleaned points with the zip cut or padded to five characters; the staging table is replaced."""
+    """Cleaned points, zip cut or padded to five characters; replaces the staging table."""
     return warehouse_build(spark, source).staged("geolocation")
 
 
