@@ -185,6 +185,13 @@ def load_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
     return warehouse_build(spark, source).table("item_sale_fact")
 
 
+def item_lifecycle_fact_carrier_lag(spark: SparkSession, source: str) -> DataFrame:
+    """The lifecycle fact with purchase_delivery_lag measured to the carrier hand-over (the
+    delivery milestone) instead of the arrival."""
+    b = warehouse_build(spark, source)
+    return X.item_lifecycle_fact(b.table("fact_base"), carrier_lag=True)
+
+
 def load_item_lifecycle_fact(spark: SparkSession, source: str) -> DataFrame:
     """The lifecycle fact: keys, five milestone date and time keys and ten day lags."""
     return warehouse_build(spark, source).table("item_lifecycle_fact")
