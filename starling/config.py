@@ -12,7 +12,8 @@ MISSING_TOKENS = (
 
 # The eight order statuses that cleaning keeps.
 ORDER_STATUSES = (
-    "delivered", "invoiced", "shipped", "processing", "unavailable", "canceled", "created", "approved",
+    "delivered", "invoiced", "shipped", "processing", "unavailable", "canceled", "created",
+    "approved",
 )
 
 # The five payment types that cleaning keeps.

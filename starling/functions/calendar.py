@@ -70,8 +70,8 @@ def time_attributes(minute_of_day: Column | str) -> list[Column]:
             period_of_day(hour).alias("period_of_day")]
 
 
-def milestone_lags(milestones: dict[str, Column], overrides: dict[str, tuple[str, str]] | None = None
-                   ) -> list[Column]:
+def milestone_lags(milestones: dict[str, Column],
+                   overrides: dict[str, tuple[str, str]] | None = None) -> list[Column]:
     """Signed calendar-day differences for every ordered pair of milestones.
 
     ``milestones`` maps names to timestamp columns in chronological order; the lag of (a, b) is

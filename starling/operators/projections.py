@@ -15,8 +15,8 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def drop_rename_columns(df: DataFrame, drop: Sequence[str] = (), rename: dict[str, str] | None = None
-                        ) -> DataFrame:
+def drop_rename_columns(df: DataFrame, drop: Sequence[str] = (),
+                        rename: dict[str, str] | None = None) -> DataFrame:
     """Remove unused columns and rename others."""
     return df.drop(*drop).withColumnsRenamed(rename or {})
 

@@ -168,8 +168,8 @@ def _order_rules(as_of):
 def clean_orders_passed(raw: DataFrame, as_of) -> DataFrame:
     """Orders passing every rule, before exact repeats merge."""
     stamps_ok, status_ok, past_ok, chain_ok = _order_rules(as_of)
-    return (_parsed_orders(raw).where(F.col("_present") & stamps_ok & status_ok & past_ok & chain_ok)
-            .select(*ORDER_COLUMNS))
+    passes = F.col("_present") & stamps_ok & status_ok & past_ok & chain_ok
+    return _parsed_orders(raw).where(passes).select(*ORDER_COLUMNS)
 
 
 def clean_orders(raw: DataFrame, as_of) -> DataFrame:

@@ -161,4 +161,5 @@ def fact_drop_reasons(items: DataFrame, orders: DataFrame, payments: DataFrame,
     spark = items.sparkSession
     all_reasons = spark.createDataFrame([(r,) for r in DROP_REASONS], "reason string")
     return (all_reasons.join(F.broadcast(counts), "reason", "left")
-            .select("reason", F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count")))
+            .select("reason",
+                    F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count")))

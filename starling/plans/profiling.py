@@ -165,7 +165,8 @@ def cleaning_reject_counts(raws: dict[str, DataFrame], as_of,
          C.clean_geolocation(r["raw_geolocation"])),
         ("raw_customers", C.clean_customers_passed(r["raw_customers"]),
          C.clean_customers(r["raw_customers"])),
-        ("raw_sellers", C.clean_sellers_passed(r["raw_sellers"]), C.clean_sellers(r["raw_sellers"])),
+        ("raw_sellers", C.clean_sellers_passed(r["raw_sellers"]),
+         C.clean_sellers(r["raw_sellers"])),
         ("raw_products", C.clean_products_passed(r["raw_products"], r["category_translation"]),
          C.clean_products(r["raw_products"], r["category_translation"])),
         ("raw_orders", C.clean_orders_passed(r["raw_orders"], as_of),

@@ -58,7 +58,8 @@ def stage_customers(clean: DataFrame, geolocation: DataFrame) -> DataFrame:
 def stage_sellers(clean: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Five-character zip; one row per seller_id (smallest zip, city, state); the zip must be a
     staged geolocation zip."""
-    df = clean.select("seller_id", pad_zip("seller_zip_code_prefix").alias("seller_zip_code_prefix"),
+    df = clean.select("seller_id",
+                      pad_zip("seller_zip_code_prefix").alias("seller_zip_code_prefix"),
                       "seller_city", "seller_state")
     df = dedup_by_key(df, "seller_id", ["seller_zip_code_prefix", "seller_city", "seller_state"])
     df = fk_filter(df, [(["seller_zip_code_prefix"], geolocation, ["geolocation_zip_code_prefix"])])
