@@ -218,6 +218,13 @@ def freight_by_distance_band(spark: SparkSession, source: str) -> DataFrame:
                                       t("geolocation_dim"))
 
 
+def order_payment_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Items' total against all cleaned payments and the staged payment, per order."""
+    b, t = _wh(spark, source)
+    return R.order_payment_totals(t("item_sale_fact"), b.clean("order_payments"),
+                                  b.staged("order_payments"))
+
+
 def review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
     """Review count, mean score and low-score share per lateness bucket."""
     b, t = _wh(spark, source)

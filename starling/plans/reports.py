@@ -315,3 +315,19 @@ def freight_by_distance_band(sale_fact, seller_dim, customer_history, geo_dim,
         (F.sum(F.col("price").cast("double")) / F.count(F.lit(1))).alias("mean_price"),
         (F.sum("freight_value").cast("double") / F.sum("total_amount").cast("double"))
         .alias("freight_share"))
+
+
+def order_payment_totals(sale_fact: DataFrame, clean_payments: DataFrame,
+                         staged_payments: DataFrame) -> DataFrame:
+    """Per order of the sale fact: the items' total, the sum and number of all its cleaned
+    payments (split payments included) and the one staged payment, which shows what keeping one
+    payment per order leaves out."""
+    items = sale_fact.groupBy("order_id").agg(
+        F.sum("total_amount").cast("decimal(22,2)").alias("items_total"))
+    paid = clean_payments.groupBy("order_id").agg(
+        F.sum("payment_value").cast("decimal(22,2)").alias("payments_total"),
+        F.count(F.lit(1)).alias("payment_rows"))
+    staged = staged_payments.select("order_id", F.col("payment_value").alias("staged_payment"))
+    return (items.join(paid, "order_id", "left").join(staged, "order_id", "left")
+            .select("order_id", "items_total", "payments_total", "payment_rows",
+                    "staged_payment"))
