@@ -27,8 +27,13 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the quality rules; null and empty texts do not."""
-    return judge_quality(_whole_rows(docs)).where("kept").select("doc_id.*")
+    """The documents that pass the quality rules; null and empty texts do not.
+
+    The verdicts are written first: a filter on them would otherwise repeat all their work for
+    each of its parts.
+    """
+    judged = written(judge_quality(_whole_rows(docs)).select("doc_id", "kept"), "judged")
+    return judged.where("kept").select("doc_id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

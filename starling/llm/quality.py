@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"[ \t-\r]+"
-SYMBOLS = r"[^#*$%&|<>]+"
+CAPITALS = "[A-Z]"
+SYMBOLS = "[#*$%&|<>]"
+NOT_LETTERS = r"[!-@\[-`{-~]"
 
-# Shares of lower-case letters, capitals, digits, punctuation and symbols among the characters of
+# Shares of small letters, capitals, digits with punctuation, and symbols among the characters of
 # words in ordinary prose.
 CHARACTER_SHARES = {
-    "en": (0.930, 0.030, 0.005, 0.034, 0.001),
-    "de": (0.905, 0.055, 0.005, 0.034, 0.001),
-    "fr": (0.925, 0.030, 0.005, 0.039, 0.001),
-    "es": (0.930, 0.030, 0.005, 0.034, 0.001),
+    "en": (0.930, 0.030, 0.039, 0.001),
+    "de": (0.905, 0.055, 0.039, 0.001),
+    "fr": (0.925, 0.030, 0.044, 0.001),
+    "es": (0.930, 0.030, 0.039, 0.001),
 }
 
 # Common words of each language with their shares among all words; the rest is one more bin.
@@ -49,18 +51,33 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total, F.lit(0.0)) / 2)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by 3-word windows that occur at least twice; ``windows`` is sorted pairs."""
-    same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))
-    at = lambda i: F.get(windows, i)
-    return F.filter(windows, lambda w, i: same(w, at(i + 1)) | same(w, at(i - 1)))
+# Up to so many different repeated windows, each window is looked up in their list; beyond, all
+# windows are sorted with their places. Both give the same places.
+FEW_REPEATS = 64
+
+
+def _with_places(df: DataFrame) -> DataFrame:
+    """Adds ``places`` of the windows that occur at least twice, in order; ``again`` lists the
+    hashes of those windows once each."""
+    few = F.size("again") <= FEW_REPEATS
+    pairs = F.when(~few, F.sort_array(F.transform(
+        "windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+    same = lambda a, i: F.coalesce(a["h"] == F.get("pairs", i)["h"], F.lit(False))
+    listed = F.filter(
+        F.transform("windows", lambda h, i: F.when(F.array_contains("again", h), i)),
+        lambda i: i.isNotNull())
+    ordered = F.sort_array(F.transform(
+        F.filter("pairs", lambda w, i: same(w, i + 1) | same(w, i - 1)), lambda w: w["i"]))
+    return df.withColumn("pairs", pairs).withColumn(
+        "places", F.when(F.size("again") == 0, F.array().cast("array<int>"))
+        .when(few, listed).otherwise(ordered))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts of every whole text; a null text has no words and zero counts.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lower,
-    n_upper, n_digits and ``common`` (for each language, how often each common word occurs).
+    Returns doc_id, n_words, word_chars, n_symbols, n_capitals, n_not_letters (ASCII digits,
+    punctuation and symbols), n_dup_lines, n_repeat_words and, for each common word, n_<word>.
     Only doc_id and text are read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -73,27 +90,27 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     hashed = split.select(
         "doc_id", "lines", n.alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
-        F.length(F.regexp_replace("text", SYMBOLS, "")).alias("n_symbols"),
-        F.length(F.regexp_replace("text", "[^A-Z]+", "")).alias("n_ascii_upper"),
-        F.length(F.regexp_replace("text", r"[^\p{L}]+", "")).alias("n_letters"),
-        F.length(F.regexp_replace("text", "[^0-9]+", "")).alias("n_digits"),
-        F.filter(F.transform("words", lambda w: F.array_position(
-            F.array(*map(F.lit, bins)), F.lower(w)).cast("int")), lambda k: k > 0).alias("bins"),
-        F.when(n >= 3, F.transform(
-            F.sequence(F.lit(0), n - 3),
-            lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1),
-                                          F.get("words", i + 2)).alias("h"), i.alias("i")))
-               ).alias("windows"))
-    ordered = hashed.withColumn("windows", F.sort_array("windows"))
-    repeated = ordered.withColumn("places", F.sort_array(F.transform(
-        _repeated_words(F.col("windows")), lambda w: w["i"])))
+        F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
+        F.regexp_count("text", F.lit(CAPITALS)).alias("n_capitals"),
+        F.regexp_count("text", F.lit(NOT_LETTERS)).alias("n_not_letters"),
+        F.transform(
+            F.filter("words", lambda w: F.lower(w).isin(bins)),
+            lambda w: F.array_position(F.array(*map(F.lit, bins)), F.lower(w)).cast("int")
+        ).alias("bins"),
+        F.slice(F.transform("words", lambda w, i: F.xxhash64(
+            w, F.get("words", i + 1), F.get("words", i + 2))), 1, F.greatest(n - 2, F.lit(0))
+                ).alias("windows"))
+    ordered = hashed.withColumn("ordered", F.sort_array("windows"))
+    again = ordered.withColumn("again", F.array_distinct(F.filter(
+        "ordered", lambda h, i: F.coalesce(h == F.get("ordered", i + 1), F.lit(False)))))
+    repeated = _with_places(again)
     covered = F.aggregate(
         F.transform("places", lambda p, j: F.least(
             F.lit(3), F.coalesce(F.get("places", j + 1) - p, F.lit(3)))),
         F.lit(0), lambda s, x: s + x)
     return repeated.select(
         "doc_id", *[F.col(c).cast("bigint").alias(c) for c in (
-            "n_words", "word_chars", "n_symbols", "n_digits", "n_letters", "n_ascii_upper")],
+            "n_words", "word_chars", "n_symbols", "n_capitals", "n_not_letters")],
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
         *[(F.size("bins") - F.size(F.array_remove("bins", k))).alias(f"n_{w}")
@@ -112,9 +129,9 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     """
     stats = text_statistics(docs)
     chars = F.greatest(F.col("word_chars"), F.lit(1))
-    rest = F.col("word_chars") - F.col("n_letters") - F.col("n_digits") - F.col("n_symbols")
-    classes = F.array(F.col("n_letters") - F.col("n_ascii_upper"), F.col("n_ascii_upper"),
-                      F.col("n_digits"), rest, F.col("n_symbols"))
+    classes = F.array(F.col("word_chars") - F.col("n_not_letters") - F.col("n_capitals"),
+                      F.col("n_capitals"), F.col("n_not_letters") - F.col("n_symbols"),
+                      F.col("n_symbols"))
     words = F.greatest(F.col("n_words"), F.lit(1))
     by_language = []
     for common in COMMON_WORDS.values():
