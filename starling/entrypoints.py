@@ -40,48 +40,55 @@ def warehouse_build(spark: SparkSession, source: str):
     return pipeline_for(spark, source, DEFAULT_AS_OF)
 
 
+def _written_anew(spark: SparkSession, source: str, layer: str, subject: str) -> DataFrame:
+    """A cleaned or staging table, replaced in full; the layers it reads may be shared."""
+    b = warehouse_build(spark, source)
+    b.rebuild(f"{layer}/{subject}")
+    return b.clean(subject) if layer == "clean" else b.staged(subject)
+
+
 # ------------------------------------------------------------------ cleaning
 
 def clean_geolocation(spark: SparkSession, source: str) -> DataFrame:
     """One row per zip prefix with its most voted city and state and that group's mean
     coordinates, written sorted by zip."""
-    cleaned = warehouse_build(spark, source).clean("geolocation")
+    cleaned = _written_anew(spark, source, "clean", "geolocation")
     return cleaned.orderBy("geolocation_zip_code_prefix")
 
 
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned customer rows."""
-    return warehouse_build(spark, source).clean("customers")
+    return _written_anew(spark, source, "clean", "customers")
 
 
 def clean_sellers(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned seller rows."""
-    return warehouse_build(spark, source).clean("sellers")
+    return _written_anew(spark, source, "clean", "sellers")
 
 
 def clean_orders(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned orders."""
-    return warehouse_build(spark, source).clean("orders")
+    return _written_anew(spark, source, "clean", "orders")
 
 
 def clean_order_items(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned order items."""
-    return warehouse_build(spark, source).clean("order_items")
+    return _written_anew(spark, source, "clean", "order_items")
 
 
 def clean_order_payments(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned payments."""
-    return warehouse_build(spark, source).clean("order_payments")
+    return _written_anew(spark, source, "clean", "order_payments")
 
 
 def clean_products(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned products with English categories."""
-    return warehouse_build(spark, source).clean("products")
+    return _written_anew(spark, source, "clean", "products")
 
 
 def clean_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned review text lines in line order."""
-    return warehouse_build(spark, source).clean("reviews").orderBy("line_no")
+    return _written_anew(spark, source, "clean", "reviews").orderBy("line_no")
 
 
 def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -95,42 +102,42 @@ def clean_orders_rejects(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_geolocation(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned points, zip cut or padded to five characters; replaces the staging table."""
-    return warehouse_build(spark, source).staged("geolocation")
+    return _written_anew(spark, source, "staging", "geolocation")
 
 
 def stage_products(spark: SparkSession, source: str) -> DataFrame:
     """Cleaned products with their declared types; two rows of one product both stay."""
-    return warehouse_build(spark, source).staged("products")
+    return _written_anew(spark, source, "staging", "products")
 
 
 def stage_customers(spark: SparkSession, source: str) -> DataFrame:
     """One row per customer_id (smallest row), five-character zip that must be a staged zip."""
-    return warehouse_build(spark, source).staged("customers")
+    return _written_anew(spark, source, "staging", "customers")
 
 
 def stage_sellers(spark: SparkSession, source: str) -> DataFrame:
     """One row per seller_id (smallest row), five-character zip that must be a staged zip."""
-    return warehouse_build(spark, source).staged("sellers")
+    return _written_anew(spark, source, "staging", "sellers")
 
 
 def stage_orders(spark: SparkSession, source: str) -> DataFrame:
     """One order per customer_id (smallest row) whose customer is staged; stamps typed."""
-    return warehouse_build(spark, source).staged("orders")
+    return _written_anew(spark, source, "staging", "orders")
 
 
 def stage_order_items(spark: SparkSession, source: str) -> DataFrame:
     """Integer item numbers, one row per order and item, order, product and seller staged."""
-    return warehouse_build(spark, source).staged("order_items")
+    return _written_anew(spark, source, "staging", "order_items")
 
 
 def stage_order_payments(spark: SparkSession, source: str) -> DataFrame:
     """One payment per order (the lowest sequence) whose order is staged."""
-    return warehouse_build(spark, source).staged("order_payments")
+    return _written_anew(spark, source, "staging", "order_payments")
 
 
 def stage_order_reviews(spark: SparkSession, source: str) -> DataFrame:
     """One review per review_id with a 1-5 score or NULL, parsed stamps, staged order."""
-    return warehouse_build(spark, source).staged("order_reviews")
+    return _written_anew(spark, source, "staging", "order_reviews")
 
 
 # ------------------------------------------------------------------ warehouse, first load
@@ -408,7 +415,7 @@ def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Load every dimension, then both facts, from the staged tables into a new location;
     returns each written table's row count."""
-    return warehouse_build(spark, source).warehouse.run()
+    return warehouse_build(spark, source).load_again().run()
 
 
 def raw_to_warehouse(spark: SparkSession, source: str) -> DataFrame:

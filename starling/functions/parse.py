@@ -34,10 +34,20 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(valid, F.to_timestamp_ntz(c, fmt))
 
 
+def timestamp_literal(value) -> Column:
+    """A zone-free timestamp as written, whatever the time zone of the machine or session."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
+# A plain number with an optional exponent; a type suffix, hexadecimals and Infinity are text.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_double(c: Column | str) -> Column:
-    """Text to double ('1e3' is 1000); unparsable text and NaN are NULL."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Text to double ('1e3' is 1000); text that is no finite number ('2d', '0x10p0') is NULL."""
+    c = _col(c)
+    d = c.try_cast("double")
+    return F.when(c.rlike(_NUMBER) & (F.abs(d) < float("inf")), d)
 
 
 def parse_int(c: Column | str) -> Column:

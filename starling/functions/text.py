@@ -51,6 +51,8 @@ def _build_fold_tables() -> tuple[str, str, dict[str, str]]:
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
         if base == ch or not base or not base.isascii():
             continue
+        if base.isspace() and not ch.isspace():
+            continue  # a free-standing accent is punctuation, not a space
         if len(base) == 1:
             src.append(ch)
             dst.append(base)

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.functions.parse import timestamp_literal
+
 
 def drop_null_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Drop rows missing any required column."""
@@ -31,7 +33,7 @@ def not_future(cols: Sequence[str], as_of) -> Column:
     """True when every timestamp is at or before ``as_of`` (a NULL fails)."""
     cond = F.lit(True)
     for c in cols:
-        cond = cond & (F.col(c) <= F.lit(as_of).cast("timestamp_ntz"))
+        cond = cond & (F.col(c) <= timestamp_literal(as_of))
     return F.coalesce(cond, F.lit(False))
 
 

@@ -8,11 +8,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.functions.parse import timestamp_literal
+
 
 def generate_series(spark: SparkSession, start, end, step: str, name: str) -> DataFrame:
     """Inclusive series of dates ('1 day') or timestamps; one row per value."""
     if isinstance(start, dt.datetime) or isinstance(end, dt.datetime):
-        s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+        s, e = timestamp_literal(start), timestamp_literal(end)
     else:
         s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     seq = F.sequence(s, e, F.expr(f"INTERVAL {step}"))

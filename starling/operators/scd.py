@@ -13,19 +13,16 @@ from pyspark.sql import functions as F
 
 from starling.config import CURRENT, EXPIRED, OPEN_END
 from starling.functions.keys import surrogate_key
+from starling.functions.parse import timestamp_literal
 from starling.operators.joins import differs
 
 
-def _ts(v):
-    return F.lit(v).cast("timestamp_ntz")
-
-
 def audit_stamps(created_at, modified_at, is_new, changed, as_of) -> list:
     """``created_at`` kept (or ``as_of`` for a new member); ``modified_at`` moved to ``as_of``
     only for a new member or a real change."""
     return [
-        F.coalesce(created_at, _ts(as_of)).alias("created_at"),
-        F.when(is_new | changed, _ts(as_of)).otherwise(modified_at).alias("modified_at"),
+        F.coalesce(created_at, timestamp_literal(as_of)).alias("created_at"),
+        F.when(is_new | changed, timestamp_literal(as_of)).otherwise(modified_at).alias("modified_at"),
     ]
 
 
@@ -44,7 +41,7 @@ def scd1_merge(dim: DataFrame | None, source: DataFrame, key: str, tracked: Sequ
     if dim is None:
         return src.select(
             surrogate_key(namespace, key).alias(surrogate), key, *tracked,
-            _ts(as_of).alias("created_at"), _ts(as_of).alias("modified_at"),
+            timestamp_literal(as_of).alias("created_at"), timestamp_literal(as_of).alias("modified_at"),
         )
     s = src.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in tracked],
                    F.lit(True).alias("_in_s"))
@@ -86,8 +83,8 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, tracked:
 
     def fresh(df: DataFrame) -> DataFrame:
         return df.select(
-            surrogate_key(namespace, F.col(key), _ts(as_of)).alias(version_key),
-            key, *attrs, _ts(as_of).alias("effective_at"), _ts(OPEN_END).alias("expired_at"),
+            surrogate_key(namespace, F.col(key), timestamp_literal(as_of)).alias(version_key),
+            key, *attrs, timestamp_literal(as_of).alias("effective_at"), timestamp_literal(OPEN_END).alias("expired_at"),
             F.lit(CURRENT).alias("current_flag"),
         ).select(*cols)
 
@@ -114,7 +111,7 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, tracked:
     j = j.withColumn("_close", close).withColumn("_open", in_s & (~in_h | changed))
     kept = j.where(in_h).select(
         version_key, *carried, key, *[c for c in tracked if c not in carried], "effective_at",
-        F.when(F.col("_close"), _ts(as_of)).otherwise(F.col("expired_at")).alias("expired_at"),
+        F.when(F.col("_close"), timestamp_literal(as_of)).otherwise(F.col("expired_at")).alias("expired_at"),
         F.when(F.col("_close"), F.lit(EXPIRED)).otherwise(F.col("current_flag"))
         .alias("current_flag"),
     ).select(*cols)

@@ -143,11 +143,11 @@ def clean_sellers(raw: DataFrame) -> DataFrame:
 
 def _parsed_orders(raw: DataFrame) -> DataFrame:
     """Token-free, normalized and parsed orders with the raw id and the rule outcomes."""
-    df = raw.select(*ORDER_COLUMNS)
-    nul = _tokens_to_null(df)
+    df = raw.select(*ORDER_COLUMNS, F.col("order_id").alias("_raw_order_id"))
+    nul = _tokens_to_null(df, ORDER_COLUMNS)
     present = _all_present(ORDER_COLUMNS)
     parsed = nul.select(
-        F.col("order_id").alias("_raw_order_id"),
+        "_raw_order_id",
         present.alias("_present"),
         normalize_token("order_id").alias("order_id"),
         normalize_token("customer_id").alias("customer_id"),

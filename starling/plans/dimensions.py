@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.functions.parse import timestamp_literal
 from starling.config import (
     CALENDAR_END, CALENDAR_START, CURRENT, INDICATOR_INSTALLMENTS, INDICATOR_SEQUENCES,
     ORDER_STATUSES, PAYMENT_TYPES,
@@ -162,7 +163,7 @@ def sale_indicator_dim(spark: SparkSession, as_of) -> DataFrame:
         union_domain(spark, sorted(PAYMENT_TYPES), "payment_type"),
         union_domain(spark, sorted(ORDER_STATUSES), "order_status"),
     )
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = timestamp_literal(as_of)
     return combos.select(
         surrogate_key("sale_indicator", "order_status", "payment_type", "payment_sequential",
                       "payment_installments").alias("sale_indicator_key"),

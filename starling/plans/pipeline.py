@@ -8,8 +8,8 @@ back, so later steps start from written tables rather than re-running the whole
 
 from __future__ import annotations
 
-import logging
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,6 @@ from starling.plans.warehouse import STAGED, WarehouseLoad
 from starling.session import new_run_dir
 from starling.sources.raw import read_raw
 
-LOG = logging.getLogger("starling")
-
 CLEAN_SUBJECTS = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
                   "order_payments", "reviews")
 
@@ -60,10 +58,16 @@ class Pipeline:
             df = build()
             if sort is not None:
                 df = df.orderBy(sort)
-            df.write.mode("overwrite").parquet(f"{self.work_dir}/{path}")
-            self._tables[path] = self.spark.read.parquet(f"{self.work_dir}/{path}")
+            folder = f"{self.work_dir}/{path}/{uuid.uuid4().hex}"
+            df.write.parquet(folder)
+            self._tables[path] = self.spark.read.parquet(folder)
         return self._tables[path]
 
+    def rebuild(self, path: str) -> None:
+        """Let the next use of a table build and write it again; readers keep the old files."""
+        with self._lock:
+            self._tables.pop(path, None)
+
     # -- cleaning layer
     def clean_frame(self, subject: str) -> DataFrame:
         """The cleaning job of ``subject`` as a plan over the raw extract (not written)."""
@@ -91,23 +95,25 @@ class Pipeline:
         review lines by line number."""
         sort = {"geolocation": "geolocation_zip_code_prefix", "reviews": "line_no"}.get(subject)
         with self._lock:
-            fresh = f"clean/{subject}" not in self._tables
+            if f"clean/{subject}" not in self._tables:
+                self.rebuild(f"reports/{subject}")
             out = self.materialize(f"clean/{subject}", lambda: self.clean_frame(subject), sort)
-            if fresh and LOG.isEnabledFor(logging.INFO):
-                self._report(subject, out)
+            if subject in ("geolocation", "order_payments"):
+                self.report(subject)
         return out
 
-    def _report(self, subject: str, cleaned: DataFrame) -> None:
-        """The cleaning jobs' checks, written to the log: the geolocation counts (one row) and
-        the distinct unknown payment types."""
-        if subject == "geolocation":
-            r = C.geolocation_checks(self.raw("raw_geolocation"), cleaned).first()
-            LOG.info("geolocation: %d distinct raw zips, %d cleaned rows, %d zips mapped twice",
-                     r.distinct_raw_zips, r.output_rows, r.zips_mapped_twice)
-        elif subject == "order_payments":
-            unknown = C.unknown_payment_types(self.raw("raw_order_payments"))
-            LOG.info("payments: %d unknown payment types",
-                     unknown.agg(F.count(F.lit(1))).first()[0])
+    def report(self, subject: str) -> DataFrame:
+        """What a cleaning job found, written next to its table: for ``geolocation`` the counts
+        of zips and rows, for ``order_payments`` the unknown payment types."""
+        def build() -> DataFrame:
+            if subject == "geolocation":
+                return C.geolocation_checks(self.raw("raw_geolocation"),
+                                            self._tables["clean/geolocation"])
+            return C.unknown_payment_types(self.raw("raw_order_payments"))
+
+        if f"clean/{subject}" not in self._tables:
+            self.clean(subject)
+        return self.materialize(f"reports/{subject}", build)
 
     # -- staging layer
     def stage_frame(self, subject: str) -> DataFrame:
@@ -147,9 +153,16 @@ class Pipeline:
     def _warehouse_load(self) -> WarehouseLoad:
         if self._warehouse is None:
             self._warehouse = WarehouseLoad(self.spark, self.staged_tables(),
-                                            f"{self.work_dir}/warehouse", self.as_of)
+                                            f"{self.work_dir}/warehouse/{uuid.uuid4().hex}",
+                                            self.as_of)
         return self._warehouse
 
+    def load_again(self) -> WarehouseLoad:
+        """A new first load of the warehouse, written to a new location."""
+        with self._lock:
+            self._warehouse = None
+            return self._warehouse_load()
+
     def table(self, name: str) -> DataFrame:
         """A written warehouse table of the first load."""
         with self._lock:
@@ -160,13 +173,24 @@ _BUILDS: dict[tuple, Pipeline] = {}
 _BUILDS_LOCK = threading.Lock()
 
 
+def source_state(spark: SparkSession, source: str) -> tuple:
+    """Number and checksum of the folder's files by path, size and time of change.
+
+    Spark lists the files; their content is not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return tuple(files.agg(F.count("*"), F.bit_xor("file")).first())
+
+
 def pipeline_for(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Pipeline:
     """The build of ``source`` at ``as_of`` for this Spark application, created on first use.
 
-    Queries over the same extracts in one application share the written layers instead of
-    rebuilding them; a new application builds again.
+    Queries over the same extracts in one application share the written layers for as long as no
+    file of the source changes; after a change, or in a new application, everything is built again.
     """
-    key = (spark.sparkContext.applicationId, source.rstrip("/"), as_of)
+    key = (spark.sparkContext.applicationId, source.rstrip("/"), as_of,
+           source_state(spark, source))
     with _BUILDS_LOCK:
         if key not in _BUILDS:
             _BUILDS[key] = Pipeline(spark, source, as_of)

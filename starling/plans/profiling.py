@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.functions.parse import timestamp_literal
 from starling.config import ORDER_STATUSES, PAYMENT_TYPES
 from starling.functions.text import normalize_token, normalize_zip, nullify_tokens
 from starling.operators.quality import Constraint, constraint_report, unexpected_values
@@ -262,7 +263,7 @@ def history_checks(history: DataFrame, table: str, member: str, durable: str) ->
     flag           current rows not open to 9999-12-31 23:59:59, or open rows not current.
     """
     from starling.config import CURRENT, OPEN_END
-    open_end = F.lit(OPEN_END).cast("timestamp_ntz")
+    open_end = timestamp_literal(OPEN_END)
     per_member = history.groupBy(member).agg(
         F.count_if(F.col("current_flag") == CURRENT).alias("_cur"),
         F.count_distinct(durable).alias("_dur"))

@@ -38,8 +38,8 @@ def raw_to_warehouse(build: Pipeline) -> BuildReport:
     tables = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return BuildReport(
         tables,
-        C.unknown_payment_types(build.raw("raw_order_payments")),
-        C.geolocation_checks(build.raw("raw_geolocation"), build.clean("geolocation")),
+        build.report("order_payments"),
+        build.report("geolocation"),
     )
 
 

@@ -200,3 +200,28 @@ def test_small_operators(spark, tmp_path):
     table_append(spark.createDataFrame([(1,)], "k int"), "t_append")
     assert [tuple(r) for r in spark.table("t_append").collect()] == [(1, "none")]
     spark.sql("DROP TABLE t_append")
+
+
+def test_free_standing_accents_are_deleted(spark):
+    assert one_col(spark, ["estrela d\u00b4oeste"], text.normalize_city) == ["Estrela Doeste"]
+
+
+def test_only_plain_numbers_parse(spark):
+    from starling.functions.parse import parse_double
+    cells = ["2d", "2f", "0x10p0", "Infinity", "1e999", "1e3", " -2.5 "]
+    assert one_col(spark, cells, parse_double) == [None, None, None, None, None, 1000.0, -2.5]
+
+
+def test_literals_ignore_the_time_zone(spark):
+    """The same wall time in a process whose machine runs on another zone."""
+    import os
+    import subprocess
+    import sys
+    code = ("import datetime as d; from pyspark.sql import SparkSession; "
+            "from starling.functions.parse import timestamp_literal as t; "
+            "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')"
+            ".getOrCreate(); "
+            "print(s.range(1).select(t(d.datetime(2019, 7, 1)).cast('string')).first()[0])")
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True,
+                         env=os.environ | {"TZ": "America/Sao_Paulo"})
+    assert out.stdout.split() == ["2019-07-01", "00:00:00"]

@@ -149,3 +149,30 @@ def test_history_checks_count_overlapping_pairs(spark):
                                     "expired_at timestamp_ntz, current_flag string")
     got = {r.check_name: r.violations for r in history_checks(h, "t", "k", "dk").collect()}
     assert got == {"one_current": 1, "overlap": 4, "order": 0, "durable_stable": 1, "flag": 1}
+
+
+def test_changed_source_is_read_again(spark, small_dir, medium_dir, tmp_path):
+    """A second call sees the rows that the raw table has by then; reports come with the tables."""
+    import shutil
+
+    from starling import entrypoints as E
+    source = tmp_path / "extracts"
+    shutil.copytree(small_dir, source)
+    before = E.clean_sellers(spark, str(source)).count()
+    raw = spark.read.parquet(f"{small_dir}/raw_sellers.parquet").limit(2)
+    raw.toPandas().to_parquet(source / "raw_sellers.parquet")
+    assert E.clean_sellers(spark, str(source)).count() <= 2 < before
+    build = E.warehouse_build(spark, str(source))
+    assert build.report("geolocation").count() == 1
+    payments = E.warehouse_build(spark, medium_dir).report("order_payments")
+    assert "pix" in {r[0] for r in payments.collect()}
+
+
+def test_rejected_order_keeps_its_raw_id(spark):
+    import datetime as dt
+
+    from starling.plans.cleaning import ORDER_COLUMNS, clean_orders_rejects
+    raw = spark.createDataFrame([("NA",) + (None,) * (len(ORDER_COLUMNS) - 1)],
+                                ", ".join(f"{c} string" for c in ORDER_COLUMNS))
+    assert [tuple(r) for r in clean_orders_rejects(raw, dt.datetime(2019, 7, 1)).collect()] == [
+        ("NA", "missing")]
