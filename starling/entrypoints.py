@@ -518,7 +518,7 @@ def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
     for t in ("all_customer_dim", "all_product_dim", "seller_dim", "sale_indicator_dim"):
         static[t] = b.table(t)
     run = new_run_dir(spark, "stream_item_sale_fact")
-    S.run_item_sale_fact(spark, f"{b.work_dir}/staging/order_items", f"{run}/sink",
+    S.run_item_sale_fact(spark, b.folder("staging/order_items"), f"{run}/sink",
                          f"{run}/checkpoint", static)
     return spark.read.parquet(f"{run}/sink")
 

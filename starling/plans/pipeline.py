@@ -37,6 +37,7 @@ class Pipeline:
         self.work_dir = (work_dir or new_run_dir(spark, "build")).rstrip("/")
         self.raw_format = raw_format
         self._tables: dict[str, DataFrame] = {}
+        self._folders: dict[str, str] = {}
         self._warehouse: WarehouseLoad | None = None
         # Jobs may share one build from several threads; a table is written once.
         self._lock = threading.RLock()
@@ -61,8 +62,13 @@ class Pipeline:
             folder = f"{self.work_dir}/{path}/{uuid.uuid4().hex}"
             df.write.parquet(folder)
             self._tables[path] = self.spark.read.parquet(folder)
+            self._folders[path] = folder
         return self._tables[path]
 
+    def folder(self, path: str) -> str:
+        """Where the files of a written table are."""
+        return self._folders[path]
+
     def rebuild(self, path: str) -> None:
         """Let the next use of a table build and write it again; readers keep the old files."""
         with self._lock:

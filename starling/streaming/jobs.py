@@ -98,7 +98,8 @@ def append_sale_facts(spark: SparkSession, sink: str, orders: DataFrame, payment
                            sale_indicator)
         rows = X.item_sale_fact(base)
         try:
-            existing = spark.read.parquet(sink).select(*X.FACT_GRAIN)
+            # The schema is given, since a stopped first write leaves a sink without data files.
+            existing = spark.read.schema(rows.schema).parquet(sink).select(*X.FACT_GRAIN)
             rows = rows.join(existing, list(X.FACT_GRAIN), "left_anti").select(*rows.columns)
         except Exception as e:  # the sink does not exist before the first batch
             if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):

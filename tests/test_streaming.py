@@ -102,6 +102,7 @@ def test_sale_fact_stream_restart(spark, small_dir, work):
     build.staged("order_items").coalesce(1).write.parquet(one)
     incoming, rest = staged_run(work, one)
     sink, ckpt = str(work / "fact"), str(work / "ckpt_fact")
+    (work / "fact" / "_temporary").mkdir(parents=True)  # left by a stopped first write
     S.run_item_sale_fact(spark, incoming, sink, ckpt, static, files_per_batch=1)
     rest()
     S.run_item_sale_fact(spark, incoming, sink, ckpt, static, files_per_batch=1)
