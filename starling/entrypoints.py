@@ -25,7 +25,9 @@ from starling.plans import models as M
 from starling.plans import runs as W
 from starling.schemas import create_tables
 from starling.streaming import jobs as S
+from starling.plans.kept_warehouse import update_kept_warehouse
 from starling.plans.pipeline import pipeline_for
+from starling.plans.warehouse import DIMENSIONS
 from starling.session import configure, new_run_dir
 
 
@@ -335,6 +337,32 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     return R.top_products(warehouse_build(spark, source).staged("order_items"))
 
 
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    _, t = _wh(spark, source)
+    return R.products_bought_together(t("item_sale_fact"), t("current_product_dim"))
+
+
+def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Buyers scored from 1 to 5 on recency, frequency and value of their purchases."""
+    _, t = _wh(spark, source)
+    return R.customer_rfm_scores(t("item_sale_fact"), t("current_customer_dim"))
+
+
+def seller_daily_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """Unfinished items of each seller at the end of every day, by stage."""
+    _, t = _wh(spark, source)
+    return R.seller_daily_backlog(t("item_lifecycle_fact"), t("seller_dim"), t("date_dim"))
+
+
+def publish_sales_table(spark: SparkSession, source: str) -> DataFrame:
+    """The sale fact as one flat table for analysts, stored by purchase month."""
+    _, t = _wh(spark, source)
+    flat = R.flat_sales(t("item_sale_fact"), {name: t(name) for name in DIMENSIONS})
+    return E.publish_by_month(spark, flat, "purchase_date", new_run_dir(spark, "sales_table")
+                              ).select(*flat.columns)
+
+
 # ------------------------------------------------------------------ profiles and checks
 
 def _raws(b) -> dict[str, DataFrame]:
@@ -423,6 +451,15 @@ def raw_to_warehouse(spark: SparkSession, source: str) -> DataFrame:
     return W.raw_to_warehouse(warehouse_build(spark, source)).tables
 
 
+def update_warehouse(spark: SparkSession, source: str, location: str, as_of: datetime.datetime
+                     ) -> DataFrame:
+    """Clean and stage the extracts at ``as_of`` and bring the warehouse kept at ``location`` up
+    to date with them; returns each table's row count.  The first call creates the warehouse."""
+    configure(spark)
+    staged = pipeline_for(spark, source, as_of).staged_tables()
+    return update_kept_warehouse(spark, location, staged, as_of)
+
+
 def reload_unchanged_sources(spark: SparkSession, source: str) -> DataFrame:
     """A second refresh from identical staged tables, compared with the first."""
     b = warehouse_build(spark, source)

@@ -81,16 +81,16 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, tracked:
     cols = [version_key, *carried, key, *[c for c in tracked if c not in carried],
             "effective_at", "expired_at", "current_flag"]
 
-    def fresh(df: DataFrame) -> DataFrame:
-        return df.select(
-            surrogate_key(namespace, F.col(key), timestamp_literal(as_of)).alias(version_key),
-            key, *attrs, timestamp_literal(as_of).alias("effective_at"), timestamp_literal(OPEN_END).alias("expired_at"),
-            F.lit(CURRENT).alias("current_flag"),
-        ).select(*cols)
+    def fresh(key_value, values: dict) -> dict:
+        """The columns of a version that starts now."""
+        return {version_key: surrogate_key(namespace, key_value, timestamp_literal(as_of)),
+                key: key_value, **values, "effective_at": timestamp_literal(as_of),
+                "expired_at": timestamp_literal(OPEN_END), "current_flag": F.lit(CURRENT)}
 
     src = source.select(key, *attrs)
     if history is None:
-        return fresh(src)
+        first = fresh(F.col(key), {c: F.col(c) for c in attrs})
+        return src.select(*[first[c].alias(c) for c in cols])
 
     is_cur = F.col("current_flag") == CURRENT
     closed_before = history.where(~is_cur)
@@ -108,13 +108,13 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, tracked:
         extra = expire_also.select(F.col(key).alias("_x")).distinct()
         j = j.join(extra, F.col(key) == F.col("_x"), "left")
         close = close | (in_h & ~in_s & F.col("_x").isNotNull())
-    j = j.withColumn("_close", close).withColumn("_open", in_s & (~in_h | changed))
-    kept = j.where(in_h).select(
-        version_key, *carried, key, *[c for c in tracked if c not in carried], "effective_at",
-        F.when(F.col("_close"), timestamp_literal(as_of)).otherwise(F.col("expired_at")).alias("expired_at"),
-        F.when(F.col("_close"), F.lit(EXPIRED)).otherwise(F.col("current_flag"))
-        .alias("current_flag"),
-    ).select(*cols)
-    opened = fresh(j.where(F.col("_open")).select(
-        F.col("_k").alias(key), *[F.col(f"_s_{c}").alias(c) for c in attrs]))
-    return closed_before.select(*cols).unionByName(kept).unionByName(opened)
+    kept = {c: F.col(c) for c in cols}
+    kept["expired_at"] = F.when(close, timestamp_literal(as_of)).otherwise(F.col("expired_at"))
+    kept["current_flag"] = F.when(close, F.lit(EXPIRED)).otherwise(F.col("current_flag"))
+    opened = fresh(F.col("_k"), {c: F.col(f"_s_{c}") for c in attrs})
+    # One row of the join gives the old version, the new one, or both.
+    versions = F.array(*[
+        F.when(present, F.struct(*[row[c].alias(c) for c in cols]))
+        for present, row in ((in_h, kept), (in_s & (~in_h | changed), opened))])
+    merged = j.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
+    return closed_before.select(*cols).unionByName(merged)

@@ -95,11 +95,14 @@ def all_customer_dim(history: DataFrame | None, customers: DataFrame, current_di
     if history is not None:
         cur = history.where(F.col("current_flag") == CURRENT).select(
             "customer_id", "durable_customer_key", "customer_geolocation_key")
-        staged_locations = src.select(
-            F.col("durable_customer_key").alias("_dk"),
-            F.col("customer_geolocation_key").alias("_gk")).distinct()
-        moved = cur.join(staged_locations, F.col("durable_customer_key") == F.col("_dk"))
-        moved = moved.where(~F.col("customer_geolocation_key").eqNullSafe(F.col("_gk")))
+        # A person is staged at another location exactly when the smallest or the largest of
+        # the staged locations differs; no version meets every location of its person.
+        staged_locations = src.groupBy("durable_customer_key").agg(
+            F.min("customer_geolocation_key").alias("_first"),
+            F.max("customer_geolocation_key").alias("_last"))
+        here = F.col("customer_geolocation_key")
+        moved = cur.join(staged_locations, "durable_customer_key").where(
+            ~here.eqNullSafe(F.col("_first")) | ~here.eqNullSafe(F.col("_last")))
         absent = moved.join(src.select("customer_id"), "customer_id", "left_anti")
         expire_also = absent.select("customer_id").distinct()
     return scd2_merge(history, src, "customer_id",

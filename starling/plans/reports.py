@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.operators.paging import global_rank
+
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -26,8 +28,9 @@ def with_locations(fact: DataFrame, seller_dim: DataFrame, customer_history: Dat
     a location is unknown)."""
     s = seller_dim.select("seller_key", F.col("seller_geolocation_key").alias("s_gk"))
     c = customer_history.select("customer_key", F.col("customer_geolocation_key").alias("c_gk"))
-    return (fact.join(s, "seller_key", "left").join(c, "customer_key", "left")
-            .join(_geo(geo_dim, "s"), "s_gk", "left").join(_geo(geo_dim, "c"), "c_gk", "left"))
+    # The members are located first, so the fact is shuffled once per member key and never by zip.
+    return (fact.join(s.join(_geo(geo_dim, "s"), "s_gk", "left"), "seller_key", "left")
+            .join(c.join(_geo(geo_dim, "c"), "c_gk", "left"), "customer_key", "left"))
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
@@ -68,57 +71,49 @@ def review_score_by_delay(reviews: DataFrame, lifecycle: DataFrame) -> DataFrame
                 F.avg(F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0)).alias("low_share")))
 
 
-def lower_median(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Per group, the smallest value v with at least half of the group's rows <= v.
+def category_price_stats(sale_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Count, min, max, mean, population spread and lower median of price per category.
 
-    Rows are first counted per (group, value), so the window runs over distinct values, not rows.
+    Items are counted per category and price first; every statistic comes from those counts, so
+    the window runs over a category's distinct prices.
     """
-    pc = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wt = Window.partitionBy(group)
-    pc = pc.select(group, value, F.sum("_n").over(w).alias("_cum"),
-                   F.sum("_n").over(wt).alias("_tot"))
-    return pc.where(F.col("_cum") * 2 >= F.col("_tot")).groupBy(group).agg(
-        F.min(value).alias(name))
-
-
-def category_price_stats(sale_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """Count, min, max, mean, population spread and lower median of price per category."""
     p = product_dim.select("durable_product_key", "category")
-    f = sale_fact.join(p, "durable_product_key", "left").select("category", "price")
-    stats = f.groupBy("category").agg(
-        F.count(F.lit(1)).alias("items"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        (F.sum("price").cast("double") / F.count(F.lit(1))).alias("mean_price"),
-        F.stddev_pop(F.col("price").cast("double")).alias("stddev_pop"))
-    med = lower_median(f, "category", "price", "median_price").withColumnRenamed("category", "_c")
-    return stats.join(med, stats["category"].eqNullSafe(med["_c"]), "left").select(
-        "category", "items", "min_price", "max_price", "mean_price",
-        F.col("stddev_pop").alias("stddev_price"), "median_price")
+    counts = (sale_fact.groupBy("durable_product_key", "price").agg(F.count("*").alias("n"))
+              .join(p, "durable_product_key", "left")
+              .groupBy("category", "price").agg(F.sum("n").alias("n")))
+    whole = Window.partitionBy("category")
+    below = whole.orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    mean = F.sum(F.col("price") * F.col("n")).over(whole).cast("double") / F.sum("n").over(whole)
+    spread = counts.select(
+        "category", "price", "n", mean.alias("mean"),
+        (F.sum("n").over(below) * 2 >= F.sum("n").over(whole)).alias("upper_half"))
+    squares = F.col("n") * F.pow(F.col("price").cast("double") - F.col("mean"), 2)
+    return spread.groupBy("category").agg(
+        F.sum("n").alias("items"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"), F.max("mean").alias("mean_price"),
+        F.sqrt(F.sum(squares) / F.sum("n")).alias("stddev_price"),
+        F.min(F.when(F.col("upper_half"), F.col("price"))).alias("median_price"))
 
 
 def seller_scorecard(sale_fact, lifecycle, seller_dim, reviews) -> DataFrame:
     """Items, sales, buyers, late share and mean review score per seller."""
-    s = seller_dim.select("seller_key", "seller_id")
-    f = sale_fact.join(s, "seller_key").select("seller_id", "order_id", "order_item_id",
-                                               "total_amount", "durable_customer_key")
-    late = lifecycle.select("order_id", "order_item_id", "arrival_estimated_arrival_lag")
-    f = f.join(late, ["order_id", "order_item_id"], "left")
-    base = f.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"), F.sum("total_amount").alias("revenue"),
-        F.count_distinct("durable_customer_key").alias("buyers"),
-        F.avg(F.when(F.col("arrival_estimated_arrival_lag") < 0, 1.0).otherwise(0.0))
-        .alias("late_share"))
-    served = f.select("seller_id", "order_id").distinct()
+    base = sale_fact.groupBy("seller_key").agg(
+        F.count("*").alias("items"), F.sum("total_amount").alias("revenue"),
+        F.count_distinct("durable_customer_key").alias("buyers"))
+    late = lifecycle.groupBy("seller_key").agg(
+        F.count_if(F.col("arrival_estimated_arrival_lag") < 0).alias("late_items"))
+    served = sale_fact.select("seller_key", "order_id").distinct()
     r = reviews.where(F.col("review_score").isNotNull()).select("review_id", "order_id",
                                                                  "review_score")
-    per_review = served.join(r, "order_id").select("seller_id", "review_id", "review_score"
+    per_review = served.join(r, "order_id").select("seller_key", "review_id", "review_score"
                                                    ).distinct()
-    score = per_review.groupBy("seller_id").agg(
+    score = per_review.groupBy("seller_key").agg(
         F.avg("review_score").cast("double").alias("mean_review_score"))
-    return base.join(score, "seller_id", "left").select(
-        "seller_id", "items", F.col("revenue").cast("decimal(22,2)"), "buyers", "late_share",
-        "mean_review_score")
+    return (base.join(late, "seller_key", "left").join(score, "seller_key", "left")
+            .join(seller_dim.select("seller_key", "seller_id"), "seller_key").select(
+                "seller_id", "items", F.col("revenue").cast("decimal(22,2)"), "buyers",
+                (F.coalesce("late_items", F.lit(0)) / F.col("items")).alias("late_share"),
+                "mean_review_score"))
 
 
 WORD = r"[\p{L}\p{M}]+"
@@ -138,19 +133,20 @@ def review_word_counts(lines: DataFrame, col: str = "value", position: str = "li
 def monthly_sales_by_category(sale_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Items, price, freight and total per purchase month and English category."""
     p = product_dim.select("durable_product_key", "category")
-    f = sale_fact.join(p, "durable_product_key", "left")
-    return f.groupBy(F.trunc("purchase_date_key", "month").alias("month"), "category").agg(
-        F.count(F.lit(1)).alias("item_count"),
-        F.sum("price").cast("decimal(22,2)").alias("revenue"),
-        F.sum("freight_value").cast("decimal(22,2)").alias("freight"),
-        F.sum("total_amount").cast("decimal(22,2)").alias("total"))
+    month = F.trunc("purchase_date_key", "month").alias("month")
+    sums = {"price": "revenue", "freight_value": "freight", "total_amount": "total"}
+    per_product = sale_fact.groupBy(month, "durable_product_key").agg(
+        F.count("*").alias("item_count"), *[F.sum(c).alias(n) for c, n in sums.items()])
+    return per_product.join(p, "durable_product_key", "left").groupBy("month", "category").agg(
+        F.sum("item_count").alias("item_count"),
+        *[F.sum(n).cast("decimal(22,2)").alias(n) for n in sums.values()])
 
 
 def customer_state(fact: DataFrame, customer_history: DataFrame, geo_dim: DataFrame) -> DataFrame:
     """Fact rows with the state of the customer version's location (NULL when unknown)."""
     c = customer_history.select("customer_key", F.col("customer_geolocation_key").alias("_gk"))
     g = geo_dim.select(F.col("geolocation_key").alias("_gk"), "state")
-    return fact.join(c, "customer_key", "left").join(g, "_gk", "left").drop("_gk")
+    return fact.join(c.join(g, "_gk", "left").drop("_gk"), "customer_key", "left")
 
 
 def sales_by_customer_state(sale_fact, customer_history, geo_dim) -> DataFrame:
@@ -167,8 +163,8 @@ def top_sellers_by_revenue(sale_fact: DataFrame, seller_dim: DataFrame, n: int =
     """The ``n`` sellers with the largest sales (ties by seller_id) and their share of all
     sales.  The top-n is a bounded ordered take, merged from per-partition tops."""
     s = seller_dim.select("seller_key", "seller_id")
-    per = sale_fact.join(s, "seller_key").groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"), F.sum("total_amount").alias("revenue"))
+    per = sale_fact.groupBy("seller_key").agg(
+        F.count("*").alias("items"), F.sum("total_amount").alias("revenue")).join(s, "seller_key")
     total = sale_fact.agg(F.sum("total_amount").cast("double")).scalar()
     top = per.orderBy(F.col("revenue").desc(), F.col("seller_id").asc()).limit(n)
     w = Window.orderBy(F.col("revenue").desc(), F.col("seller_id").asc())
@@ -331,3 +327,155 @@ def order_payment_totals(sale_fact: DataFrame, clean_payments: DataFrame,
     return (items.join(paid, "order_id", "left").join(staged, "order_id", "left")
             .select("order_id", "items_total", "payments_total", "payment_rows",
                     "staged_payment"))
+
+
+def products_bought_together(sale_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: how many orders hold both, how many hold each, and
+    how much more often they meet than if bought independently (``lift``).
+
+    Items are reduced to one row per order and product before products of one order meet.
+    """
+    products = product_dim.select("durable_product_key", "product_id")
+    baskets = (sale_fact.select("order_id", "durable_product_key").distinct()
+               .join(products, "durable_product_key").select("order_id", "product_id"))
+    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    together = (baskets.withColumnRenamed("product_id", "product_a")
+                .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+                .where("product_a < product_b")
+                .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    all_orders = sale_fact.agg(F.count_distinct("order_id").cast("double")).scalar()
+    return (together
+            .join(orders.toDF("product_a", "orders_a"), "product_a")
+            .join(orders.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * all_orders
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def rank_score(df: DataFrame, measure: str, rows: int, parts: int = 5) -> Column:
+    """A score from 1 to ``parts``: one plus the whole part of ``parts`` times the share of the
+    ``rows`` rows whose ``measure`` is strictly smaller, so equal values score alike.
+
+    A value reaches score k + 1 when it exceeds the value at rank ceil(k * rows / parts); only
+    these ``parts`` - 1 values come to the driver.
+    """
+    ranks = [-(-k * rows // parts) for k in range(1, parts)] if rows else []
+    ranked = global_rank(df.select(measure), [measure], "rank")
+    bounds = {r["rank"]: r[measure] for r in ranked.where(F.col("rank").isin(ranks)).collect()}
+    score = F.lit(1)
+    for rank in ranks:
+        score = score + (F.col(measure) > F.lit(bounds[rank])).cast("int")
+    return score
+
+
+def customer_rfm_scores(sale_fact: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Every buyer's latest purchase, orders and revenue, each scored from 1 to 5 (best)."""
+    buyers = (sale_fact.groupBy("durable_customer_key").agg(
+        F.max("purchase_date_key").alias("last_purchase"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("revenue"))
+        .join(customer_dim.select("durable_customer_key", "customer_unique_id"),
+              "durable_customer_key").checkpoint())
+    rows = buyers.count()
+    return buyers.select(
+        "customer_unique_id", "last_purchase", "orders", "revenue",
+        rank_score(buyers, "last_purchase", rows).alias("recency_score"),
+        rank_score(buyers, "orders", rows).alias("frequency_score"),
+        rank_score(buyers, "revenue", rows).alias("value_score"))
+
+
+def category_sales_then_and_now(sale_fact: DataFrame, product_history: DataFrame,
+                                product_dim: DataFrame) -> DataFrame:
+    """Items and revenue per category as products were classed when their items were loaded,
+    next to the same as products are classed now; both columns have the same totals."""
+    then = product_history.select("product_key", F.col("category").alias("then"))
+    now = product_dim.select("durable_product_key", F.col("category").alias("now"))
+    sold = (sale_fact.groupBy("product_key", "durable_product_key").agg(
+        F.count("*").alias("items"), F.sum("total_amount").alias("revenue"))
+        .join(then, "product_key", "left").join(now, "durable_product_key", "left"))
+    views = sold.select("items", "revenue", F.explode(F.array(
+        F.struct(F.col("then").alias("category"), F.lit(True).alias("is_then")),
+        F.struct(F.col("now").alias("category"), F.lit(False).alias("is_then")))).alias("v"))
+    is_then = F.col("v.is_then")
+
+    def total(value: str, when: Column) -> Column:
+        return F.sum(F.when(when, F.col(value)).otherwise(0))
+
+    return views.groupBy(F.col("v.category").alias("category")).agg(
+        total("items", is_then).alias("items_then"),
+        total("revenue", is_then).cast("decimal(22,2)").alias("revenue_then"),
+        total("items", ~is_then).alias("items_now"),
+        total("revenue", ~is_then).cast("decimal(22,2)").alias("revenue_now"))
+
+
+BACKLOG_COUNTS = ("open_items", "awaiting_approval", "awaiting_handover", "in_transit", "overdue")
+
+
+def seller_daily_backlog(lifecycle: DataFrame, seller_dim: DataFrame, date_dim: DataFrame
+                         ) -> DataFrame:
+    """Each seller's unfinished items at the end of every day with any, by stage.
+
+    An item changes the counts only on its milestone days.  The changes are summed per seller and
+    day, added up along the days, and each state is repeated until the next change, so an item
+    that stays open for months costs as much as one open for a day.
+    """
+    arrival = F.col("arrival_date_key")
+    overdue_from = F.greatest("purchase_date_key", F.date_add("estimated_arrival_date_key", 1))
+    late = (overdue_from < arrival).cast("int")
+
+    def change(day: Column, *counts) -> Column:
+        return F.struct(day.alias("day"), *[
+            (c if isinstance(c, Column) else F.lit(c)).alias(n)
+            for c, n in zip(counts, BACKLOG_COUNTS)])
+
+    changes = lifecycle.select("seller_key", F.inline(F.array(
+        change(F.col("purchase_date_key"), 1, 1, 0, 0, 0),
+        change(F.col("approval_date_key"), 0, -1, 1, 0, 0),
+        change(F.col("delivery_date_key"), 0, 0, -1, 1, 0),
+        change(overdue_from, 0, 0, 0, 0, late),
+        change(arrival, -1, 0, 0, -1, -late))))
+    per_day = changes.groupBy("seller_key", "day").agg(
+        *[F.sum(c).alias(c) for c in BACKLOG_COUNTS])
+    days = Window.partitionBy("seller_key").orderBy("day")
+    states = per_day.select(
+        "seller_key", "day", F.date_sub(F.lead("day").over(days), 1).alias("last_day"),
+        *[F.sum(c).over(days).alias(c) for c in BACKLOG_COUNTS]).where("open_items > 0")
+    snapshots = states.select("seller_key", *BACKLOG_COUNTS, F.explode(
+        F.sequence("day", "last_day")).alias("snapshot_date"))
+    calendar = F.broadcast(date_dim.select(F.col("date_key").alias("snapshot_date")))
+    return (snapshots.join(calendar, "snapshot_date")
+            .join(seller_dim.select("seller_key", "seller_id"), "seller_key")
+            .select("seller_id", "snapshot_date", *BACKLOG_COUNTS))
+
+
+def flat_sales(sale_fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The sale fact with readable values in place of its keys; ``dims`` holds the dimensions by
+    table name.  Members are joined to their locations before the fact is joined to them."""
+    geo = dims["geolocation_dim"]
+
+    def place(prefix: str) -> DataFrame:
+        return geo.select(F.col("geolocation_key").alias(f"{prefix}_geolocation_key"),
+                          F.col("city").alias(f"{prefix}_city"),
+                          F.col("state").alias(f"{prefix}_state"))
+
+    persons = dims["current_customer_dim"].select("durable_customer_key", "customer_unique_id")
+    versions = (dims["all_customer_dim"].select("customer_key", "durable_customer_key",
+                                                "customer_geolocation_key")
+                .join(persons, "durable_customer_key", "left").drop("durable_customer_key")
+                .join(place("customer"), "customer_geolocation_key", "left"))
+    sellers = (dims["seller_dim"].select("seller_key", "seller_id", "seller_geolocation_key")
+               .join(place("seller"), "seller_geolocation_key", "left"))
+    products = dims["all_product_dim"].select("product_key", "product_id", "category")
+    indicators = dims["sale_indicator_dim"].select(
+        "sale_indicator_key", "order_status", "payment_type", "payment_installments")
+    times = dims["time_dim"].select(F.col("time_key").alias("purchase_time_key"),
+                                    F.col("period_of_day").alias("purchase_period"))
+    return (sale_fact.join(versions, "customer_key", "left").join(sellers, "seller_key", "left")
+            .join(products, "product_key", "left")
+            .join(F.broadcast(indicators), "sale_indicator_key", "left")
+            .join(F.broadcast(times), "purchase_time_key", "left")
+            .select("order_id", "order_item_id", F.col("purchase_date_key").alias("purchase_date"),
+                    "purchase_period", "customer_unique_id", "customer_city", "customer_state",
+                    "seller_id", "seller_city", "seller_state", "product_id", "category",
+                    "order_status", "payment_type", "payment_installments", "price",
+                    "freight_value", "total_amount"))
