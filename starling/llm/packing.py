@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,35 +31,53 @@ TOKEN_BREAK = re.compile(r" (?<=\S )(?=\S)")
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit bytes; ids of frequent chunks are kept."""
+    """Token ids as little-endian 32-bit bytes; ids of frequent chunks are kept.
 
-    def __init__(self, tokenizer_file: str, kept_chunks: int = 400_000):
+    A worker keeps at most ``kept_chunks`` chunks (or one batch's, if it has more).  When they are
+    full the half learnt first stays, since frequent words turn up early.
+    """
+
+    def __init__(self, tokenizer_file: str, kept_chunks: int = 800_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.kept_chunks = kept_chunks
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a token's leading space as this letter.
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _learn(self, chunks: list[str], together: int = 50) -> None:
+        """Encode new chunks, those without spaces many at a time: a space then opens each."""
+        plain = [c for c in chunks if " " not in c]
+        lines = ["".join([" " + c for c in plain[i:i + together]])
+                 for i in range(0, len(plain), together)]
+        ids = b"".join(self._encode(lines))
+        at = np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4
+        if len(at) == len(plain):
+            ends = [*at[1:].tolist(), len(ids)]
+            self.known.update(zip(plain, [ids[i:j] for i, j in zip(at.tolist(), ends)]))
+            chunks = [c for c in chunks if " " in c]
+        self.known.update(zip(chunks, self._encode([" " + c for c in chunks]), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        first, rest, new = [], [], set()
-        known = self.known
-        for text in texts:
-            head, *chunks = TOKEN_BREAK.split(text)
-            first.append(head)
-            rest.append(chunks)
-            new.update(chunks)
-        new = list(new.difference(known))
-        if len(known) + len(new) > self.kept_chunks:
-            known.clear()
-            new = list({c for chunks in rest for c in chunks})
-        known.update(zip(new, self._encode([" " + c for c in new]), strict=True))
-        return [a + b"".join([known[c] for c in chunks])
-                for a, chunks in zip(self._encode(first), rest, strict=True)]
+        split = [TOKEN_BREAK.split(text) for text in texts]
+        chunks = set()
+        for _, *rest in split:
+            chunks.update(rest)
+        new = chunks.difference(self.known)
+        if len(self.known) + len(new) > self.kept_chunks:
+            self.known = dict(islice(self.known.items(), self.kept_chunks // 2))
+            new = chunks.difference(self.known)
+        self._learn(list(new))
+        return [a + b"".join(map(self.known.__getitem__, rest)) for a, (_, *rest) in zip(
+            self._encode([s[0] for s in split]), split, strict=True)]
 
 
 def cut(n: int, size: int) -> list[tuple[int, int]]:
