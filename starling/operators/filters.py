@@ -1,34 +1,15 @@
-"""Row filters: required columns, fixed domains, bounds and timestamp order."""
+"""Row conditions on timestamps: not in the future, and in order."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starling.functions.parse import timestamp_literal
 
 
-def drop_null_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Drop rows missing any required column."""
-    return df.dropna(how="any", subset=list(required))
-
-
-def filter_enum(df: DataFrame, col: str, allowed: Iterable[str]) -> DataFrame:
-    """Keep rows whose value lies in a fixed domain (NULL fails)."""
-    return df.where(F.col(col).isin(*allowed))
-
-
-def filter_range(df: DataFrame, bounds: dict[str, tuple[str, float]]) -> DataFrame:
-    """Keep rows meeting lower bounds; ``bounds`` maps a column to ('>' | '>=', value).
-    A NULL value fails."""
-    cond = F.lit(True)
-    for c, (op, v) in bounds.items():
-        cond = cond & ((F.col(c) > v) if op == ">" else (F.col(c) >= v))
-    return df.where(cond)
-
-
 def not_future(cols: Sequence[str], as_of) -> Column:
     """True when every timestamp is at or before ``as_of`` (a NULL fails)."""
     cond = F.lit(True)
@@ -43,13 +24,3 @@ def in_order(pairs: Sequence[tuple[str, str]]) -> Column:
     for a, b in pairs:
         cond = cond & (F.col(a) <= F.col(b))
     return F.coalesce(cond, F.lit(False))
-
-
-def filter_not_future(df: DataFrame, cols: Sequence[str], as_of) -> DataFrame:
-    """Keep rows whose timestamps are at or before ``as_of``."""
-    return df.where(not_future(cols, as_of))
-
-
-def filter_chronology(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Keep rows whose timestamps are in order."""
-    return df.where(in_order(pairs))

@@ -40,12 +40,6 @@ def fk_filter(child: DataFrame, parents: Sequence[tuple[Sequence[str], DataFrame
     return out
 
 
-def new_members(source: DataFrame, target: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Rows of ``source`` whose key is not yet in ``target``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return source.join(target.select(*keys), keys, "left_anti")
-
-
 def key_lookup(df: DataFrame, dim: DataFrame, on: tuple[str, str], keys: dict[str, str],
                how: str = "inner") -> DataFrame:
     """Swap a natural key for surrogate keys: join ``df.on[0] = dim.on[1]`` and add
@@ -55,24 +49,6 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: tuple[str, str], keys: dict[st
     return df.join(d, F.col(left) == F.col("_nk"), how).drop("_nk")
 
 
-def current_version_lookup(df: DataFrame, history: DataFrame, on: tuple[str, str],
-                           keys: dict[str, str], flag: str = "current_flag",
-                           current: str = "is_current") -> DataFrame:
-    """Join to the current version of a type 2 history and add its keys."""
-    return key_lookup(df, history.where(F.col(flag) == current), on, keys, "inner")
-
-
 def differs(a: Column, b: Column, null_safe: bool = True) -> Column:
     """True when two values differ; with ``null_safe`` a change to or from NULL counts."""
     return ~a.eqNullSafe(b) if null_safe else (a != b)
-
-
-def changed_rows(source: DataFrame, target: DataFrame, key: Sequence[str] | str,
-                 tracked: Sequence[str], null_safe: bool = True) -> DataFrame:
-    """Source rows whose key is in ``target`` with any tracked column different."""
-    keys = [key] if isinstance(key, str) else list(key)
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in tracked])
-    cond = F.lit(False)
-    for c in tracked:
-        cond = cond | differs(F.col(c), F.col(f"_t_{c}"), null_safe)
-    return source.join(t, keys, "inner").where(cond).select(*source.columns)

@@ -8,11 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def page_rows(df: DataFrame, order_by: Sequence[str], limit: int, offset: int = 0) -> DataFrame:
-    """One ordered slice: ``limit`` rows after skipping ``offset``."""
-    return df.orderBy(*order_by).offset(offset).limit(limit)
-
-
 def number_pages(df: DataFrame, order_by: Sequence[str], page_size: int) -> DataFrame:
     """Number every row's page and position in it under a total order, without a single-task
     window (see :func:`global_rank`)."""

@@ -15,18 +15,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def count_distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """One row with the exact number of distinct non-NULL values."""
-    return df.agg(F.count_distinct(F.col(col)).alias("distinct_values"))
-
-
-def duplicate_keys(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Keys that occur more than once, with their counts (NULL keys are ignored)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return (df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-            .where(F.col("count") > 1))
-
-
 def unexpected_values(df: DataFrame, col: str, allowed: Iterable[str]) -> DataFrame:
     """Distinct non-NULL values outside a domain, with the rows carrying each."""
     return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(*allowed))

@@ -76,14 +76,6 @@ def fact_base(items: DataFrame, orders: DataFrame, payments: DataFrame,
             .join(sel, "seller_id"))
 
 
-def star_join(items: DataFrame, orders: DataFrame, payments: DataFrame,
-              dims: dict[str, DataFrame]) -> DataFrame:
-    """The join both facts share, with the dimensions given by table name (all_customer_dim,
-    all_product_dim, seller_dim, sale_indicator_dim)."""
-    return fact_base(items, orders, payments, dims["all_customer_dim"], dims["all_product_dim"],
-                     dims["seller_dim"], dims["sale_indicator_dim"])
-
-
 def _append_unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Existing rows unchanged plus new rows whose grain is not yet present."""
     if existing is None:
