@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What a head may hold has no text or is skipped as a whole, so the head itself needs no end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|math|select|head)\b"
+    r"|<(?:svg|math)\b(?:[^<>\"'/]++|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|math|select)\b"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)"

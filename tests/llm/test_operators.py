@@ -252,3 +252,14 @@ def test_page_text(spark):
          (4, "http://a.example/4", "")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
         1: "Title & more\nFirst line\nSecond", 2: "Long text of this page\nand more", 3: "", 4: ""}
+
+
+def test_page_text_after_open_head(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.example/1", "<head><title>t</title><meta charset=utf-8><body><p>No end tag"),
+        (2, "http://b.example/2", "<head><title>t</title><style>p{}</style><p>No body tag</p>"),
+        (3, "http://c.example/3", "<body><p>Before<svg/></p><p>after <math class='a>b' /> it</p>"),
+        (4, "http://d.example/4", "<body><p>Icon <svg><path d='M0'/><text>x</text></svg>gone</p>"),
+    ], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
+        1: "No end tag", 2: "No body tag", 3: "Before\nafter it", 4: "Icon gone"}
