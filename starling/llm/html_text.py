@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -54,8 +55,18 @@ LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 Slot = tuple[str, int, int]
 
 
+@dataclass(slots=True)
+class Container:
+    """An open container, whether it is set apart from the article, and its text outside links."""
+
+    name: str
+    token: str
+    apart: bool
+    size: int = 0
+
+
 def _region(name: str, attrs: str) -> tuple[str, bool]:
-    """A container's token, and whether it is set apart from the article."""
+    """A container's token, and whether its name or labels set it apart from the article."""
     if not attrs.strip():
         return name, name in ASIDE
     labels = {k.lower(): a or b or c for k, a, b, c in LABEL.findall(attrs)}
@@ -66,17 +77,45 @@ def _region(name: str, attrs: str) -> tuple[str, bool]:
     return ".".join([name, *first]), name in ASIDE or bool(ASIDE_WORDS.search(words))
 
 
-def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
+def _is_main(token: str) -> bool:
+    return token.split(".")[0] in MAIN
+
+
+def _keep_wrappers(blocks: list[tuple[tuple[Container, ...], str, int]]) -> None:
+    """Clears the mark of containers that hold most of the page's text or its article element.
+
+    Layout wrappers and the body itself often carry words such as ``sidebar`` or ``widget``.
+    """
+    total = 0
+    mains: dict[int, tuple[Container, ...]] = {}
+    for path, text, links in blocks:
+        size = max(0, len(text) - links)
+        total += size
+        for k, container in enumerate(path):
+            container.size += size
+            if _is_main(container.token):
+                mains.setdefault(id(container), path[:k + 1])
+    for path, _, _ in blocks:
+        for container in path:
+            if 2 * container.size > total:
+                container.apart = False
+    if mains and all(any(c.apart for c in path) for path in mains.values()):
+        for container in max(mains.values(), key=lambda path: path[-1].size):
+            container.apart = False
+
+
+def read_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
     """(path, set apart, text, characters in links) of each block of text, in page order."""
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[Container] = []
+    blocks: list[tuple[tuple[Container, ...], str, int]] = []
     text: list[str] = []
     at = in_link = links = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
+    def end_block() -> None:
         joined = " ".join("".join(text).split())
         text.clear()
         if joined:
-            yield tuple(t for _, t, _ in stack), any(x for _, _, x in stack), joined, links
+            blocks.append((tuple(stack), joined, links))
 
     for m in TOKEN.finditer(page):
         if m.start() > at:
@@ -90,19 +129,22 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
         elif name == "br":
             text.append("\n")
         elif name in BLOCKS:
-            yield from block()
+            end_block()
             links = 0
             if name in CONTAINERS:
                 if not m["close"]:
                     token, apart = _region(name, m["attrs"])
-                    if name == "header" and not any(x[0] in MAIN for x in stack):
+                    if name == "header" and not any(x.name in MAIN for x in stack):
                         apart = True
-                    stack.append((name, token, apart))
-                elif any(x[0] == name for x in stack):
-                    while stack.pop()[0] != name:
+                    stack.append(Container(name, token, apart))
+                elif any(x.name == name for x in stack):
+                    while stack.pop().name != name:
                         pass
     text.append(html.unescape(page[at:]))
-    yield from block()
+    end_block()
+    _keep_wrappers(blocks)
+    return [(tuple(c.token for c in path), any(c.apart for c in path), joined, n)
+            for path, joined, n in blocks]
 
 
 def region_stream(page: str) -> list[Slot]:

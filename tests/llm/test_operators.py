@@ -263,3 +263,19 @@ def test_page_text_after_open_head(spark):
     ], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
         1: "No end tag", 2: "No body tag", 3: "Before\nafter it", 4: "Icon gone"}
+
+
+def test_page_text_inside_labelled_wrappers(spark):
+    """Layout words on a wrapper of the article do not hide it; those on small parts do."""
+    rest = "<div class='share'><p>Send</p></div>"
+    pages = spark.createDataFrame([
+        (1, "http://a.example/1", f"<body class='has-sidebar'><article><p>One, a text</p>{rest}</article>"),
+        (2, "http://b.example/2", "<body><div class='elementor-widget'><p>Two, a text</p></div>"
+                                  f"{rest}</body>"),
+        (3, "http://c.example/3", "<body><div class='x-widget'><main><p>Three</p></main></div>"
+                                  "<div><p>A notice longer than the article</p></div></body>"),
+        (4, "http://d.example/4", "<body><form id='f'><nav><a href=/>A long list of links</a></nav>"
+                                  "<div><p>Four</p></div></form></body>"),
+    ], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
+        1: "One, a text", 2: "Two, a text", 3: "Three", 4: "Four"}
