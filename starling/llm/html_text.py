@@ -1,11 +1,12 @@
 """Extract the main text of web pages with wrappers learnt per host.
 
-Pages of one host come from one template.  Each page becomes a stream of region tokens (the path
-of containers around a piece of text); neighbours that repeat fold into one repeated token.  The
-streams of a host are aligned one after another into a wrapper: a union-free regular expression
-of regions, where a token that some page lacks becomes optional and one that recurs becomes a
-repeated group, with text slots that record how much text they hold.  The slot of the article is
-chosen once per host, and every page is then read through its host's wrapper.
+Pages of one host come from one template.  Each page becomes a stream of regions (the path of
+containers around neighbouring blocks of text).  The streams of a host are aligned one after
+another into a wrapper: the sequence of regions that matches every page, where a region that some
+pages lack is optional and one that recurs next to itself is a repeated group.  Each region records
+how much text it holds and whether that text varies between pages.  Text that most pages repeat
+belongs to the template; what varies is a slot.  Every page is matched against its host's wrapper,
+and the article is the text in the slots of the article, in page order.
 
 Tasks align the pages they hold and send one partial wrapper per host, so a host with a third of
 all pages costs no more to combine than any other.
@@ -14,10 +15,12 @@ all pages costs no more to combine than any other.
 from __future__ import annotations
 
 import html
+import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,8 +54,8 @@ ASIDE_WORDS = re.compile(
     re.IGNORECASE)
 LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-# A slot: path of a region, characters of text in it, characters of link text.
-Slot = tuple[str, int, int]
+
+LONG_NUMBER = re.compile("[0-9]{3,}")
 
 
 @dataclass(slots=True)
@@ -73,8 +76,10 @@ def _region(name: str, attrs: str) -> tuple[str, bool]:
     if labels.get("role", "").lower() == "main":
         return "main", False
     words = " ".join(labels.values())
-    first = labels.get("class", "").split()[:1]
-    return ".".join([name, *first]), name in ASIDE or bool(ASIDE_WORDS.search(words))
+    first = (labels.get("class", "").split() or [labels.get("id", "")])[0]
+    # Long numbers are those of single pages, not of the template.
+    token = f"{name}.{LONG_NUMBER.sub('', first)}" if first else name
+    return token, name in ASIDE or bool(ASIDE_WORDS.search(words))
 
 
 def _is_main(token: str) -> bool:
@@ -134,9 +139,7 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
             if name in CONTAINERS:
                 if not m["close"]:
                     token, apart = _region(name, m["attrs"])
-                    if name == "header" and not any(x.name in MAIN for x in stack):
-                        apart = True
-                    stack.append(Container(name, token, apart))
+                    stack.append(Container(name, f"{token}.-" if apart else token, apart))
                 elif any(x.name == name for x in stack):
                     while stack.pop().name != name:
                         pass
@@ -147,88 +150,152 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str, int]]:
             for path, joined, n in blocks]
 
 
-def region_stream(page: str) -> list[Slot]:
-    """The page's regions in order; neighbouring blocks of one region fold into one slot."""
-    out: list[Slot] = []
-    for path, apart, text, links in read_blocks(page):
-        token = ("-" if apart else "+") + "/".join(path)
-        if out and out[-1][0] == token:
-            out[-1] = token, out[-1][1] + len(text), out[-1][2] + links
-        else:
-            out.append((token, len(text), links))
+@dataclass(slots=True)
+class Region:
+    """Neighbouring blocks of a page with one path; ``apart`` counts the characters set apart."""
+
+    path: str
+    texts: list[str]
+    chars: int
+    links: int
+    apart: int
+
+
+def read_regions(page: str) -> list[Region]:
+    """The page's regions in order."""
+    out: list[Region] = []
+    for tokens, apart, text, links in read_blocks(page):
+        path = "/".join(tokens)
+        if not out or out[-1].path != path:
+            out.append(Region(path, [], 0, 0, 0))
+        last = out[-1]
+        last.texts.append(text)
+        last.chars += len(text)
+        last.links += links
+        last.apart += len(text) * apart
     return out
 
 
-def align(wrapper: list[dict], stream: list[dict]) -> list[dict]:
-    """The wrapper that also matches the stream.
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8)
+                          .digest(), signed=True)
+
+
+def nodes(regions: list[Region]) -> list[dict]:
+    """A page as a wrapper that matches it alone.
+
+    The smallest and largest digest of a region's text, and of the pages that have the region, are
+    equal until different texts or pages are added.
+    """
+    texts = [_digest(x.texts) for x in regions]
+    page = _digest([str(x) for x in texts])
+    return [{"path": x.path, "pages": 1, "chars": x.chars, "links": x.links, "apart": x.apart,
+             "min_text": t, "max_text": t, "min_page": page, "max_page": page}
+            for x, t in zip(regions, texts, strict=True)]
+
+
+def _merged(a: dict, b: dict) -> dict:
+    return {k: v if k == "path" else min(v, b[k]) if k[:4] == "min_" else max(v, b[k])
+            if k[:4] == "max_" else v + b[k] for k, v in a.items()}
 
-    Tokens both have keep their slot and add up their text; tokens that only one of them has
-    become optional; a token that recurs next to itself becomes a repeated group.
+
+def _matches(a: list[str], b: list[str]) -> list[tuple[str, int, int, int, int]]:
+    if a == b:
+        return [("equal", 0, len(a), 0, len(b))]
+    return SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
+
+
+def align(wrapper: list[dict], other: list[dict]) -> list[dict]:
+    """The wrapper that matches all pages of both.
+
+    Regions both have become one; regions that only one of them has stay as optional ones, which
+    fewer pages have; a region that comes to stand next to its like joins it as a repeated group.
     """
-    if not wrapper:
-        return stream
+    if not wrapper or not other:
+        return wrapper or other
     out: list[dict] = []
 
-    def add(node: dict, **changes: object) -> None:
-        node = node | changes
-        if out and out[-1]["token"] == node["token"]:
-            last = out[-1]
-            last.update(repeated=True, optional=last["optional"] and node["optional"],
-                        chars=last["chars"] + node["chars"], links=last["links"] + node["links"])
+    def add(node: dict) -> None:
+        if out and out[-1]["path"] == node["path"]:
+            out[-1] = _merged(out[-1], node)
         else:
             out.append(node)
 
-    names = [[x["token"] for x in side] for side in (wrapper, stream)]
-    for kind, a, b, c, d in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
+    for kind, a, b, c, d in _matches([x["path"] for x in wrapper], [x["path"] for x in other]):
         if kind == "equal":
-            for old, new in zip(wrapper[a:b], stream[c:d], strict=True):
-                add(old, optional=old["optional"] or new["optional"],
-                    repeated=old["repeated"] or new["repeated"],
-                    chars=old["chars"] + new["chars"], links=old["links"] + new["links"])
+            for old, new in zip(wrapper[a:b], other[c:d], strict=True):
+                add(_merged(old, new))
         else:
-            for node in (*wrapper[a:b], *stream[c:d]):
-                add(node, optional=True)
+            for node in (*wrapper[a:b], *other[c:d]):
+                add(node)
     return out
 
 
-def nodes(stream: Iterable[Slot]) -> list[dict]:
-    """A stream as a wrapper that matches it alone."""
-    return [{"token": t, "optional": False, "repeated": False, "chars": n, "links": k}
-            for t, n, k in stream]
-
+def _up_to_main(path: str) -> str | None:
+    """The path up to its outermost article or main element."""
+    parts = path.split("/")
+    return next(("/".join(parts[:k + 1]) for k, p in enumerate(parts) if _is_main(p)), None)
 
-def article_path(wrapper: list[dict]) -> str | None:
-    """The path of the region that holds the article: the semantic element if there is one, else
-    the region with the most text outside links."""
-    sizes: dict[str, int] = {}
-    for node in wrapper:
-        if node["token"][0] == "+":
-            path = node["token"][1:]
-            parts = path.split("/")
-            known = [i for i, p in enumerate(parts) if p.split(".")[0] in MAIN]
-            if known:
-                article = [i for i in known if parts[i].split(".")[0] == "article"]
-                path = "!" + "/".join(parts[:(article or known)[0] + 1])
-            sizes[path] = sizes.get(path, 0) + node["chars"] - 2 * node["links"]
-    semantic = {p: n for p, n in sizes.items() if p[0:1] == "!"}
-    sizes = semantic or sizes
-    return max(sizes, key=lambda p: (sizes[p], p)).lstrip("!") if sizes else None
 
+def _is_inside(path: str, root: str) -> bool:
+    return not root or f"{path}/".startswith(f"{root}/")
 
-def main_text(page: str, article: str | None) -> str:
-    """The blocks of the article region; a page that lacks the host's region uses its own."""
-    blocks = [(("/".join(p) + "/"), t) for p, apart, t, _ in read_blocks(page) if not apart]
 
-    def inside(path: str | None) -> list[str]:
-        return [] if path is None else [t for p, t in blocks if p.startswith(f"{path}/")]
+def text_slots(wrapper: list[dict]) -> list[tuple[str, str]]:
+    """Each region's path and whether it is ``article``, ``template`` or ``other`` text.
 
-    return "\n".join(inside(article) or inside(article_path(nodes(region_stream(page)))))
-
-
-WRAPPER = "array<struct<token:string,optional:boolean,repeated:boolean,chars:bigint,links:bigint>>"
-WRAPPER_TYPE = pa.list_(pa.struct([
-    ("token", pa.string()), ("optional", pa.bool_()), ("repeated", pa.bool_()),
-    ("chars", pa.int64()), ("links", pa.int64())]))
+    A region is of the template if most pages have it with the same text though the pages differ.
+    Regions whose text is mostly set apart are not of the article.  The article spans the semantic elements if there are any,
+    else the closest container around all regions that are not mostly links.  The region with the
+    most text outside links is always part of it.
+    """
+    pages = max((x["pages"] for x in wrapper), default=0)
+    size = [x["chars"] - 2 * x["links"] for x in wrapper]
+    open_ = [k for k, x in enumerate(wrapper) if 2 * x["apart"] <= x["chars"]]
+    largest = max(open_, key=lambda k: (size[k], wrapper[k]["path"]), default=None)
+
+    def varies(k: int) -> bool:
+        x = wrapper[k]
+        if x["min_page"] == x["max_page"]:
+            # One page cannot tell; a header at its top is then taken for the site's.
+            return "header" not in [p.split(".")[0] for p in x["path"].split("/")[:2]]
+        return x["min_text"] != x["max_text"] or 2 * x["pages"] <= pages
+
+    slots = [k for k in open_ if k == largest or varies(k)]
+    prose = [wrapper[k]["path"] for k in slots if k == largest or size[k] > 0]
+    roots = {root for path in prose if (root := _up_to_main(path))}
+    if not roots and prose:
+        shared = os.path.commonprefix([path.split("/") for path in prose])
+        roots = {"/".join(shared)} if len(shared) > 1 else set(prose)
+    kept = {k for k in slots if any(_is_inside(wrapper[k]["path"], root) for root in roots)}
+    return [(x["path"], "article" if k in kept else "other" if k == largest or varies(k)
+             else "template") for k, x in enumerate(wrapper)]
+
+
+def main_text(page: str, slots: list[tuple[str, str]], between: str = "\n") -> str:
+    """The blocks in the article's slots of the host's wrapper, in page order.
+
+    A page that has none of these slots is read by itself, without the template's text.
+    """
+    regions = read_regions(page)
+    kinds: list[str] = []
+    by_path = dict(sorted(slots, key=lambda x: x[1] == "article"))
+    for kind, a, b, c, d in _matches([path for path, _ in slots], [x.path for x in regions]):
+        # Regions without a partner are folded into a repeated group of the wrapper.
+        kinds += ([x for _, x in slots[a:b]] if kind == "equal"
+                  else [by_path.get(x.path, "other") for x in regions[c:d]])
+    if "article" not in kinds:
+        regions = [x for x, kind in zip(regions, kinds, strict=True) if kind != "template"]
+        kinds = [kind for _, kind in text_slots(nodes(regions))]
+    return between.join(text for x, kind in zip(regions, kinds, strict=True) if kind == "article"
+                        for text in x.texts)
+
+
+NUMBERS = "pages chars links apart min_text max_text min_page max_page".split()
+WRAPPER = f"array<struct<path:string,{','.join(f'{n}:bigint' for n in NUMBERS)}>>"
+WRAPPER_TYPE = pa.list_(pa.struct([("path", pa.string()), *[(n, pa.int64()) for n in NUMBERS]]))
+SLOTS = "array<struct<path:string,kind:string>>"
+SLOTS_TYPE = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string())]))
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -238,13 +305,12 @@ def with_host(pages: DataFrame) -> DataFrame:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper and article (the path of its main region) of every host with text."""
+    """host and the regions of its wrapper, each with the kind of its text."""
     def partial(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list[dict]] = {}
         for batch in it:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                stream = nodes(region_stream(page.as_py() or ""))
-                found[host] = align(found.get(host, []), stream)
+                found[host] = align(found.get(host, []), nodes(read_regions(page.as_py() or "")))
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.keys(), pa.string()), pa.array(found.values(), WRAPPER_TYPE)],
             ["host", "wrapper"])
@@ -253,34 +319,39 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         wrapper: list[dict] = []
         for part in sorted(table.column("wrapper").to_pylist(), key=str):
             wrapper = align(wrapper, part)
+        slots = [{"path": path, "kind": kind} for path, kind in text_slots(wrapper)]
         return pa.table({"host": table.column("host").slice(0, 1),
-                         "wrapper": pa.array([wrapper], WRAPPER_TYPE),
-                         "article": pa.array([article_path(wrapper)], pa.string())})
+                         "slots": pa.array([slots], SLOTS_TYPE)})
 
     return (with_host(pages).select("host", "html")
             .mapInArrow(partial, f"host string, wrapper {WRAPPER}")
-            .groupBy("host").applyInArrow(combined, f"host string, wrapper {WRAPPER}, article string"))
+            .groupBy("host").applyInArrow(combined, f"host string, slots {SLOTS}"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, between: str = "\n") -> DataFrame:
     """page_id, url and the article's text of every page.
 
-    Blocks are joined by a line break; white space inside a block is one space.  A null or empty
+    Blocks are joined by ``between``; white space inside a block is one space.  A null or empty
     page gives an empty text; pages without a host share one wrapper; repeated rows give repeated
     results.  Columns other than page_id, url and html are ignored.
     """
     hosted = with_host(pages)
-    articles = learn_wrappers(pages).select("host", "article")
     id_type = hosted.schema["page_id"].dataType.simpleString()
     url_type = hosted.schema["url"].dataType.simpleString()
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
-            texts = [main_text(page.as_py() or "", path.as_py())
-                     for page, path in zip(batch.column(2), batch.column(3), strict=True)]
+            known: dict[str, list[tuple[str, str]]] = {}
+            texts = []
+            for page, host, slots in zip(batch.column(2), batch.column(3).to_pylist(),
+                                         batch.column(4), strict=True):
+                if host not in known:
+                    known[host] = [(x["path"], x["kind"]) for x in slots.as_py() or ()]
+                texts.append(main_text(page.as_py() or "", known[host], between))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])
 
-    return (hosted.join(articles, "host", "left").select("page_id", "url", "html", "article")
+    return (hosted.join(learn_wrappers(pages), "host", "left")
+            .select("page_id", "url", "html", "host", "slots")
             .mapInArrow(batches, f"page_id {id_type}, url {url_type}, text string"))

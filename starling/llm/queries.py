@@ -52,8 +52,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every web page."""
-    return extract_text(table(spark, folder, "pages")).withColumn(
+    """The main text of every web page, with an empty line between its blocks."""
+    return extract_text(table(spark, folder, "pages"), between="\n\n").withColumn(
         "n_chars", F.length("text").cast("bigint"))
 
 

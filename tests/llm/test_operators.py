@@ -279,3 +279,25 @@ def test_page_text_inside_labelled_wrappers(spark):
     ], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
         1: "One, a text", 2: "Two, a text", 3: "Three", 4: "Four"}
+
+
+def test_page_text_follows_the_wrapper(spark):
+    """Pages without an article element: what varies over the host is text, the rest is not."""
+    def page(k, extra=""):
+        return (f"<body><div id=top><p>Welcome to the site</p></div><div class=content><h1>Title {k}"
+                f"</h1><div class=text><p>First part of page {k}</p></div>{extra}<div class=more>"
+                f"<p>Second part {k}</p></div></div><div id=legal><p>All rights kept</p></div></body>")
+
+    extra = "<div class=box><p>Only here</p></div><div class=text><p>Once more</p></div>"
+    pages = [page(1), page(2), page(3, extra), page(4), page(4)]
+    split = "<body><div class=a><p>One half</p></div><div class=b><p>Other half</p></div></body>"
+    legal = "<body><div id=legal><p>All rights kept</p></div></body>"
+    rows = [(k, "http://a.example/", x) for k, x in enumerate([*pages, legal])]
+    rows += [(k, "http://b.example/", split) for k in (10, 11)]
+    found = {r.page_id: r.text.split("\n\n") for r in extract_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string"), between="\n\n").collect()}
+    for k, n in enumerate([1, 2, 3, 4, 4]):
+        more = ["Only here", "Once more"] if k == 2 else []
+        assert found[k] == [f"Title {n}", f"First part of page {n}", *more, f"Second part {n}"]
+    assert found[5] == [""]
+    assert found[10] == found[11] == ["One half", "Other half"]
