@@ -29,9 +29,23 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cues that introduce a credential or account number, and the value that may follow one.
-CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "iban")
-CUE_VALUE = re.compile(r"""\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/.-]{8,})""")
+# Cues that introduce a credential or account number, and the parser of what follows each.
+CUES = {"password": "password", "passwd": "password", "token": "secret", "secret": "secret",
+        "api_key": "secret", "apikey": "secret", "iban": "iban"}
+ASSIGNED = r"""["']?\s{0,3}[=:]\s{0,3}"""
+PASSWORD = re.compile(ASSIGNED + r"""(?:"([^"\n]{8,})"|'([^'\n]{8,})'|["']?([^\s"'<>]{8,}))""")
+SECRET = re.compile(ASSIGNED + r"""["']?([A-Za-z0-9_+/.~=-]{8,})""")
+# Generated values have digits, capitals after small letters, or more letters than words have.
+GENERATED = re.compile(r"[0-9]|[a-z][A-Z]|[A-Za-z]{20}")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{2}[0-9]{2}")
+IBAN_CHARS = re.compile(r"[A-Za-z0-9](?:[ \u00a0\u202f-]?[A-Za-z0-9])*")
+# Characters of an account number by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL "
+    "24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC "
+    "33:RU").split()) for country in countries.split(",")}
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 LOGIN_URL = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 SCHEME_CHARS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -52,6 +66,47 @@ def passes_luhn(digits: str) -> bool:
     return (odd + even) % 10 == 0
 
 
+def passes_mod97(iban: str) -> bool:
+    """Whether the two digits after the country are the check digits of the account number."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
+def _iban(text: str, at: int) -> Iterator[Span]:
+    """The first valid account number that starts within 32 characters, grouped or not."""
+    for start in IBAN_START.finditer(text[at:at + 36]):
+        # The longest number has 34 characters and a separator between any two.
+        m = IBAN_CHARS.match(text, at + start.start(), at + start.start() + 68)
+        places = [k for k in range(m.start(), m.end()) if text[k] not in " \u00a0\u202f-"]
+        length = IBAN_LENGTHS.get(start[0][:2].upper(), len(text))
+        if len(places) >= length:
+            end = places[length - 1] + 1
+            if (not text[end:end + 1].isalnum()
+                    and passes_mod97("".join(text[k] for k in places[:length]))):
+                yield Span(m.start(), 5, end)
+                return
+
+
+def _password(text: str, at: int) -> Iterator[Span]:
+    """Any value of eight characters; people choose plain words too."""
+    if m := PASSWORD.match(text, at):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(".,;:)]}"))
+        if end - start >= 8:
+            yield Span(start, 5, end)
+
+
+def _secret(text: str, at: int) -> Iterator[Span]:
+    """A generated value of eight characters or more, not a word of the sentence."""
+    if m := SECRET.match(text, at):
+        value = m[1].rstrip(".")
+        if len(value) >= 8 and GENERATED.search(value):
+            yield Span(m.start(1), 5, m.start(1) + len(value))
+
+
+CUE_PARSERS = {"password": _password, "secret": _secret, "iban": _iban}
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for digit in "0123456789":
@@ -59,9 +114,9 @@ def _automaton() -> ahocorasick.Automaton:
     found.add_word("@", "at")
     found.add_word("://", "scheme")
     found.add_word("AKIA", "key")
-    for cue in CUES:
+    for cue, parser in CUES.items():
         for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, "cue")
+            found.add_word(form, parser)
     found.make_automaton()
     return found
 
@@ -107,8 +162,8 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
         elif anchor == "key":
             if m := ACCESS_KEY.match(text, at - 3):
                 spans.append(Span(at - 3, 5, m.end()))
-        elif m := CUE_VALUE.match(text, at + 1):
-            spans.append(Span(m.start(1), 5, m.end(1)))
+        else:
+            spans.extend(CUE_PARSERS[anchor](text, at + 1))
     return sorted(set(spans))
 
 

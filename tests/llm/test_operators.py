@@ -161,6 +161,24 @@ def test_personal_data():
     assert "[EMAIL]" in pii.mask(text, spans) and "4111 1111 1111 1111" not in pii.mask(text, spans)
 
 
+@pytest.mark.parametrize(("text", "values"), [
+    ("IBAN: DE89 3704 0044 0532 0130 00 and more", ["DE89 3704 0044 0532 0130 00"]),
+    ("IBAN DE89370400440532013000.", ["DE89370400440532013000"]),
+    ("Iban (EUR): gb82-west-1234-5698-7654-32", ["gb82-west-1234-5698-7654-32"]),
+    ("IBAN: NO93 8601 1117 947 2024", ["NO93 8601 1117 947"]),
+    ("IBAN: DE88 3704 0044 0532 0130 00", []), ("iban: DE89 3704 0044", []),
+    ("iban: something", []), ("token: authentication", []), ("secret: the-answer", []),
+    ("token = 'a1b2c3d4e5'", ["a1b2c3d4e5"]), ('{"api_key": "Zk-93_x.Qq=="}', ["Zk-93_x.Qq=="]),
+    ("password: pa$$w0rd!x, then", ["pa$$w0rd!x"]), ("passwd='two plain words'", ["two plain words"]),
+    ("password: sunflower", ["sunflower"]),
+])
+def test_account_values(text, values):
+    """Account numbers are published examples; the credentials are made up for the test."""
+    spans = pii.find_spans(text, pii._automaton())
+    assert [text[s.start:s.end] for s in spans if pii.KINDS[s.kind] == "account"] == values
+    assert not any(value in pii.mask(text, spans) for value in values)
+
+
 def test_personal_data_equals_patterns():
     """Random text of the characters that matter, against the patterns on the whole text."""
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
