@@ -32,7 +32,8 @@ def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     The verdicts are written first: a filter on them would otherwise repeat all their work for
     each of its parts.
     """
-    judged = written(judge_quality(_whole_rows(docs)).select("doc_id", "kept"), "judged")
+    rows = docs.select(F.struct("*").alias("doc_id"), "text", "lang")
+    judged = written(judge_quality(rows).select("doc_id", "kept"), "judged")
     return judged.where("kept").select("doc_id.*")
 
 

@@ -1,9 +1,11 @@
 """Judge text quality by plain counts and by distance from language references.
 
 Every document gets two histograms: of character classes and of common words.  The Jensen-Shannon
-distance of each to the nearest reference tells prose from tables of symbols, shouting and word
-salad.  Short documents are judged by counts alone, since their histograms say little.  All of it
-is built from Spark's own functions, one pass over the text and no shuffle.
+distance of each to the reference of its language tells prose from tables of symbols, shouting and
+word salad.  The references are counted over all documents of each language; where there is too
+little text for one, common words are not judged.  Short documents are judged by counts alone,
+since their histograms say little.  All of it is built from Spark's own functions; only word counts
+are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -17,25 +19,14 @@ SYMBOLS = "[#*$%&|<>]"
 NOT_LETTERS = r"[!-@\[-`{-~]"
 
 # Shares of small letters, capitals, digits with punctuation, and symbols among the characters of
-# words in ordinary prose.
-CHARACTER_SHARES = {
-    "en": (0.930, 0.030, 0.039, 0.001),
-    "de": (0.905, 0.055, 0.039, 0.001),
-    "fr": (0.925, 0.030, 0.044, 0.001),
-    "es": (0.930, 0.030, 0.039, 0.001),
-}
-
-# Common words of each language with their shares among all words; the rest is one more bin.
-COMMON_WORDS = {
-    "en": {"the": 0.06, "of": 0.03, "and": 0.03, "to": 0.025, "a": 0.02, "in": 0.02,
-           "is": 0.01, "that": 0.01},
-    "de": {"der": 0.03, "die": 0.03, "und": 0.03, "in": 0.02, "den": 0.01, "von": 0.01,
-           "zu": 0.01, "das": 0.01},
-    "fr": {"de": 0.05, "la": 0.03, "le": 0.025, "et": 0.025, "les": 0.02, "des": 0.02,
-           "en": 0.015, "un": 0.01},
-    "es": {"de": 0.06, "la": 0.035, "que": 0.03, "el": 0.03, "en": 0.025, "y": 0.025,
-           "los": 0.015, "se": 0.01},
-}
+# words in ordinary prose; a text may be close to one of these or to its own language's reference.
+CHARACTER_SHARES = ((0.930, 0.030, 0.039, 0.001), (0.905, 0.055, 0.039, 0.001),
+                    (0.925, 0.030, 0.044, 0.001))
+
+# A reference has up to so many common words, each with at least this share of all words; the rest
+# is one more bin.
+N_COMMON = 8
+LEAST_SHARE = 0.005
 
 
 def _doubles(values) -> Column:
@@ -73,30 +64,74 @@ def _with_places(df: DataFrame) -> DataFrame:
         .when(few, listed).otherwise(ordered))
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, BLANKS), "")
+
+
+def _character_counts(text: Column) -> dict[str, Column]:
+    return {"n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_capitals": F.regexp_count(text, F.lit(CAPITALS)),
+            "n_not_letters": F.regexp_count(text, F.lit(NOT_LETTERS))}
+
+
+def _class_shares() -> Column:
+    """Shares of the four character classes, from the counts."""
+    counts = (F.col("word_chars") - F.col("n_not_letters") - F.col("n_capitals"),
+              F.col("n_capitals"), F.col("n_not_letters") - F.col("n_symbols"), F.col("n_symbols"))
+    return F.array(*[F.greatest(n, F.lit(0)) / F.greatest(F.col("word_chars"), F.lit(1))
+                     for n in counts])
+
+
+def language_references(docs: DataFrame, min_words: int = 10_000) -> DataFrame:
+    """lang, class_shares, common (words) and common_shares (theirs and the rest's).
+
+    One row for each value of lang whose documents have ``min_words`` words or more together.
+    """
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # The median document is prose even where many others are tables or shouting.
+    medians = F.array(*[F.percentile_approx(F.col("classes")[k], 0.5) for k in range(4)])
+    totals = (known.select("lang", _words(F.col("text")).alias("words"),
+                           *[c.alias(n) for n, c in _character_counts(F.col("text")).items()])
+              .withColumn("word_chars", F.length(F.array_join("words", "")))
+              .where("word_chars > 0")
+              .select("lang", F.size("words").alias("n"), _class_shares().alias("classes"))
+              .groupBy("lang").agg(F.sum("n").alias("total"), medians.alias("medians"))
+              .where(F.col("total") >= min_words))
+    sum_of = F.aggregate("medians", F.lit(0.0), lambda s, x: s + x)
+    totals = totals.select("lang", "total", F.transform(
+        "medians", lambda x: x / sum_of).alias("class_shares"))
+    counts = (known.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
+              .groupBy("lang", "word").count())
+    share = F.col("count") / F.col("total")
+    common = (counts.join(F.broadcast(totals), "lang")
+              .where((share >= LEAST_SHARE) & F.col("word").rlike(r"\p{L}"))
+              .groupBy("lang").agg(
+                  F.first("class_shares").alias("class_shares"),
+                  F.slice(F.sort_array(F.collect_list(F.struct(share.alias("share"), "word")),
+                                       asc=False), 1, N_COMMON).alias("top")))
+    rest = 1 - F.aggregate("top", F.lit(0.0), lambda s, x: s + x["share"])
+    return common.select("lang", "class_shares", F.col("top.word").alias("common"),
+                         F.concat(F.col("top.share"), F.array(rest)).alias("common_shares"))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts of every whole text; a null text has no words and zero counts.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_capitals, n_not_letters (ASCII digits,
-    punctuation and symbols), n_dup_lines, n_repeat_words and, for each common word, n_<word>.
-    Only doc_id and text are read.
+    punctuation and symbols), n_dup_lines, n_repeat_words and n_common: how often each word of the
+    column ``common`` occurs.  class_shares and common_shares pass through.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    bins = sorted({w for words in COMMON_WORDS.values() for w in words})
-    split = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", "text",
-        F.array_remove(F.split("text", BLANKS), "").alias("words"),
+    reference = ("common", "class_shares", "common_shares")
+    split = docs.select("doc_id", text.alias("text"), *reference).select(
+        "doc_id", "text", *reference, _words(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]")).alias("lines"))
     n = F.size("words")
     hashed = split.select(
-        "doc_id", "lines", n.alias("n_words"),
+        "doc_id", "lines", *reference, n.alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
-        F.regexp_count("text", F.lit(CAPITALS)).alias("n_capitals"),
-        F.regexp_count("text", F.lit(NOT_LETTERS)).alias("n_not_letters"),
-        F.transform(
-            F.filter("words", lambda w: F.lower(w).isin(bins)),
-            lambda w: F.array_position(F.array(*map(F.lit, bins)), F.lower(w)).cast("int")
-        ).alias("bins"),
+        *[c.alias(name) for name, c in _character_counts(F.col("text")).items()],
+        F.filter(_words(F.lower("text")), lambda w: F.array_contains("common", w)).alias("found"),
         F.slice(F.transform("words", lambda w, i: F.xxhash64(
             w, F.get("words", i + 1), F.get("words", i + 2))), 1, F.greatest(n - 2, F.lit(0))
                 ).alias("windows"))
@@ -113,8 +148,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "n_words", "word_chars", "n_symbols", "n_capitals", "n_not_letters")],
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
-        *[(F.size("bins") - F.size(F.array_remove("bins", k))).alias(f"n_{w}")
-          for k, w in enumerate(bins, 1)])
+        F.transform("common", lambda w: F.size("found") - F.size(F.array_remove("found", w))
+                    ).alias("n_common"), "class_shares", "common_shares")
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
@@ -124,32 +159,29 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
 
     base_failed: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of the words
     inside repeated 3-word windows.  Texts of ``min_histogram_words`` words or more are also
-    rejected when their characters or common words are too far from every language.  Null and
-    empty texts fail; repeated rows are judged each; an empty table gives an empty result.
+    rejected when their characters or common words are too far from those of their language, as
+    ``lang`` names it.  word_distance is null where the language has no reference.  Null and empty
+    texts fail; repeated rows are judged each; an empty table gives an empty result.
     """
-    stats = text_statistics(docs)
-    chars = F.greatest(F.col("word_chars"), F.lit(1))
-    classes = F.array(F.col("word_chars") - F.col("n_not_letters") - F.col("n_capitals"),
-                      F.col("n_capitals"), F.col("n_not_letters") - F.col("n_symbols"),
-                      F.col("n_symbols"))
+    docs = docs.select("doc_id", "text", "lang")
+    stats = text_statistics(docs.join(F.broadcast(language_references(docs)), "lang", "left"))
     words = F.greatest(F.col("n_words"), F.lit(1))
-    by_language = []
-    for common in COMMON_WORDS.values():
-        counts = [F.col(f"n_{w}") for w in common]
-        shares = F.array(*[c / words for c in counts], 1 - sum(counts[1:], counts[0]) / words)
-        by_language.append(jensen_shannon(
-            shares, _doubles([*common.values(), 1 - sum(common.values())])))
+    others = F.col("n_words") - F.aggregate("n_common", F.lit(0), lambda s, n: s + n)
+    shares = F.concat(F.transform("n_common", lambda n: n / words), F.array(others / words))
     judged = stats.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < min_words)
          | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
          ).alias("base_failed"),
-        F.transform(classes, lambda n: F.greatest(n, F.lit(0)) / chars).alias("classes"),
-        F.least(*by_language).alias("word_distance"))
-    character_distance = F.least(*[jensen_shannon(F.col("classes"), _doubles(s))
-                                   for s in CHARACTER_SHARES.values()])
-    judged = judged.withColumn("character_distance", character_distance).drop("classes")
+        _class_shares().alias("classes"), "class_shares",
+        F.when(F.col("common_shares").isNotNull(), jensen_shannon(shares, F.col("common_shares"))
+               ).alias("word_distance"))
+    character_distance = F.least(*[jensen_shannon(F.col("classes"), s) for s in (
+        F.coalesce("class_shares", _doubles(CHARACTER_SHARES[0])),
+        *map(_doubles, CHARACTER_SHARES))])
+    judged = judged.withColumn("character_distance", character_distance).drop(
+        "classes", "class_shares")
     far = ((F.col("n_words") >= min_histogram_words)
            & ((F.col("character_distance") > max_character_distance)
-              | (F.col("word_distance") > max_word_distance)))
+              | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False))))
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)

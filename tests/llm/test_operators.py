@@ -236,6 +236,24 @@ def test_quality(spark, texts):
         assert again is None or found[i].n_repeat_words == len(again)
 
 
+def test_quality_of_other_languages(spark):
+    """Invented words with each language's own common ones; a salad lacks those."""
+    def text(seed, letters, common):
+        rng = random.Random(seed)
+        words = ["".join(rng.choices(letters, k=7)) for _ in range(150)]
+        return " ".join(f"{w} {rng.choice(common)}" if common and k % 2 else w
+                        for k, w in enumerate(words))
+
+    russian, polish = "абвгдеклмнопрст", "aeiouyłżźśćrzwkm"
+    rows = [(k, text(k, russian, ["и", "в", "не", "на"]), "ru") for k in range(80)]
+    rows += [(100, text(100, russian, []), "ru"), (101, text(101, polish, ["i", "w", "nie"]), "pl")]
+    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string")).collect()}
+    assert all(found[k].kept for k in range(80))
+    assert not found[100].kept and found[100].word_distance > 0.27
+    assert found[101].kept and found[101].word_distance is None
+
+
 def test_toxicity_on_unseen_texts(spark):
     """Harmless nonsense words stand in for insults."""
     rows = [(k, " ".join(prose(k, 60) + (["blorgface"] if k % 3 == 0 else []))) for k in range(300)]
