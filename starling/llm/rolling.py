@@ -112,6 +112,34 @@ class Stretches(NamedTuple):
     windows: np.ndarray
 
 
+# Bits of a key that give way to its place while keys are compared.
+PLACE_BITS = 26
+
+
+def smallest(keys: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest of each ``width`` neighbouring keys, the first of equal ones.
+
+    Long arrays are read in blocks that overlap by ``width`` - 1 keys, so that places fit.
+    """
+    places = np.uint64((1 << PLACE_BITS) - 1)
+    count = len(keys) - width + 1
+    step = (1 << PLACE_BITS) - width + 1
+    found = []
+    for first in range(0, count, step):
+        part = keys[first:first + step + width - 1]
+        order = (part & ~places) | np.arange(len(part), dtype=np.uint64)
+        blocks = -(-len(order) // width)
+        padded = np.full(blocks * width, np.uint64(2**64 - 1))
+        padded[:len(order)] = order
+        padded = padded.reshape(blocks, width)
+        ahead = np.minimum.accumulate(padded, axis=1).ravel()
+        behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+        n = len(part) - width + 1
+        least = np.minimum(behind[:n], ahead[width - 1:width - 1 + n]) & places
+        found.append(least + np.uint64(first))
+    return found[0] if len(found) == 1 else np.concatenate(found)
+
+
 def stretches(hashes: Hashes, bounds: np.ndarray, window: int, gram: int) -> Stretches | None:
     """All windows of ``window`` symbols inside one text, grouped by their smallest k-gram.
 
@@ -124,15 +152,7 @@ def stretches(hashes: Hashes, bounds: np.ndarray, window: int, gram: int) -> Str
     if count <= 0:
         return None
     keys = hashes.of(slice(0, n - gram + 1), slice(gram, n + 1))
-    places = np.uint64((1 << 26) - 1)
-    order = (keys & ~places) | np.arange(len(keys), dtype=np.uint64)
-    blocks = -(-len(order) // width)
-    padded = np.full(blocks * width, np.uint64(2**64 - 1))
-    padded[:len(order)] = order
-    padded = padded.reshape(blocks, width)
-    ahead = np.minimum.accumulate(padded, axis=1).ravel()
-    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & places
+    least = smallest(keys, width)
     # The text of each window, or none if it crosses an end.
     text = np.full(count, -1, np.int32)
     size = np.diff(bounds) - window + 1

@@ -6,6 +6,7 @@ import random
 import re
 
 import ahocorasick
+import numpy as np
 import pytest
 
 from starling.llm import pii
@@ -17,6 +18,7 @@ from starling.llm.packing import Encoder, pack
 from starling.llm.passages import remove_repeated_passages
 from starling.llm.quality import judge_quality
 from starling.llm.queries import tokenizer_file
+from starling.llm.rolling import smallest
 from starling.llm.substrings import remove_repeated_substrings
 from starling.llm.suffixes import common_prefixes, joined, suffix_array
 from starling.llm.toxicity import score_toxicity, train
@@ -84,6 +86,15 @@ def test_substrings(spark, texts, monkeypatch, crowd):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed) for r in found} == expected
 
 
+def test_smallest_keys_of_long_texts(monkeypatch):
+    """More keys than places have numbers."""
+    monkeypatch.setattr("starling.llm.rolling.PLACE_BITS", 6)
+    keys = np.random.default_rng(2).integers(0, 40, 1000).astype(np.uint64) << np.uint64(6)
+    for width in (1, 7, 64):
+        expected = [k + int(np.argmin(keys[k:k + width])) for k in range(len(keys) - width + 1)]
+        assert smallest(keys, width).tolist() == expected
+
+
 def test_suffix_array():
     rng = random.Random(5)
     for _ in range(100):
