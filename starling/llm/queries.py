@@ -1,17 +1,19 @@
 """Each operator over a folder of tables, with the settings used in production.
 
-The functions take a session and the folder that holds ``documents``, ``pages``, ``benchmark`` and
-``labels``.  They turn the operators' findings into compact digests, so that two runs, or a run
+The functions take a session and the folder that holds ``documents``, ``pages``, ``benchmark``,
+``labels`` and ``embeddings``.  They turn the operators' findings into compact digests, so that two runs, or a run
 and an independent implementation, can be compared row by row.
 """
 
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm.codes import compress, with_group_error
 from starling.llm.common import table
 from starling.llm.decontaminate import find_benchmark_text
 from starling.llm.html_text import extract_text
@@ -21,8 +23,10 @@ from starling.llm.packing import pack
 from starling.llm.passages import remove_repeated_passages
 from starling.llm.pii import BASE_KINDS, find_pii
 from starling.llm.quality import judge_quality
+from starling.llm.simhash import similar_fingerprints
 from starling.llm.substrings import remove_repeated_substrings
 from starling.llm.toxicity import score_toxicity, train
+from starling.llm.whitening import whiten
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -106,3 +110,24 @@ def unrepeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 100 bytes that occur earlier."""
     return remove_repeated_substrings(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 leading components, scaled to variance one."""
+    return whiten(table(spark, folder, "embeddings"), count=32)
+
+
+def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    found = similar_fingerprints(table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook numbers, with its error and that of its label."""
+    codes, books = compress(table(spark, folder, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.hex(x), 2, "0")), "")
+    return with_group_error(codes).select(
+        "vec_id", F.lower(code).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
