@@ -127,7 +127,10 @@ def fingerprint_links(prints: DataFrame, radius: int, crowd: int = 1000) -> Data
     """Links (a, b) that join the distinct ``fingerprint`` values as all pairs within ``radius`` do.
 
     ``crowd`` is the size at which a shard is dealt again; it does not change what is joined.
+    Larger shards must have enough free bits for all runs, so it is at least 2**(radius + 1).
     """
+    if crowd < 1 << radius + 1:
+        raise ValueError(f"shards of {crowd} fingerprints can't be dealt by {radius + 1} runs")
     spark = prints.sparkSession
 
     def search(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -175,7 +175,7 @@ def plain_groups(values, radius):
 def near_values():
     """Chains of values a few bits apart and lone ones; made up for the test."""
     rng = random.Random(4)
-    out = {0, (1 << 64) - 1}
+    out = {0, (1 << 64) - 1} | {k << 30 for k in range(100)}
     for _ in range(12):
         value = rng.getrandbits(64)
         for _ in range(12):
@@ -191,7 +191,7 @@ def test_tree_links(near_values):
     assert len(links) == len(near_values) - len(plain_groups(near_values, 3))
 
 
-@pytest.mark.parametrize("crowd", [2, 1000])
+@pytest.mark.parametrize("crowd", [16, 1000])
 def test_crowded_shards_lose_no_link(spark, near_values, crowd):
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in near_values]
     found = fingerprint_links(spark.createDataFrame(signed, "fingerprint bigint"), 3, crowd)
