@@ -11,12 +11,15 @@ so only those members are indexed.  Relations between sets keep the work far bel
   the one nearest to what the list has in common.  Sets linked to it share its answers: they are
   one group, whose inner pairs need no comparison.  Only pairs across groups remain, and of these
   only those that the positions allow are compared.
+* Every set has a small bitmap that bounds how many members two sets share.  Whole sets are only
+  fetched for the pairs that pass this bound, nearly all of which link.
 
 Nothing is capped or sampled: every link between different groups is found.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +31,8 @@ from starling.llm.common import written
 from starling.llm.components import components
 from starling.llm.rolling import Hashes, Texts, byte_batches, mix, split_words
 
-COUNTED_AT_ONCE = 6_000_000
+# Shingles are counted in 2**BUCKET_BITS hash buckets.
+BUCKET_BITS = 21
 
 
 def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -47,54 +51,75 @@ def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     return sets
 
 
-def frequent_shingles(docs: DataFrame, width: int, share: float = 0.0005) -> DataFrame:
-    """token and n of the shingles that many documents hold.
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
-    A task reports the shingles found in at least ``share`` of the documents it has just counted,
-    so the number of different ones is at most the mean set size divided by ``share``, however
-    large the input.  They only set the order of the index; results do not depend on them.
+
+def bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How often sets hold a shingle of each hash bucket, over all documents.
+
+    The table's size is fixed.  It only sets the order of the index, rare shingles first; results
+    do not depend on it.
     """
+    blocks = 64
+
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        size = 0
-
-        def count() -> pa.RecordBatch:
-            tokens, n = np.unique(np.concatenate([*held, np.zeros(0, np.int64)]),
-                                  return_counts=True)
-            often = n >= max(4, share * len(held))
-            return pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(n[often])],
-                                              ["token", "n"])
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in it:
             for texts in byte_batches(batch.column(0)):
-                sets = shingle_sets(texts, width)
-                held += sets
-                size += sum(map(len, sets))
-                if size > COUNTED_AT_ONCE:
-                    yield count()
-                    held, size = [], 0
-        yield count()
-
-    return (docs.select("text").mapInArrow(batches, "token bigint, n bigint")
-            .groupBy("token").agg(F.sum("n").alias("n")))
-
-
-def indexed_sets(docs: DataFrame, width: int, percent: int, frequent: DataFrame) -> DataFrame:
-    """doc_id, set size, a 128-bit digest of the set and its first members, rare ones first."""
-    rows = frequent.toPandas().sort_values("token")
-    common = docs.sparkSession.sparkContext.broadcast(
-        (rows["token"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)))
+                found = _bucket(np.concatenate(shingle_sets(texts, width)))
+                counts += np.bincount(found, minlength=len(counts))
+        # Most tasks meet few shingles of a bucket, so their counts compress well.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(blocks), pa.int32()),
+             pa.array([zlib.compress(part.tobytes(), 1) for part in np.split(counts, blocks)])],
+            ["block", "counts"])
+
+    def added(group: pa.Table) -> pa.Table:
+        total = np.zeros((1 << BUCKET_BITS) // blocks, np.int64)
+        for part in group.column("counts"):
+            total += np.frombuffer(zlib.decompress(part.as_buffer()), np.int64)
+        return pa.table({"block": group.column("block").slice(0, 1),
+                         "counts": pa.array([total.tobytes()])})
+
+    schema = "block int, counts binary"
+    parts = (docs.select("text").mapInArrow(batches, schema)
+             .groupBy("block").applyInArrow(added, schema).collect())
+    total = np.zeros((blocks, (1 << BUCKET_BITS) // blocks), np.int64)
+    for part in parts:
+        total[part.block] = np.frombuffer(part.counts, np.int64)
+    return total.ravel()
+
+
+def sketch(members: np.ndarray) -> bytes:
+    """A bitmap that tells, for each hash bucket of a set, whether its members there are odd in
+    number.  It has about as many bits as the set has members."""
+    size = max(64, 1 << len(members).bit_length())
+    odd = np.bincount(members & (size - 1), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of members that only one of two sketched sets has."""
+    if len(a) < len(b):
+        a, b = b, a
+    x, size = int.from_bytes(a, "little"), len(a)
+    while size > len(b):
+        size //= 2
+        x = (x >> 8 * size) ^ (x & (1 << 8 * size) - 1)
+    return (x ^ int.from_bytes(b, "little")).bit_count()
+
+
+def indexed_sets(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """doc_id, set size, a 128-bit digest of the set, its sketch and its first members, rare ones
+    first."""
+    common = docs.sparkSession.sparkContext.broadcast(counts)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def first_members(members: np.ndarray) -> np.ndarray:
-        tokens, counts = common.value
         n = len(members)
-        if not n:
-            return members
-        weight = np.zeros(n, np.int64)
-        if len(tokens):
-            at = np.minimum(np.searchsorted(tokens, members), len(tokens) - 1)
-            weight = np.where(tokens[at] == members, counts[at], 0)
-        return members[np.lexsort((members, weight))][:n - -(-percent * n // 100) + 1]
+        order = np.lexsort((members, common.value[_bucket(members)]))
+        return members[order[:n and n - -(-percent * n // 100) + 1]]
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
@@ -108,12 +133,13 @@ def indexed_sets(docs: DataFrame, width: int, percent: int, frequent: DataFrame)
                      pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array([m.sum() for m in mixed], np.uint64).view(np.int64)),
                      pa.array(np.array([mix(m).sum() for m in mixed], np.uint64).view(np.int64)),
+                     pa.array([sketch(s) for s in sets], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first)))],
-                    ["doc_id", "n_shingles", "digest", "digest2", "first_members"])
+                    ["doc_id", "n_shingles", "digest", "digest2", "sketch", "first_members"])
 
     return docs.select("doc_id", "text").mapInArrow(
         batches, f"doc_id {id_type}, n_shingles bigint, digest bigint, digest2 bigint, "
-                 "first_members array<bigint>")
+                 "sketch binary, first_members array<bigint>")
 
 
 def _possible(percent: int, size: str, at: str, other_size: str, other_at: str) -> Column:
@@ -122,9 +148,28 @@ def _possible(percent: int, size: str, at: str, other_size: str, other_at: str)
                   f" >= {percent} * ({size} + {other_size}))")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for enough overlap; no link is lost."""
+    def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in it:
+            near = [(100 + percent) * (n - least_difference(x, y)) >= 2 * percent * n
+                    for n, x, y in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)),
+                                       strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                              F.col("sketch").alias(f"sketch_{name}"))
+    id_type = classes.schema["id"].dataType.simpleString()
+    return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b")
+            .mapInArrow(batches, f"a {id_type}, b {id_type}"))
+
+
+def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
+           percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets overlap enough."""
-    pairs = written(pairs.distinct(), "pairs")
+    pairs = written(_likely(pairs, classes, percent), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -157,11 +202,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     than doc_id and text are ignored.
     """
     docs = docs.select("doc_id", "text")
-    all_sets = written(indexed_sets(docs, width, percent, frequent_shingles(docs, width)), "index")
+    all_sets = written(indexed_sets(docs, width, percent, bucket_counts(docs, width)), "index")
     key = ["digest", "digest2", "n_shingles"]
     classes = written(
         all_sets.where("doc_id is not null and n_shingles > 0").groupBy(*key)
-        .agg(F.min("doc_id").alias("id"), F.first("first_members").alias("first_members")),
+        .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"),
+             F.first("first_members").alias("first_members")),
         "classes")
     listed = classes.select("id", F.col("n_shingles").alias("n"),
                             F.posexplode("first_members").alias("at", "token"))
@@ -170,7 +216,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .where("sets > 1").drop("sets"))
     lists = written(listed.join(heads, "token"), "lists")
     near = lists.where("id != head.id").where(_possible(percent, "n", "at", "head.n", "head.at"))
-    links = written(_links(docs, near.select(F.least("id", "head.id").alias("a"),
+    links = written(_links(docs, classes, near.select(F.least("id", "head.id").alias("a"),
                                              F.greatest("id", "head.id").alias("b")),
                            width, percent), "links")
     groups = components(links)
@@ -189,7 +235,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     across = (mixed.join(few, "token").where("group != other_group")
               .where(_possible(percent, "n", "at", "other_n", "other_at"))
               .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
-    links = links.union(_links(docs, across, width, percent))
+    links = links.union(_links(docs, classes, across, width, percent))
     names = components(links).withColumnRenamed("node", "id")
     named = classes.join(names, "id", "left").select(
         *key, F.coalesce("component", "id").alias("class_component"))
