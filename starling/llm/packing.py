@@ -5,7 +5,7 @@ pieces, after a first piece that may be shorter.  A piece's length is all that m
 packing, so the plan is made on the histogram of lengths, which never has more entries than a
 sequence has tokens.  The plan fills one bin at a time around the largest piece left (bin
 completion): a branch-and-bound search goes through the undominated fillings of the space beside
-it, starts from the best-fit filling as incumbent, and prunes branches that cannot waste less.
+it, with the best-fit filling as incumbent, and prunes branches that must waste more.
 Each filling is repeated for as long as the histogram allows.  Spark then gives every piece its
 rank among pieces of its length, and the rank selects its place in the plan.
 """
@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -40,7 +41,6 @@ class Encoder:
     def __init__(self, tokenizer_file: str, kept_chunks: int = 800_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.kept_chunks = kept_chunks
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
@@ -67,7 +67,13 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [TOKEN_BREAK.split(text) for text in texts]
+        split = [text.split(" ") for text in texts]
+        # A space beside other white space, or at an end, may belong to a longer token.
+        beside_blanks = {c for c in set().union(*split)
+                         if not c or c[0].isspace() or c[-1].isspace()}
+        if beside_blanks:
+            split = [pieces if beside_blanks.isdisjoint(pieces) else TOKEN_BREAK.split(text)
+                     for pieces, text in zip(split, texts, strict=True)]
         chunks = set()
         for _, *rest in split:
             chunks.update(rest)
@@ -80,6 +86,12 @@ class Encoder:
             self._encode([s[0] for s in split]), split, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this worker process, which keeps what it has learnt from task to task."""
+    return Encoder(tokenizer_file)
+
+
 def cut(n: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of n tokens; only the first may be shorter than ``size``."""
     head = n % size or size
@@ -87,7 +99,7 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 2,
-                     batch_chars: int = 4_000_000) -> DataFrame:
+                     batch_chars: int = 2_000_000) -> DataFrame:
     """The pieces of every document with a checksum of their ids; a null text is empty.
 
     ``part`` and ``nth`` number the pieces of one length within the task that made them.
@@ -98,7 +110,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = 1024, end
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         seen = [0] * (size + 1)
         part = TaskContext.get().partitionId()
 
@@ -150,44 +162,59 @@ def best_fit(space: int, lengths: list[int], counts: dict[int, int]) -> tuple[in
     return tuple(out)
 
 
-def complete(space: int, counts: dict[int, int], max_nodes: int) -> tuple[int, ...]:
+def reachable(space: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
+    """For each k, the sums up to ``space`` that pieces of lengths[k:] can make, as set bits."""
+    sums, fitting = [1], (1 << space + 1) - 1
+    for length in reversed(lengths):
+        reach, left, step = sums[-1], min(counts[length], space // length), 1
+        while left:
+            step = min(step, left)
+            reach |= reach << step * length & fitting
+            left -= step
+            step *= 2
+        sums.append(reach)
+    return sums[::-1]
+
+
+def complete(space: int, counts: dict[int, int]) -> tuple[int, ...]:
     """The filling of ``space`` with the least waste, found by branch and bound.
 
-    Lengths are tried from the longest, so a filling comes before those it dominates.  A branch
-    ends when even all the shorter pieces left could not beat the incumbent.  The search stops
-    at a perfect filling or after ``max_nodes`` steps, with the best one so far.
+    A branch is entered only if the sums that the shorter pieces can still make allow the least
+    waste; the best-fit filling stands if it already has it.  More pieces of a longer length are
+    tried first.  Of equally full fillings the result is then one that no other dominates: had an
+    unused piece the length of several chosen ones together, it would have come before them.
     """
     lengths = sorted((x for x, n in counts.items() if n and x <= space), reverse=True)
-    best = best_fit(space, lengths, counts)
-    least = space - sum(best)
-    total_below = np.cumsum([x * counts[x] for x in reversed(lengths)])[::-1].tolist() + [0]
-    present = {x for x in lengths}
-    stack = [(0, space, ())]
-    nodes = 0
-    while stack and least and nodes < max_nodes:
-        at, left, chosen = stack.pop()
-        nodes += 1
-        if left in present and chosen.count(left) < counts[left]:
-            return (*chosen, left)
-        if left < least:
-            best, least = chosen, left
-        if at == len(lengths) or left - total_below[at] >= least:
+    incumbent = best_fit(space, lengths, counts)
+    if sum(incumbent) == space:
+        return incumbent
+    sums = reachable(space, lengths, counts)
+
+    def waste(at: int, left: int) -> int:
+        return left + 1 - (sums[at] & (1 << left + 1) - 1).bit_length()
+
+    least = waste(0, space)
+    branches = [(0, space, ())] if least < space - sum(incumbent) else []
+    while branches:
+        at, left, chosen = branches.pop()
+        if waste(at, left) > least:
             continue
-        stack.append((at + 1, left, chosen))
+        if at == len(lengths):
+            return chosen
         length = lengths[at]
-        if length <= left and chosen.count(length) < counts[length]:
-            stack.append((at, left - length, (*chosen, length)))
-    return best
+        branches += [(at + 1, left - k * length, chosen + (length,) * k)
+                     for k in range(min(counts[length], left // length) + 1)]
+    return incumbent
 
 
-def plan_sequences(histogram: dict[int, int], size: int, max_nodes: int = 2000) -> list[Filling]:
+def plan_sequences(histogram: dict[int, int], size: int) -> list[Filling]:
     """Fillings that use up the histogram of piece lengths."""
     counts = {x: n for x, n in histogram.items() if n}
     plan = []
     while counts:
         largest = max(counts)
         counts[largest] -= 1
-        lengths = (largest, *complete(size - largest, counts, max_nodes))
+        lengths = (largest, *complete(size - largest, counts))
         counts[largest] += 1
         copies = min(counts[x] // lengths.count(x) for x in lengths)
         for x in lengths:

@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import ahocorasick
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from starling.llm import pii
 from starling.llm.decontaminate import find_benchmark_text
-from starling.llm.html_text import extract_text
+from starling.llm.html_text import (
+    _matches,
+    align,
+    extract_text,
+    main_text,
+    nodes,
+    read_blocks,
+    read_regions,
+    text_slots,
+)
 from starling.llm.jaccard import near_duplicates
 from starling.llm.language import identify_language, language_profiles
-from starling.llm.packing import Encoder, pack
+from starling.llm.packing import Encoder, complete, pack
 from starling.llm.passages import remove_repeated_passages
 from starling.llm.quality import judge_quality
 from starling.llm.queries import tokenizer_file
@@ -135,11 +146,13 @@ def test_near_duplicates(spark, texts, width, percent):
 
 def test_packing_keeps_every_token(spark, texts):
     pieces = pack(table(spark, texts), tokenizer_file()).collect()
-    encoder = Encoder(tokenizer_file())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
     for i, text in texts:
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.piece)
-        whole = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert sum(p.length for p in own) == len(whole) + 1
+        whole = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+        assert sum(p.length for p in own) == len(whole)
+        assert [p.ids_crc32 for p in own] == [
+            zlib.crc32(np.array(whole[p.start:p.start + p.length], "<u4").tobytes()) for p in own]
         assert [p.start for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
         assert all(p.length == 1024 for p in own[1:])
     sequences = {}
@@ -156,9 +169,26 @@ def test_packing_keeps_every_token(spark, texts):
 
 def test_encoder_keeps_blanks():
     encoder = Encoder(tokenizer_file(), kept_chunks=5)
-    odd = ["", " ", "a  b", "a \n b\n c ", "x  y z", "\x1c a", "it's 12 ok", "tab\t c  \t d"]
-    plain = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
-    assert [list(memoryview(b).cast("I")) for b in encoder.encode(odd)] == plain
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    odd = ["hello <|endoftext|> world", "a <|endoftext|><|endoftext|>b  <|endoftext|> ",
+           "word\n", "word\n next", "two  words", "", " ", "a  b", "a \n b\n c ", "x  y z", "\x1c a", "it's 12 ok", "tab\t c  \t d"]
+    plain = [tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    for texts in (odd, odd[::-1], *([t] for t in odd)):
+        found = [list(memoryview(b).cast("I")) for b in encoder.encode(texts)]
+        assert found == [plain[odd.index(t)] for t in texts]
+
+
+def test_completion_wastes_least():
+    rng = random.Random(8)
+    for _ in range(200):
+        counts = {rng.randrange(1, 40): rng.randrange(1, 4) for _ in range(rng.randrange(6))}
+        space = rng.randrange(60)
+        sums = {0}
+        for length, n in counts.items():
+            sums = {s + k * length for s in sums for k in range(n + 1)}
+        found = complete(space, counts)
+        assert all(found.count(x) <= counts[x] for x in found)
+        assert sum(found) == max(s for s in sums if s <= space)
 
 
 def test_personal_data():
@@ -348,3 +378,25 @@ def test_page_text_follows_the_wrapper(spark):
         assert found[k] == [f"Title {n}", f"First part of page {n}", *more, f"Second part {n}"]
     assert found[5] == [""]
     assert found[10] == found[11] == ["One half", "Other half"]
+
+
+@pytest.mark.parametrize("opening", ['<div class="a" ' + 'data-x="1" ' * 1000, "<p title='" + "x=" * 5000])
+def test_tags_without_end(opening):
+    found = read_blocks(f"<body><p>before</p>{opening}<p>after</p></body>")
+    assert [text for _, _, text, _ in found] == ["before", "after"]
+
+
+def test_page_with_many_regions():
+    page = "<body><article>" + "<div class=a>one</div><div class=b>two</div>" * 50_000
+    other = page[:900_000].replace("one", "three").replace("two", "four")
+    slots = text_slots(align(nodes(read_regions(page)), nodes(read_regions(other))))
+    assert main_text(page, slots).split("\n") == ["one", "two"] * 50_000
+
+
+def test_matches_are_in_order():
+    a, b = list("abcabcxbb"), list("bcxabcb")
+    spans = _matches(a, b)
+    assert all(a[i:j] == b[k:m] for kind, i, j, k, m in spans if kind == "equal")
+    assert [x for _, i, j, _, _ in spans for x in a[i:j]] == a
+    assert [x for _, _, _, k, m in spans for x in b[k:m]] == b
+    assert _matches([], b)[0] == ("different", 0, 0, 0, len(b))
