@@ -131,8 +131,6 @@ def fingerprint_links(prints: DataFrame, radius: int, crowd: int = 1000) -> Data
     """
     if crowd < 1 << radius + 1:
         raise ValueError(f"shards of {crowd} fingerprints can't be dealt by {radius + 1} runs")
-    spark = prints.sparkSession
-
     def search(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
             # Shifts of Python's endless integers need the bits without a sign.
@@ -143,14 +141,15 @@ def fingerprint_links(prints: DataFrame, radius: int, crowd: int = 1000) -> Data
                                              ["a", "b"])
 
     links = None
-    crowded = prints.select("fingerprint", F.lit(0).cast("bigint").alias("fixed"))
+    crowded = prints.select("fingerprint",
+                             F.col("fingerprint").bitwiseAND(F.lit(0)).alias("fixed"))
     masks = [0]
     while links is None or not crowded.isEmpty():
         # Every row meets the masks that extend its own: at most radius + 1 for each.
         wider = [(m, m | run) for m in masks for run in runs_of((1 << BITS) - 1 & ~m, radius + 1)]
         masks = sorted({w for _, w in wider})
-        deal = spark.createDataFrame([(_signed(m), _signed(w)) for m, w in wider],
-                                     "fixed bigint, wider bigint")
+        deal = prints.sparkSession.createDataFrame(
+            [(_signed(m), _signed(w)) for m, w in wider], "fixed bigint, wider bigint")
         dealt = crowded.join(F.broadcast(deal), "fixed").select(
             "fingerprint", F.col("wider").alias("fixed"),
             F.col("fingerprint").bitwiseAND(F.col("wider")).alias("bits")).distinct()
