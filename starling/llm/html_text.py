@@ -17,15 +17,19 @@ from __future__ import annotations
 import html
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.llm.common import written
+
+# Every part matches in one way only, so a tag without an end costs no more than any other; such a
+# tag ends at the next one.  A quote opens a value only after an equals sign.
 # What a head may hold has no text or is skipped as a whole, so the head itself needs no end tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,7 +38,7 @@ TOKEN = re.compile(
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)"
-    r"(?P<attrs>(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)/?>",
+    r"(?P<attrs>(?:[^<>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+)(?:>|(?=<)|\Z)",
     re.IGNORECASE | re.DOTALL)
 
 # Elements that hold regions of a page, and those that end a block of text.
@@ -200,9 +204,44 @@ def _merged(a: dict, b: dict) -> dict:
 
 
 def _matches(a: list[str], b: list[str]) -> list[tuple[str, int, int, int, int]]:
+    """Spans of both lists in order, each with whether they are ``equal`` or have no partner.
+
+    The k-th occurrence of a path may only match the k-th one in the other list.  The most of these
+    pairs that stand in the same order in both lists are kept, which takes n log n steps.
+    """
     if a == b:
         return [("equal", 0, len(a), 0, len(b))]
-    return SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
+    seen: dict[str, int] = {}
+    place = {}
+    for i, path in enumerate(a):
+        seen[path] = seen.get(path, 0) + 1
+        place[path, seen[path]] = i
+    seen.clear()
+    # Longest rising run of places: ``ends`` has the least end of a run of each length.
+    ends: list[int] = []
+    runs: list[tuple[int, int, int]] = []
+    last: list[int] = []
+    for j, path in enumerate(b):
+        seen[path] = seen.get(path, 0) + 1
+        i = place.get((path, seen[path]))
+        if i is None:
+            continue
+        length = bisect_left(ends, i)
+        ends[length:length + 1] = [i]
+        last[length:length + 1] = [len(runs)]
+        runs.append((i, j, last[length - 1] if length else -1))
+    pairs, at = [], last[-1] if last else -1
+    while at >= 0:
+        i, j, at = runs[at]
+        pairs.append((i, j))
+    spans, done, other = [], 0, 0
+    for i, j in [*reversed(pairs), (len(a), len(b))]:
+        if i > done or j > other:
+            spans.append(("different", done, i, other, j))
+        if i < len(a):
+            spans.append(("equal", i, i + 1, j, j + 1))
+        done, other = i + 1, j + 1
+    return spans
 
 
 def align(wrapper: list[dict], other: list[dict]) -> list[dict]:
@@ -352,6 +391,7 @@ def extract_text(pages: DataFrame, between: str = "\n") -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                 ["page_id", "url", "text"])
 
-    return (hosted.join(learn_wrappers(pages), "host", "left")
+    # Written wrappers have a known size: small ones are sent to the pages, not pages to them.
+    return (hosted.join(written(learn_wrappers(pages), "wrappers"), "host", "left")
             .select("page_id", "url", "html", "host", "slots")
             .mapInArrow(batches, f"page_id {id_type}, url {url_type}, text string"))
