@@ -23,12 +23,13 @@ from starling.plans import reports as R
 from starling.plans import extracts as E
 from starling.plans import models as M
 from starling.plans import runs as W
-from starling.schemas import create_tables
+from starling.schemas import PAYMENT_FACT, REVIEW_FACT, create_tables
 from starling.streaming import jobs as S
 from starling.plans.kept_warehouse import update_kept_warehouse
-from starling.plans.pipeline import pipeline_for
+from starling.plans.pipeline import Pipeline, pipeline_for
 from starling.plans.warehouse import DIMENSIONS
 from starling.session import configure, new_run_dir
+from starling.sources.append_table import AppendTable
 
 
 # Load time of the second, unchanged refresh.
@@ -146,32 +147,32 @@ def stage_order_reviews(spark: SparkSession, source: str) -> DataFrame:
 
 def load_geolocation_dim(spark: SparkSession, source: str) -> DataFrame:
     """First load of the type 1 geolocation dimension, one keyed row per staged zip."""
-    return warehouse_build(spark, source).table("geolocation_dim")
+    return warehouse_build(spark, source).load_table("geolocation_dim")
 
 
 def load_seller_dim(spark: SparkSession, source: str) -> DataFrame:
     """First load of the type 1 seller dimension with each seller's location key."""
-    return warehouse_build(spark, source).table("seller_dim")
+    return warehouse_build(spark, source).load_table("seller_dim")
 
 
 def load_current_customer_dim(spark: SparkSession, source: str) -> DataFrame:
     """First load of the type 1 person dimension (one row per customer_unique_id)."""
-    return warehouse_build(spark, source).table("current_customer_dim")
+    return warehouse_build(spark, source).load_table("current_customer_dim")
 
 
 def load_all_customer_dim(spark: SparkSession, source: str) -> DataFrame:
     """First load of the type 2 customer history, one current version per customer_id."""
-    return warehouse_build(spark, source).table("all_customer_dim")
+    return warehouse_build(spark, source).load_table("all_customer_dim")
 
 
 def load_current_product_dim(spark: SparkSession, source: str) -> DataFrame:
     """First load of the type 1 product dimension with six tracked attributes."""
-    return warehouse_build(spark, source).table("current_product_dim")
+    return warehouse_build(spark, source).load_table("current_product_dim")
 
 
 def load_all_product_dim(spark: SparkSession, source: str) -> DataFrame:
     """First load of the type 2 product history carrying the durable keys."""
-    return warehouse_build(spark, source).table("all_product_dim")
+    return warehouse_build(spark, source).load_table("all_product_dim")
 
 
 def populate_date_dim(spark: SparkSession, source: str) -> DataFrame:
@@ -191,7 +192,7 @@ def populate_sale_indicator_dim(spark: SparkSession, source: str) -> DataFrame:
 
 def load_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
     """The sale fact: one row per qualifying staged item with keys, date and time keys, money."""
-    return warehouse_build(spark, source).table("item_sale_fact")
+    return warehouse_build(spark, source).load_table("item_sale_fact")
 
 
 def item_lifecycle_fact_carrier_lag(spark: SparkSession, source: str) -> DataFrame:
@@ -203,7 +204,26 @@ def item_lifecycle_fact_carrier_lag(spark: SparkSession, source: str) -> DataFra
 
 def load_item_lifecycle_fact(spark: SparkSession, source: str) -> DataFrame:
     """The lifecycle fact: keys, five milestone date and time keys and ten day lags."""
-    return warehouse_build(spark, source).table("item_lifecycle_fact")
+    return warehouse_build(spark, source).load_table("item_lifecycle_fact")
+
+
+def load_payment_fact(spark: SparkSession, source: str) -> DataFrame:
+    """The payment fact: every payment with its keys, split ones included, each appended once."""
+    b = warehouse_build(spark, source)
+    fact = AppendTable(spark, new_run_dir(spark, "payment_fact"), PAYMENT_FACT)
+    fact.append_unseen(X.payment_fact(b.clean("order_payments"), b.staged("orders"),
+                                      b.table("all_customer_dim"), b.table("sale_indicator_dim")))
+    return fact.rows().drop("load")
+
+
+def load_review_fact(spark: SparkSession, source: str) -> DataFrame:
+    """The review fact: every staged review with keys, score and cleaned text, each appended
+    once."""
+    b = warehouse_build(spark, source)
+    fact = AppendTable(spark, new_run_dir(spark, "review_fact"), REVIEW_FACT)
+    fact.append_unseen(X.review_fact(b.staged("order_reviews"), b.staged("orders"),
+                                     b.table("all_customer_dim")))
+    return fact.rows().drop("load")
 
 
 # ------------------------------------------------------------------ reports
@@ -448,7 +468,8 @@ def refresh_warehouse(spark: SparkSession, source: str) -> DataFrame:
 
 def raw_to_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """Clean, stage and load the warehouse from the raw extracts; one row per written table."""
-    return W.raw_to_warehouse(warehouse_build(spark, source)).tables
+    configure(spark)
+    return W.raw_to_warehouse(Pipeline(spark, source, DEFAULT_AS_OF)).tables
 
 
 def update_warehouse(spark: SparkSession, source: str, location: str, as_of: datetime.datetime
@@ -557,7 +578,7 @@ def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
     run = new_run_dir(spark, "stream_item_sale_fact")
     S.run_item_sale_fact(spark, b.folder("staging/order_items"), f"{run}/sink",
                          f"{run}/checkpoint", static)
-    return spark.read.parquet(f"{run}/sink")
+    return S.read_sale_facts(spark, f"{run}/sink")
 
 
 # ------------------------------------------------------------------ models

@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 
 
 def lookup_translate(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, value: str,
-                     out: str, max_rows: int = 10_000) -> DataFrame:
-    """Replace a code with its translation from a small fixed lookup; no match gives NULL.
-
-    The lookup is broadcast only below ``max_rows`` rows, counted first; a larger lookup is joined
-    the ordinary way.
-    """
+                     out: str) -> DataFrame:
+    """Replace a code with its translation from a lookup; no match gives NULL."""
     small = lookup.select(F.col(lookup_key).alias("_lk"), F.col(value).alias("_lv"))
-    if small.limit(max_rows + 1).count() <= max_rows:
-        small = F.broadcast(small)
     joined = df.join(small, F.col(key) == F.col("_lk"), "left")
     cols = [c for c in df.columns if c != key]
     return joined.select(*cols, F.col("_lv").alias(out))

@@ -9,12 +9,15 @@ execution splits the partition of a seller that holds a large share of all items
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.config import CURRENT
 from starling.functions.calendar import date_key, date_time_keys, milestone_lags, time_key
 from starling.operators.dedup import dedup_by_key
+from starling.plans.cleaning import clean_review_value
 
 SALE_COLUMNS = (
     "product_key", "durable_product_key", "customer_key", "durable_customer_key", "seller_key",
@@ -51,11 +54,13 @@ def one_order_per_id(orders: DataFrame) -> DataFrame:
 
 
 def order_context(orders: DataFrame, payments: DataFrame, customer_history: DataFrame,
-                  sale_indicator: DataFrame) -> DataFrame:
-    """Orders with their payment, customer version keys and sale indicator key (order grain)."""
+                  sale_indicator: DataFrame, payment_columns: Sequence[str] = ()) -> DataFrame:
+    """Orders with their payments, customer version keys and sale indicator key (order grain where
+    an order has one payment)."""
     orders = one_order_per_id(orders)
     cust = _current(customer_history).select("customer_id", "customer_key", "durable_customer_key")
-    pay = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments")
+    pay = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments",
+                          *payment_columns)
     ind = F.broadcast(sale_indicator.select("order_status", "payment_type", "payment_sequential",
                                             "payment_installments", "sale_indicator_key"))
     return (orders.join(pay, "order_id")
@@ -76,13 +81,17 @@ def fact_base(items: DataFrame, orders: DataFrame, payments: DataFrame,
             .join(sel, "seller_id"))
 
 
-def _append_unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
+def unseen_items(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """The new rows whose item the existing fact lacks; only its grain columns are read."""
+    return new.join(existing.select(*FACT_GRAIN), list(FACT_GRAIN), "left_anti").select(
+        *new.columns)
+
+
+def append_unseen(new: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Existing rows unchanged plus new rows whose grain is not yet present."""
     if existing is None:
         return new
-    unseen = new.join(existing.select(*FACT_GRAIN), list(FACT_GRAIN), "left_anti").select(
-        *new.columns)
-    return existing.select(*new.columns).unionByName(unseen)
+    return existing.select(*new.columns).unionByName(unseen_items(new, existing))
 
 
 def item_sale_fact(base: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -95,7 +104,7 @@ def item_sale_fact(base: DataFrame, existing: DataFrame | None = None) -> DataFr
         "order_id", "order_item_id", "price", "freight_value",
         total_amount(F.col("price"), F.col("freight_value")).alias("total_amount"),
     )
-    return _append_unseen(new, existing)
+    return append_unseen(new, existing)
 
 
 def lifecycle_columns(carrier_lag: bool = False) -> list:
@@ -115,7 +124,74 @@ def item_lifecycle_fact(base: DataFrame, existing: DataFrame | None = None,
                         carrier_lag: bool = False) -> DataFrame:
     """Lifecycle fact: keys, five milestone date/time keys and ten day lags.  Insert-only."""
     new = base.select(*KEY_COLUMNS, *lifecycle_columns(carrier_lag))
-    return _append_unseen(new, existing)
+    return append_unseen(new, existing)
+
+
+def payment_fact(payments: DataFrame, orders: DataFrame, customer_history: DataFrame,
+                 sale_indicator: DataFrame) -> DataFrame:
+    """One row per payment, split payments included, with the keys of its order.
+
+    ``payments`` are cleaned ones.  Of rows that repeat an order's sequence number the smallest
+    (type, installments, value) counts.  Payments need a staged order whose customer has a current
+    version, and values inside the sale indicator's domains.
+    """
+    payments = dedup_by_key(
+        payments.withColumn("payment_sequential", F.col("payment_sequential").cast("int")),
+        ["order_id", "payment_sequential"],
+        ["payment_type", "payment_installments", "payment_value"])
+    context = order_context(orders, payments, customer_history, sale_indicator, ["payment_value"])
+    return context.select(
+        "customer_key", "durable_customer_key", "sale_indicator_key",
+        *date_time_keys("order_purchase_timestamp", "purchase"),
+        "order_id", "payment_sequential", F.col("payment_value").cast("decimal(12,2)"))
+
+
+def review_fact(reviews: DataFrame, orders: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """One row per staged review with the keys of its order's customer, its score, its cleaned
+    title and comment, and the days from its creation to the answer."""
+    buyers = one_order_per_id(orders).select("order_id", "customer_id").join(
+        _current(customer_history).select("customer_id", "customer_key", "durable_customer_key"),
+        "customer_id")
+
+    def text(column: str):
+        return F.nullif(clean_review_value(F.col(column)), F.lit(""))
+    return reviews.join(buyers, "order_id").select(
+        "customer_key", "durable_customer_key",
+        *date_time_keys("review_creation_date", "creation"),
+        *date_time_keys("review_answer_timestamp", "answer"),
+        "review_id", "order_id", "review_score", text("review_comment_title").alias("title"),
+        text("review_comment_message").alias("comment"),
+        F.datediff(F.to_date("review_answer_timestamp"), F.to_date("review_creation_date"))
+        .alias("creation_answer_lag"))
+
+
+MONEY = ("price", "freight_value", "total_amount")
+
+
+def sale_entries(items: DataFrame, entered: DataFrame) -> DataFrame:
+    """The entries that bring an append-only sale ledger up to ``items``.
+
+    An item the ledger lacks gives a ``sale``.  An item whose price or freight has changed gives a
+    ``reversal`` of its last amounts and a new ``sale``; an unchanged one gives nothing.  So the
+    entries of an item always sum to its latest amounts, and those sums are all that is read of
+    ``entered``.
+    """
+    held = entered.groupBy(*FACT_GRAIN).agg(
+        *[F.sum(c).cast("decimal(12,2)").alias(f"held_{c}") for c in MONEY])
+    known = F.col("held_price").isNotNull()
+    changed = known & ((F.col("price") != F.col("held_price"))
+                       | (F.col("freight_value") != F.col("held_freight_value")))
+
+    def entry(name: str, amounts: list):
+        return F.struct(F.lit(name).alias("entry"), *[
+            a.cast("decimal(12,2)").alias(c) for a, c in zip(amounts, MONEY, strict=True)])
+    price, freight = F.col("price"), F.col("freight_value")
+    entries = F.array(
+        F.when(changed, entry("reversal", [-F.col(f"held_{c}") for c in MONEY])),
+        F.when(~known | changed, entry("sale", [price, freight, total_amount(price, freight)])))
+    return (items.select(*FACT_GRAIN, "price", "freight_value")
+            .join(held, list(FACT_GRAIN), "left")
+            .select(*FACT_GRAIN, F.inline(F.array_compact(entries))))
 
 
 DROP_REASONS = ("no_order", "no_customer_version", "no_product_version", "no_seller", "no_payment",

@@ -1,9 +1,10 @@
 """A warehouse kept at one location and brought up to date by each load.
 
-Every load reads the state that the last one left and writes the next state to a folder of its own
-under the location.  The load is then entered in the location's log of loads, as its last step: a
-load that stops early leaves the warehouse as it was, and any later process finds the latest state
-through the log.  Loads of one warehouse must not overlap.
+Every load reads the state that the last one left and writes to a folder of its own under the
+location: the dimensions whole, and of the facts the new items only, since facts are append-only.
+The load is then entered in the location's log of loads, as its last step: a load that stops early
+leaves the warehouse as it was, and any later process finds the latest state through the log.
+Loads of one warehouse must not overlap.
 """
 
 from __future__ import annotations
@@ -11,31 +12,21 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.parse import timestamp_literal
-from starling.plans.warehouse import read_warehouse, refresh_warehouse
-
-LOG_COLUMNS = "load int, folder string, as_of timestamp_ntz"
-
-
-def finished_loads(spark: SparkSession, location: str) -> list[Row]:
-    """The finished loads of a warehouse in order (one small row each); none for a new one."""
-    try:
-        log = spark.read.schema(LOG_COLUMNS).parquet(f"{location}/log")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return log.orderBy("load").collect()
+from starling.plans.warehouse import DIMENSIONS, FACTS, refresh_warehouse, table_counts
+from starling.sources.append_table import enter_load, finished_loads
 
 
 def latest_warehouse(spark: SparkSession, location: str) -> dict[str, DataFrame] | None:
     """The tables as the last finished load left them; ``None`` before the first load."""
-    loads = finished_loads(spark, location)
-    return read_warehouse(spark, f"{location}/{loads[-1].folder}") if loads else None
+    folders = [f"{location}/{entry.folder}" for entry in finished_loads(spark, location)]
+    if not folders:
+        return None
+    tables = {name: spark.read.parquet(f"{folders[-1]}/{name}") for name in DIMENSIONS}
+    return tables | {name: spark.read.parquet(*[f"{folder}/{name}" for folder in folders])
+                     for name in FACTS}
 
 
 def update_kept_warehouse(spark: SparkSession, location: str, staged: dict[str, DataFrame],
@@ -49,28 +40,25 @@ def update_kept_warehouse(spark: SparkSession, location: str, staged: dict[str,
         raise ValueError(f"the warehouse is already loaded as of {loads[-1].as_of}")
     number = len(loads) + 1
     folder = f"load_{number}_{uuid.uuid4().hex}"
-    counts = refresh_warehouse(spark, staged, f"{location}/{folder}", as_of,
-                               latest_warehouse(spark, location))
-    entry = spark.range(1).select(F.lit(number).alias("load"), F.lit(folder).alias("folder"),
-                                  timestamp_literal(as_of).alias("as_of"))
-    entry.write.mode("append").parquet(f"{location}/log")
-    return counts
+    refresh_warehouse(spark, staged, f"{location}/{folder}", as_of,
+                      latest_warehouse(spark, location), new_items_only=True)
+    enter_load(spark, location, number, folder, as_of)
+    return table_counts(spark, latest_warehouse(spark, location))
 
 
 def item_origins(spark: SparkSession, location: str) -> DataFrame:
     """For each item of the latest sale fact, the load that added it (``run``) and the category
     and start of the product version it was sold under."""
-    items = ["order_id", "order_item_id"]
-    held = None
+    added = None
     for entry in finished_loads(spark, location):
-        fact = read_warehouse(spark, f"{location}/{entry.folder}")["item_sale_fact"]
-        rows = fact.select(*items, F.lit(entry.load).alias("run"))
-        held = rows if held is None else held.unionByName(rows)
-    if held is None:
+        fact = spark.read.parquet(f"{location}/{entry.folder}/item_sale_fact").select(
+            "order_id", "order_item_id", "product_key", "total_amount",
+            F.lit(entry.load).alias("run"))
+        added = fact if added is None else added.unionByName(fact)
+    if added is None:
         raise ValueError(f"no finished load at {location}")
-    added = held.groupBy(*items).agg(F.min("run").alias("run"))
     latest = latest_warehouse(spark, location)
     versions = latest["all_product_dim"].select(
         "product_key", "category", F.col("effective_at").alias("product_effective_at"))
-    return (latest["item_sale_fact"].join(versions, "product_key", "left").join(added, items)
-            .select(*items, "run", "category", "product_effective_at", "total_amount"))
+    return added.join(versions, "product_key", "left").select(
+        "order_id", "order_item_id", "run", "category", "product_effective_at", "total_amount")

@@ -59,12 +59,15 @@ class Pipeline:
             df = build()
             if sort is not None:
                 df = df.orderBy(sort)
-            folder = f"{self.work_dir}/{path}/{uuid.uuid4().hex}"
-            df.write.parquet(folder)
-            self._tables[path] = self.spark.read.parquet(folder)
-            self._folders[path] = folder
+            self._tables[path] = self._write_anew(path, df)
         return self._tables[path]
 
+    def _write_anew(self, path: str, df: DataFrame) -> DataFrame:
+        folder = f"{self.work_dir}/{path}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        self._folders[path] = folder
+        return self.spark.read.parquet(folder)
+
     def folder(self, path: str) -> str:
         """Where the files of a written table are."""
         return self._folders[path]
@@ -174,6 +177,11 @@ class Pipeline:
         with self._lock:
             return self.warehouse.table(name)
 
+    def load_table(self, name: str) -> DataFrame:
+        """A warehouse table loaded and written once more, to a new location; the tables that its
+        load reads may be shared."""
+        return self._write_anew(f"loads/{name}", self.warehouse.frame(name))
+
 
 _BUILDS: dict[tuple, Pipeline] = {}
 _BUILDS_LOCK = threading.Lock()

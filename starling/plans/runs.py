@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,8 +59,9 @@ def reload_comparison(build: Pipeline, second_as_of) -> DataFrame:
     new location, and compare: rows before, rows after and rows of the second run with no
     identical row in the first, per table."""
     first = build.warehouse.tables()
-    second = WarehouseLoad(build.spark, build.staged_tables(), f"{build.work_dir}/warehouse_2",
-                           second_as_of, previous=first)
+    second = WarehouseLoad(build.spark, build.staged_tables(),
+                           f"{build.work_dir}/warehouse_2/{uuid.uuid4().hex}", second_as_of,
+                           previous=first)
     rows = []
     frames = []
     for t in WAREHOUSE_TABLES:

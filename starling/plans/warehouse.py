@@ -44,12 +44,15 @@ def _inputs(dfs: Iterable[DataFrame]) -> set[str]:
 
 class WarehouseLoad:
     """One load of all warehouse tables into ``output``; each table is built on first use,
-    written as Parquet to ``output/<table>`` and read back."""
+    written as Parquet to ``output/<table>`` and read back.
+
+    With ``new_items_only`` the facts hold only the items that the previous facts lack, for
+    callers that keep the previous files."""
 
     def __init__(self, spark: SparkSession, staged: dict[str, DataFrame], output: str, as_of,
                  previous: dict[str, DataFrame] | None = None,
                  calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                 carrier_lag: bool = False):
+                 carrier_lag: bool = False, new_items_only: bool = False):
         missing = [s for s in STAGED if s not in staged]
         if missing:
             raise ValueError(f"staged tables missing: {missing}")
@@ -60,6 +63,7 @@ class WarehouseLoad:
         self.previous = previous or {}
         self.calendar = calendar
         self.carrier_lag = carrier_lag
+        self.new_items_only = new_items_only
         out = _norm(self.output)
         for f in _inputs(list(staged.values()) + list(self.previous.values())):
             if f == out or f.startswith(out + "/"):
@@ -107,11 +111,19 @@ class WarehouseLoad:
                                t("all_customer_dim"), t("all_product_dim"), t("seller_dim"),
                                t("sale_indicator_dim"))
         if name == "item_sale_fact":
-            return X.item_sale_fact(t("fact_base"), self._prev(name))
+            return self._fact(name, X.item_sale_fact(t("fact_base")))
         if name == "item_lifecycle_fact":
-            return X.item_lifecycle_fact(t("fact_base"), self._prev(name), self.carrier_lag)
+            return self._fact(name, X.item_lifecycle_fact(t("fact_base"),
+                                                          carrier_lag=self.carrier_lag))
         raise KeyError(name)
 
+    def _fact(self, name: str, rows: DataFrame) -> DataFrame:
+        """Fact rows are insert-only: loaded items stay as they are, unseen ones are added."""
+        prev = self._prev(name)
+        if prev is None:
+            return rows
+        return X.unseen_items(rows, prev) if self.new_items_only else X.append_unseen(rows, prev)
+
     def _static(self, name: str, generated: DataFrame, key: str) -> DataFrame:
         """Generated dimensions: previous rows are kept as they are, missing ones added."""
         prev = self._prev(name)

@@ -159,6 +159,26 @@ WAREHOUSE = (
                             *[(f"{m}_date_key", "date_dim", "date_key") for m in _MILESTONES])),
 )
 
+# Facts kept as append-only tables of their own.
+PAYMENT_FACT = TableSpec(
+    "payment_fact", (("customer_key", "string"), ("durable_customer_key", "string"),
+                     ("sale_indicator_key", "string"), ("purchase_date_key", "date"),
+                     ("purchase_time_key", "string"), ("order_id", "string"),
+                     ("payment_sequential", "int"), ("payment_value", "decimal(12,2)")),
+    primary_key=("order_id", "payment_sequential"))
+REVIEW_FACT = TableSpec(
+    "review_fact", (("customer_key", "string"), ("durable_customer_key", "string"),
+                    ("creation_date_key", "date"), ("creation_time_key", "string"),
+                    ("answer_date_key", "date"), ("answer_time_key", "string"),
+                    ("review_id", "string"), ("order_id", "string"), ("review_score", "int"),
+                    ("title", "string"), ("comment", "string"), ("creation_answer_lag", "int")),
+    primary_key=("review_id",))
+SALE_LEDGER = TableSpec(
+    "sale_ledger", (("order_id", "string"), ("order_item_id", "int"), ("entry", "string"),
+                    ("price", "decimal(12,2)"), ("freight_value", "decimal(12,2)"),
+                    ("total_amount", "decimal(12,2)")),
+    defaults={"entry": "'sale'"})
+
 
 def _ddl(spec: TableSpec, database: str, location: str) -> str:
     cols = []

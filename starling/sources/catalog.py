@@ -24,18 +24,3 @@ def register_csv_table(spark: SparkSession, database: str, table: str, path: str
 def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a catalog table by name."""
     return spark.table(f"{_q(database)}.{_q(table)}")
-
-
-def table_append(df: DataFrame, table: str) -> None:
-    """Append rows to a catalog table by column name; target columns the frame lacks take their
-    declared defaults (or NULL)."""
-    spark = df.sparkSession
-    target = [f.name for f in spark.table(table).schema.fields]
-    cols = [c for c in target if c in df.columns]
-    view = f"_append_{abs(hash((table, tuple(cols)))) % 10**12}"
-    df.select(*cols).createOrReplaceTempView(view)
-    try:
-        names = ", ".join(_q(c) for c in cols)
-        spark.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)

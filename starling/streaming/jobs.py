@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starling.plans import cleaning as C
 from starling.plans import facts as X
@@ -88,35 +90,54 @@ def run_clean_review_lines(spark: SparkSession, source: str, sink: str, checkpoi
     return _run(w, available_now)
 
 
-def append_sale_facts(spark: SparkSession, sink: str, orders: DataFrame, payments: DataFrame,
-                      customer_history: DataFrame, product_history: DataFrame,
-                      sellers: DataFrame, sale_indicator: DataFrame):
-    """A batch writer that joins arriving items to the static tables and appends the fact rows
-    of items not yet in the sink (a replayed batch appends nothing new)."""
+def write_sale_facts(sink: str, orders: DataFrame, payments: DataFrame,
+                     customer_history: DataFrame, product_history: DataFrame, sellers: DataFrame,
+                     sale_indicator: DataFrame):
+    """A batch writer that joins arriving items to the static tables and writes the fact rows to
+    the batch's own partition of the sink.
+
+    A replayed batch overwrites its partition.  Repeated items are held back by the stream's state,
+    so a batch costs the same however much the stream has written.  Only rows that other streams
+    left in the sink are read, as after the loss of a checkpoint.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        base = X.fact_base(batch, orders, payments, customer_history, product_history, sellers,
-                           sale_indicator)
-        rows = X.item_sale_fact(base)
-        try:
-            # The schema is given, since a stopped first write leaves a sink without data files.
-            existing = spark.read.schema(rows.schema).parquet(sink).select(*X.FACT_GRAIN)
-            rows = rows.join(existing, list(X.FACT_GRAIN), "left_anti").select(*rows.columns)
-        except Exception as e:  # the sink does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-        rows = rows.dropDuplicates(list(X.FACT_GRAIN))
-        rows.write.mode("append").parquet(sink)
+        spark = batch.sparkSession
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = X.item_sale_fact(X.fact_base(batch, orders, payments, customer_history,
+                                            product_history, sellers, sale_indicator))
+        others = _sink_rows(spark, sink, rows.schema)
+        if others is not None:
+            rows = X.unseen_items(rows, others.where(F.col("stream") != stream))
+        rows.write.mode("overwrite").parquet(f"{sink}/stream={stream}/batch={batch_id}")
     return write
 
 
+def _sink_rows(spark: SparkSession, sink: str, schema: StructType) -> DataFrame | None:
+    """All rows of a sale fact sink with their stream and batch; ``None`` before the first."""
+    try:
+        # The schema is given, since a stopped first write leaves a sink without data files.
+        places = StructType().add("stream", "string").add("batch", "long")
+        return spark.read.schema(StructType([*schema, *places])).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_sale_facts(spark: SparkSession, sink: str) -> DataFrame:
+    """The sale fact that streams have written to ``sink``."""
+    return spark.read.parquet(sink).drop("stream", "batch")
+
+
 def run_item_sale_fact(spark: SparkSession, items_source: str, sink: str, checkpoint: str,
                        static: dict[str, DataFrame], files_per_batch: int | None = None,
                        available_now: bool = True):
-    """Stream staged order items into an append-only sale fact sink."""
+    """Stream staged order items into an append-only sale fact sink, each item once."""
     items = read_stream(spark, items_source, files_per_batch=files_per_batch)
-    w = (items.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(append_sale_facts(
-             spark, sink, static["orders"], static["order_payments"],
+    w = (items.dropDuplicates(list(X.FACT_GRAIN)).writeStream
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(write_sale_facts(
+             sink, static["orders"], static["order_payments"],
              static["all_customer_dim"], static["all_product_dim"], static["seller_dim"],
              static["sale_indicator_dim"])))
     return _run(w, available_now)

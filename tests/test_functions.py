@@ -175,14 +175,13 @@ def test_clean_products_translation(spark):
     assert got == {"p2": None, "p3": "home"}
 
 
-def test_small_operators(spark, tmp_path):
+def test_small_operators(spark):
     from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
     from starling.functions.calendar import date_time_keys, time_attributes
     from starling.functions.parse import cast_numeric
     from starling.operators.projections import conform_schema, drop_rename_columns, sort_rows
     from starling.plans.facts import total_amount
-    from starling.sources.catalog import table_append
 
     df = spark.createDataFrame([("2.0", "x", "1"), ("abc", "y", "2")], "a string, b string, c string")
     assert [r[0] for r in df.select(cast_numeric("a", "int")).collect()] == [2, None]
@@ -195,11 +194,6 @@ def test_small_operators(spark, tmp_path):
     assert tuple(spark.range(1).select(*time_attributes(F.lit(725))).first()) == (12, 5, "afternoon")
     m = spark.createDataFrame([(Decimal("1.10"), Decimal("2.25"))], "p decimal(12,2), f decimal(12,2)")
     assert m.select(total_amount(F.col("p"), F.col("f"))).first()[0] == Decimal("3.35")
-    spark.sql(f"CREATE TABLE t_append (k INT, v STRING DEFAULT 'none') USING parquet "
-              f"LOCATION '{tmp_path}/t_append'")
-    table_append(spark.createDataFrame([(1,)], "k int"), "t_append")
-    assert [tuple(r) for r in spark.table("t_append").collect()] == [(1, "none")]
-    spark.sql("DROP TABLE t_append")
 
 
 def test_free_standing_accents_are_deleted(spark):

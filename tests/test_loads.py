@@ -157,7 +157,9 @@ def test_changed_source_is_read_again(spark, small_dir, medium_dir, tmp_path):
 
     from starling import entrypoints as E
     source = tmp_path / "extracts"
-    shutil.copytree(small_dir, source)
+    # File contents only: the extracts may be read-only.
+    shutil.copytree(small_dir, source, copy_function=shutil.copyfile)
+    source.chmod(0o755)
     before = E.clean_sellers(spark, str(source)).count()
     raw = spark.read.parquet(f"{small_dir}/raw_sellers.parquet").limit(2)
     raw.toPandas().to_parquet(source / "raw_sellers.parquet")

@@ -106,11 +106,11 @@ def test_sale_fact_stream_restart(spark, small_dir, work):
     S.run_item_sale_fact(spark, incoming, sink, ckpt, static, files_per_batch=1)
     rest()
     S.run_item_sale_fact(spark, incoming, sink, ckpt, static, files_per_batch=1)
-    got = spark.read.parquet(sink)
+    got = S.read_sale_facts(spark, sink)
     want = build.table("item_sale_fact")
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
     # A second stream over the same items into the same sink (a fresh checkpoint, as after a
     # lost checkpoint) appends nothing: the items are already in the sink.
     S.run_item_sale_fact(spark, incoming, sink, str(work / "ckpt_fact_again"), static)
-    again = spark.read.parquet(sink)
+    again = S.read_sale_facts(spark, sink)
     assert_same_rows(again.columns, again.collect(), want.columns, want.collect())
