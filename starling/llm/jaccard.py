@@ -211,9 +211,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "classes")
     listed = classes.select("id", F.col("n_shingles").alias("n"),
                             F.posexplode("first_members").alias("at", "token"))
-    heads = (listed.groupBy("token")
-             .agg(F.min(F.struct("at", "n", "id")).alias("head"), F.count("*").alias("sets"))
-             .where("sets > 1").drop("sets"))
+    # Most first members are in one set only; they go before anything else is looked up.
+    shared = listed.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    listed = written(listed.join(shared.select("token"), "token", "left_semi"), "shared_members")
+    heads = listed.groupBy("token").agg(F.min(F.struct("at", "n", "id")).alias("head"))
     lists = written(listed.join(heads, "token"), "lists")
     near = lists.where("id != head.id").where(_possible(percent, "n", "at", "head.n", "head.at"))
     links = written(_links(docs, classes, near.select(F.least("id", "head.id").alias("a"),
