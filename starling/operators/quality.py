@@ -33,35 +33,18 @@ class Constraint:
     length: int | None = None
 
 
-def _violations(tables: dict[str, DataFrame], c: Constraint) -> DataFrame:
+def _orphans(tables: dict[str, DataFrame], c: Constraint) -> DataFrame:
+    """Rows of a foreign key check whose non-NULL value the parent lacks."""
     df = tables[c.table]
     cols = list(c.columns)
-    if c.kind in ("pk", "unique"):
-        any_null = F.lit(False)
-        for x in cols:
-            any_null = any_null | F.col(x).isNull()
-        extra = (df.where(~any_null).groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("e"))
-                 .agg(F.coalesce(F.sum("e"), F.lit(0)).alias("v")))
-        if c.kind == "pk":
-            nulls = df.agg(F.count_if(any_null)).scalar()
-            v = extra.select((F.col("v") + nulls).alias("v"))
-        else:
-            v = extra
-    elif c.kind == "not_null":
-        v = df.agg(F.count_if(F.col(cols[0]).isNull()).alias("v"))
-    elif c.kind == "fk":
-        parent = tables[c.parent].select(
-            *[F.col(p).alias(f"_p{i}") for i, p in enumerate(c.parent_columns)]).distinct()
-        cond = [F.col(x) == F.col(f"_p{i}") for i, x in enumerate(cols)]
-        notnull = F.lit(True)
-        for x in cols:
-            notnull = notnull & F.col(x).isNotNull()
-        v = (df.where(notnull).join(parent, cond, "left_anti")
-             .agg(F.count(F.lit(1)).alias("v")))
-    elif c.kind == "max_length":
-        v = df.agg(F.count_if(F.length(F.col(cols[0])) > c.length).alias("v"))
-    else:
-        raise ValueError(f"unknown constraint kind {c.kind!r}")
+    parent = tables[c.parent].select(
+        *[F.col(p).alias(f"_p{i}") for i, p in enumerate(c.parent_columns)]).distinct()
+    cond = [F.col(x) == F.col(f"_p{i}") for i, x in enumerate(cols)]
+    notnull = F.lit(True)
+    for x in cols:
+        notnull = notnull & F.col(x).isNotNull()
+    v = (df.where(notnull).join(parent, cond, "left_anti")
+         .agg(F.count(F.lit(1)).alias("v")))
     return v.select(
         F.lit(c.table).alias("table_name"), F.lit(c.kind).alias("constraint_kind"),
         F.lit(",".join(cols)).alias("column_list"), F.col("v").cast("bigint").alias("violations"),
@@ -75,7 +58,31 @@ def _row_checks(df: DataFrame, table: str, checks: list[tuple[int, Constraint]])
         col = F.col(c.columns[0])
         cond = col.isNull() if c.kind == "not_null" else F.length(col) > c.length
         aggs.append(F.count_if(cond).alias(f"v{i}"))
-    counts = df.agg(*aggs)
+    return _one_row_each(df.agg(*aggs), table, checks)
+
+
+def _key_checks(df: DataFrame, table: str, checks: list[tuple[int, Constraint]]) -> DataFrame:
+    """pk and unique checks of one table in a single pass: every row gives its key for each check,
+    and all keys are counted together, combined before the shuffle."""
+    def key(c: Constraint):
+        parts = F.array(*[F.col(x).cast("string") for x in c.columns])
+        return F.when(~F.exists(parts, lambda x: x.isNull()), parts)
+
+    keys = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("check"), key(c).alias("key")) for i, c in checks])))
+    counted = keys.groupBy("check", "key").agg(F.count(F.lit(1)).alias("n"))
+    aggs = []
+    for i, c in checks:
+        # Rows without a key violate a primary key; a unique column may be NULL.
+        missing = F.col("n") if c.kind == "pk" else F.lit(0)
+        extra = F.when(F.col("key").isNull(), missing).otherwise(F.col("n") - 1)
+        aggs.append(F.coalesce(F.sum(F.when(F.col("check") == i, extra)), F.lit(0)).alias(f"v{i}"))
+    return _one_row_each(counted.agg(*aggs), table, checks)
+
+
+def _one_row_each(counts: DataFrame, table: str, checks: list[tuple[int, Constraint]]
+                  ) -> DataFrame:
+    """The single row of counts v<ordinal> as one row for each check."""
     rows = [F.struct(F.lit(i).alias("ordinal"), F.lit(table).alias("table_name"),
                      F.lit(c.kind).alias("constraint_kind"),
                      F.lit(",".join(c.columns)).alias("column_list"),
@@ -87,17 +94,21 @@ def _row_checks(df: DataFrame, table: str, checks: list[tuple[int, Constraint]])
 def constraint_report(tables: dict[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
     """Violation count per constraint: pk counts NULL key rows plus rows beyond the first per key;
     unique likewise ignoring NULLs; not_null counts NULLs; fk counts non-NULL values absent from
-    the parent; max_length counts longer values.  The not_null and max_length checks of a table
-    share one scan of it."""
+    the parent; max_length counts longer values.  All key checks of a table share one scan of it,
+    and so do its not_null and max_length checks."""
     parts = []
-    simple: dict[str, list[tuple[int, Constraint]]] = {}
+    shared: dict[tuple, list[tuple[int, Constraint]]] = {}
+    count = {"pk": _key_checks, "unique": _key_checks, "not_null": _row_checks,
+             "max_length": _row_checks}
     for i, c in enumerate(constraints):
-        if c.kind in ("not_null", "max_length"):
-            simple.setdefault(c.table, []).append((i, c))
+        if c.kind == "fk":
+            parts.append(_orphans(tables, c).select(F.lit(i).alias("ordinal"), "*"))
+        elif c.kind in count:
+            shared.setdefault((c.table, count[c.kind]), []).append((i, c))
         else:
-            parts.append(_violations(tables, c).select(F.lit(i).alias("ordinal"), "*"))
-    for table, checks in simple.items():
-        parts.append(_row_checks(tables[table], table, checks))
+            raise ValueError(f"unknown constraint kind {c.kind!r}")
+    for (table, check), checks in shared.items():
+        parts.append(check(tables[table], table, checks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

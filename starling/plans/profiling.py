@@ -47,6 +47,9 @@ def raw_duplicate_keys(raws: dict[str, DataFrame]) -> DataFrame:
             ok = ok & p.isNotNull()
         row = F.struct(*[F.col(c) for c in df.columns])
         k = df.where(ok).select(key.alias("key_value"), row.alias("_row"))
+        # Keys are counted alone first; whole rows are then compared for repeated keys only.
+        repeated = k.groupBy("key_value").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        k = k.join(repeated.select("key_value"), "key_value", "left_semi")
         # Count rows per (key, raw row) first: combined map-side, so a hot key is pre-reduced.
         per_row = k.groupBy("key_value", "_row").agg(F.count(F.lit(1)).alias("_n"))
         per_key = per_row.groupBy("key_value").agg(

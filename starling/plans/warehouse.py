@@ -11,15 +11,19 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from starling.config import CALENDAR_END, CALENDAR_START
+from starling.functions.parse import timestamp_literal
 from starling.plans import dimensions as D
 from starling.plans import facts as X
+from starling.sources.buckets import merge_buckets, read_buckets
 
 DIMENSIONS = ("geolocation_dim", "seller_dim", "current_customer_dim", "all_customer_dim",
               "current_product_dim", "all_product_dim", "date_dim", "time_dim",
               "sale_indicator_dim")
+# Version histories and the key of their rows.
+HISTORIES = {"all_customer_dim": "customer_key", "all_product_dim": "product_key"}
 FACTS = ("item_sale_fact", "item_lifecycle_fact")
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
 STAGED = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
@@ -46,13 +50,16 @@ class WarehouseLoad:
     """One load of all warehouse tables into ``output``; each table is built on first use,
     written as Parquet to ``output/<table>`` and read back.
 
-    With ``new_items_only`` the facts hold only the items that the previous facts lack, for
-    callers that keep the previous files."""
+    ``kept_buckets`` is for callers that keep the files of previous loads: the facts then hold only
+    the items that the previous facts lack, and of the version histories only changed buckets are
+    written.  It gives the folder of each bucket of each history, and ``buckets`` is brought up to
+    date with the load."""
 
     def __init__(self, spark: SparkSession, staged: dict[str, DataFrame], output: str, as_of,
                  previous: dict[str, DataFrame] | None = None,
                  calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                 carrier_lag: bool = False, new_items_only: bool = False):
+                 carrier_lag: bool = False,
+                 kept_buckets: dict[str, dict[int, str]] | None = None):
         missing = [s for s in STAGED if s not in staged]
         if missing:
             raise ValueError(f"staged tables missing: {missing}")
@@ -63,7 +70,7 @@ class WarehouseLoad:
         self.previous = previous or {}
         self.calendar = calendar
         self.carrier_lag = carrier_lag
-        self.new_items_only = new_items_only
+        self.buckets = kept_buckets
         out = _norm(self.output)
         for f in _inputs(list(staged.values()) + list(self.previous.values())):
             if f == out or f.startswith(out + "/"):
@@ -77,8 +84,16 @@ class WarehouseLoad:
         if name not in self._written:
             if name not in WAREHOUSE_TABLES and name != "fact_base":
                 raise KeyError(name)
-            self.frame(name).write.mode("overwrite").parquet(self.path(name))
-            self._written[name] = self.spark.read.parquet(self.path(name))
+            if self.buckets is not None and name in HISTORIES:
+                as_of = timestamp_literal(self.as_of)
+                self.buckets[name] = merge_buckets(
+                    self.spark, self.buckets.get(name, {}), self.frame(name),
+                    (F.col("effective_at") == as_of) | (F.col("expired_at") == as_of),
+                    HISTORIES[name], self.path(name))
+                self._written[name] = read_buckets(self.spark, self.buckets[name])
+            else:
+                self.frame(name).write.mode("overwrite").parquet(self.path(name))
+                self._written[name] = self.spark.read.parquet(self.path(name))
         return self._written[name]
 
     def _prev(self, name: str) -> DataFrame | None:
@@ -122,7 +137,7 @@ class WarehouseLoad:
         prev = self._prev(name)
         if prev is None:
             return rows
-        return X.unseen_items(rows, prev) if self.new_items_only else X.append_unseen(rows, prev)
+        return X.append_unseen(rows, prev) if self.buckets is None else X.unseen_items(rows, prev)
 
     def _static(self, name: str, generated: DataFrame, key: str) -> DataFrame:
         """Generated dimensions: previous rows are kept as they are, missing ones added."""

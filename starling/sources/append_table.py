@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starling.functions.parse import timestamp_literal
 from starling.schemas import TableSpec
 
-LOG_COLUMNS = "load int, folder string, as_of timestamp_ntz"
+LOG_COLUMNS = ("load int, folder string, as_of timestamp_ntz, "
+               "rewritten map<string,array<int>>")
 
 
 def finished_loads(spark: SparkSession, location: str) -> list[Row]:
@@ -33,12 +34,17 @@ def finished_loads(spark: SparkSession, location: str) -> list[Row]:
     return log.orderBy("load").collect()
 
 
-def enter_load(spark: SparkSession, location: str, number: int, folder: str, as_of=None) -> None:
-    """Make a load visible: the one small file that this writes appears at once or not at all."""
+def enter_load(spark: SparkSession, location: str, number: int, folder: str, as_of=None,
+               rewritten: dict[str, list[int]] | None = None) -> None:
+    """Make a load visible: the one small file that this writes appears at once or not at all.
+
+    ``rewritten`` names the buckets that the load wrote of tables kept in buckets.
+    """
     stamp = timestamp_literal(as_of) if as_of else F.lit(None).cast("timestamp_ntz")
-    entry = spark.range(1, numPartitions=1).select(
+    buckets = spark.createDataFrame([(rewritten or {},)], "rewritten map<string,array<int>>")
+    entry = buckets.coalesce(1).select(
         F.lit(number).cast("int").alias("load"), F.lit(folder).alias("folder"),
-        stamp.alias("as_of"))
+        stamp.alias("as_of"), "rewritten")
     entry.write.mode("append").parquet(f"{location}/log")
 
 
