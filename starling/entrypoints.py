@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.config import DEFAULT_AS_OF, FACT_PAGE_SIZE, RAW_TABLES
-from starling.operators.paging import number_pages
+from starling.operators.paging import write_pages
 from starling.plans import cleaning as C
 from starling.plans import facts as X
 from starling.plans import profiling as P
@@ -454,8 +454,9 @@ def fact_drop_reasons(spark: SparkSession, source: str) -> DataFrame:
 def fact_load_pages(spark: SparkSession, source: str) -> DataFrame:
     """Staged order items numbered into the 10,000-row pages of the batched fact loads."""
     items = warehouse_build(spark, source).staged("order_items").select("order_id", "order_item_id")
-    return number_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE).orderBy(
-        "page_no", "row_in_page")
+    pages = write_pages(items, ["order_id", "order_item_id"], FACT_PAGE_SIZE,
+                        new_run_dir(spark, "fact_load_pages"))
+    return pages.orderBy("page_no", "row_in_page")
 
 
 # ------------------------------------------------------------------ warehouse runs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,41 @@ def global_rank(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     off = spark.createDataFrame(offsets or [(0, 0)], "_part int, _off long")
     return (with_pos.join(F.broadcast(off), "_part")
             .select(*df.columns, (F.col("_off") + F.col("_local") + 1).alias(name)))
+
+
+def write_pages(df: DataFrame, order_by: Sequence[str], page_size: int, folder: str) -> DataFrame:
+    """Write a table as numbered pages (see :func:`number_pages`) and return what was written.
+
+    The files keep the order of the pages, so their statistics tell which few hold a given page.
+    """
+    number_pages(df, order_by, page_size).sortWithinPartitions("page_no", "row_in_page"
+                                                               ).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def read_page(spark: SparkSession, folder: str, page_no: int) -> DataFrame:
+    """One page of a table that :func:`write_pages` wrote, in order; empty beyond the last page.
+    Only the row groups that hold the page are read."""
+    return spark.read.parquet(folder).where(F.col("page_no") == page_no).orderBy("row_in_page")
+
+
+def value_ranks(df: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of ``column`` (NULL left out) with its number of ``rows`` and the number
+    of rows with a smaller value, ``rows_below``.
+
+    Rows are counted per value first, map-side, and the sums run over distinct values, so a value
+    that nearly all rows share costs no more than a rare one.
+    """
+    counts = (df.where(F.col(column).isNotNull()).groupBy(column)
+              .agg(F.count(F.lit(1)).alias("rows")))
+    ranges = (counts.repartitionByRange(column)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    # One row per partition.
+    totals = ranges.groupBy("_part").agg(F.sum("rows").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_off"))
+    within = (Window.partitionBy("_part").orderBy(column)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    below = F.coalesce(F.sum("rows").over(within), F.lit(0))
+    return (ranges.withColumn("_below", below).join(F.broadcast(offsets), "_part")
+            .select(column, "rows", (F.col("_off") + F.col("_below")).alias("rows_below")))

@@ -1,16 +1,14 @@
 """Fact loads at order-item grain.
 
-Both facts share one join: orders are first joined, at order grain, to their payment, their
-customer's current version and the junk dimension (a fixed 29,000-row table, broadcast), and only
-then to the items, which go on to the product's current version and the seller.  The items, the
-largest table, are shuffled once per distinct join key (order, product, seller); adaptive
-execution splits the partition of a seller that holds a large share of all items.
+Both facts share one join.  Items first meet their order and its payment: the three staging tables
+are stored by order_id, so that join shuffles none of them.  The items then go on to the customer's
+and the product's current version and to the seller, one shuffle for each key; the junk dimension (a
+fixed 29,000-row table) is broadcast.  Adaptive execution splits the partition of a seller that
+holds a large share of all items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,30 +51,25 @@ def one_order_per_id(orders: DataFrame) -> DataFrame:
     return dedup_by_key(orders, "order_id", ["customer_id", "order_status", *MILESTONES.values()])
 
 
-def order_context(orders: DataFrame, payments: DataFrame, customer_history: DataFrame,
-                  sale_indicator: DataFrame, payment_columns: Sequence[str] = ()) -> DataFrame:
-    """Orders with their payments, customer version keys and sale indicator key (order grain where
-    an order has one payment)."""
-    orders = one_order_per_id(orders)
+def with_order_keys(paid: DataFrame, customer_history: DataFrame, sale_indicator: DataFrame
+                    ) -> DataFrame:
+    """Rows holding an order and its payment, with the keys of the customer's current version and
+    of the sale indicator; rows lacking either are dropped."""
     cust = _current(customer_history).select("customer_id", "customer_key", "durable_customer_key")
-    pay = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments",
-                          *payment_columns)
-    ind = F.broadcast(sale_indicator.select("order_status", "payment_type", "payment_sequential",
-                                            "payment_installments", "sale_indicator_key"))
-    return (orders.join(pay, "order_id")
-            .join(cust, "customer_id")
-            .join(ind, ["order_status", "payment_type", "payment_sequential",
-                        "payment_installments"]))
+    domain = ["order_status", "payment_type", "payment_sequential", "payment_installments"]
+    ind = F.broadcast(sale_indicator.select(*domain, "sale_indicator_key"))
+    return paid.join(cust, "customer_id").join(ind, domain)
 
 
 def fact_base(items: DataFrame, orders: DataFrame, payments: DataFrame,
               customer_history: DataFrame, product_history: DataFrame, sellers: DataFrame,
               sale_indicator: DataFrame) -> DataFrame:
     """The join shared by both facts: one row per qualifying staged item."""
-    ctx = order_context(orders, payments, customer_history, sale_indicator)
+    pay = payments.select("order_id", "payment_sequential", "payment_type", "payment_installments")
+    paid = items.join(one_order_per_id(orders), "order_id").join(pay, "order_id")
     prod = _current(product_history).select("product_id", "product_key", "durable_product_key")
     sel = sellers.select("seller_id", "seller_key")
-    return (items.join(ctx, "order_id")
+    return (with_order_keys(paid, customer_history, sale_indicator)
             .join(prod, "product_id")
             .join(sel, "seller_id"))
 
@@ -139,8 +132,8 @@ def payment_fact(payments: DataFrame, orders: DataFrame, customer_history: DataF
         payments.withColumn("payment_sequential", F.col("payment_sequential").cast("int")),
         ["order_id", "payment_sequential"],
         ["payment_type", "payment_installments", "payment_value"])
-    context = order_context(orders, payments, customer_history, sale_indicator, ["payment_value"])
-    return context.select(
+    paid = payments.join(one_order_per_id(orders), "order_id")
+    return with_order_keys(paid, customer_history, sale_indicator).select(
         "customer_key", "durable_customer_key", "sale_indicator_key",
         *date_time_keys("order_purchase_timestamp", "purchase"),
         "order_id", "payment_sequential", F.col("payment_value").cast("decimal(12,2)"))

@@ -20,10 +20,13 @@ from starling.plans import cleaning as C
 from starling.plans import staging as S
 from starling.plans.warehouse import STAGED, WarehouseLoad
 from starling.session import new_run_dir
-from starling.sources.raw import read_raw
+from starling.sources.colocated import bucket_count, write_colocated
+from starling.sources.raw import raw_path, read_raw
 
 CLEAN_SUBJECTS = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
                   "order_payments", "reviews")
+# Staging tables that the facts join on order_id; they are stored by it.
+BY_ORDER = ("orders", "order_items", "order_payments")
 
 
 class Pipeline:
@@ -39,6 +42,7 @@ class Pipeline:
         self._tables: dict[str, DataFrame] = {}
         self._folders: dict[str, str] = {}
         self._warehouse: WarehouseLoad | None = None
+        self._buckets: int | None = None
         # Jobs may share one build from several threads; a table is written once.
         self._lock = threading.RLock()
 
@@ -64,10 +68,20 @@ class Pipeline:
 
     def _write_anew(self, path: str, df: DataFrame) -> DataFrame:
         folder = f"{self.work_dir}/{path}/{uuid.uuid4().hex}"
-        df.write.parquet(folder)
         self._folders[path] = folder
+        layer, _, subject = path.partition("/")
+        if layer == "staging" and subject in BY_ORDER:
+            return write_colocated(df, "order_id", self._order_buckets(), folder)
+        df.write.parquet(folder)
         return self.spark.read.parquet(folder)
 
+    def _order_buckets(self) -> int:
+        """Buckets of the tables stored by order, from the size of the largest extract."""
+        if self._buckets is None:
+            self._buckets = bucket_count(
+                self.spark, raw_path(self.source, "raw_order_items", self.raw_format))
+        return self._buckets
+
     def folder(self, path: str) -> str:
         """Where the files of a written table are."""
         return self._folders[path]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.paging import global_rank
+from starling.operators.paging import value_ranks
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -352,20 +352,20 @@ def products_bought_together(sale_fact: DataFrame, product_dim: DataFrame) -> Da
                      / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
-def rank_score(df: DataFrame, measure: str, rows: int, parts: int = 5) -> Column:
-    """A score from 1 to ``parts``: one plus the whole part of ``parts`` times the share of the
-    ``rows`` rows whose ``measure`` is strictly smaller, so equal values score alike.
+def rank_score(df: DataFrame, measure: str, parts: int = 5) -> Column:
+    """A score from 1 to ``parts``: one plus the whole part of ``parts`` times the share of rows
+    whose ``measure`` is strictly smaller, so equal values score alike.
 
-    A value reaches score k + 1 when it exceeds the value at rank ceil(k * rows / parts); only
-    these ``parts`` - 1 values come to the driver.
+    Only the smallest value of each score, ``parts`` - 1 at most, comes to the driver.
     """
-    ranks = [-(-k * rows // parts) for k in range(1, parts)] if rows else []
-    ranked = global_rank(df.select(measure), [measure], "rank")
-    bounds = {r["rank"]: r[measure] for r in ranked.where(F.col("rank").isin(ranks)).collect()}
+    ranks = value_ranks(df, measure)
+    rows = F.lit(ranks.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+    reached = ranks.select(measure, F.floor(F.col("rows_below") * parts / rows).alias("step"))
+    bounds = reached.where("step > 0").groupBy("step").agg(F.min(measure).alias("bound")).collect()
     score = F.lit(1)
-    for rank in ranks:
-        score = score + (F.col(measure) > F.lit(bounds[rank])).cast("int")
-    return score
+    for step, bound in sorted(tuple(b) for b in bounds):
+        score = F.when(F.col(measure) >= F.lit(bound), F.lit(step + 1)).otherwise(score)
+    return score.cast("int")
 
 
 def customer_rfm_scores(sale_fact: DataFrame, customer_dim: DataFrame) -> DataFrame:
@@ -376,12 +376,11 @@ def customer_rfm_scores(sale_fact: DataFrame, customer_dim: DataFrame) -> DataFr
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"))
         .join(customer_dim.select("durable_customer_key", "customer_unique_id"),
               "durable_customer_key").checkpoint())
-    rows = buyers.count()
     return buyers.select(
         "customer_unique_id", "last_purchase", "orders", "revenue",
-        rank_score(buyers, "last_purchase", rows).alias("recency_score"),
-        rank_score(buyers, "orders", rows).alias("frequency_score"),
-        rank_score(buyers, "revenue", rows).alias("value_score"))
+        rank_score(buyers, "last_purchase").alias("recency_score"),
+        rank_score(buyers, "orders").alias("frequency_score"),
+        rank_score(buyers, "revenue").alias("value_score"))
 
 
 def category_sales_then_and_now(sale_fact: DataFrame, product_history: DataFrame,

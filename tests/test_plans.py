@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starling import entrypoints as E
 from starling.plans import cleaning as C
 from starling.plans import reports as R
+from starling.plans.facts import one_order_per_id
 from starling.plans.pipeline import CLEAN_SUBJECTS, Pipeline
 from starling.plans.warehouse import WAREHOUSE_TABLES
 from tests.compare import assert_same_rows
@@ -76,3 +77,18 @@ def test_written_layers_read_back_equal(spark, small_dir):
     for s in ("customers", "order_items"):
         a, w = b.clean_frame(s), b.clean(s)
         assert_same_rows(a.columns, a.collect(), w.columns, w.collect())
+
+
+def test_orders_items_and_payments_join_without_a_shuffle(spark, build, monkeypatch):
+    monkeypatch.setattr("starling.sources.colocated.BUCKET_BYTES", 1 << 10)
+    b = Pipeline(spark, build.source, work_dir=f"{build.work_dir}/colocated")
+    t = b.staged_tables()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        paid = (t["order_items"].join(one_order_per_id(t["orders"]), "order_id")
+                .join(t["order_payments"], "order_id"))
+        assert "Exchange" not in plan_text(paid)
+        assert plan_text(paid).count("SortMergeJoin") == 2
+        assert paid.count() == t["order_items"].join(t["order_payments"], "order_id").count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

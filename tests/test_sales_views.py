@@ -50,7 +50,7 @@ def test_customer_rfm_scores(spark, source):
 @pytest.mark.parametrize("values", [[], [7], [1, 1, 2], [3, 3, 3, 3, 3, 3], list(range(11))])
 def test_rank_score_of_few_and_tied_values(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v int")
-    got = df.select("v", rank_score(df, "v", len(values)).alias("s")).collect()
+    got = df.select("v", rank_score(df, "v").alias("s")).collect()
     assert [r.s for r in got] == [1 + 5 * sum(w < r.v for w in values) // len(values) for r in got]
 
 
