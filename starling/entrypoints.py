@@ -27,6 +27,7 @@ from starling.schemas import PAYMENT_FACT, REVIEW_FACT, create_tables
 from starling.streaming import jobs as S
 from starling.plans.kept_warehouse import update_kept_warehouse
 from starling.plans.pipeline import Pipeline, pipeline_for
+from starling.plans.staging import single_items
 from starling.plans.warehouse import DIMENSIONS
 from starling.session import configure, new_run_dir
 from starling.sources.append_table import AppendTable
@@ -383,6 +384,26 @@ def publish_sales_table(spark: SparkSession, source: str) -> DataFrame:
                               ).select(*flat.columns)
 
 
+def open_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders still under way, with stage, waiting time, delay and value."""
+    b = warehouse_build(spark, source)
+    return R.open_orders(C.unfinished_orders(b.raw("raw_orders"), b.as_of), b.clean("orders"),
+                         single_items(b.clean("order_items")), b.as_of)
+
+
+def person_address_history(spark: SparkSession, source: str) -> DataFrame:
+    """The periods in which each person ordered from one zip."""
+    b = warehouse_build(spark, source)
+    return R.person_address_history(b.staged("orders"), b.staged("customers"))
+
+
+def category_complaint_words(spark: SparkSession, source: str) -> DataFrame:
+    """Words that set low reviews apart in each product category."""
+    b, t = _wh(spark, source)
+    return R.category_complaint_words(b.staged("order_reviews"), t("item_sale_fact"),
+                                      t("current_product_dim"))
+
+
 # ------------------------------------------------------------------ profiles and checks
 
 def _raws(b) -> dict[str, DataFrame]:

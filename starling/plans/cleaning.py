@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.config import ORDER_STATUSES, PAYMENT_TYPES
-from starling.functions.parse import parse_decimal, parse_double, parse_int, parse_timestamp
+from starling.functions.parse import (
+    parse_decimal, parse_double, parse_int, parse_timestamp, timestamp_literal,
+)
 from starling.functions.text import (
     normalize_city, normalize_state, normalize_token, normalize_zip, nullify_tokens, scrub_text,
     strip_emoji,
@@ -193,6 +195,38 @@ def clean_orders_rejects(raw: DataFrame, as_of) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+OPEN_STATUSES = tuple(s for s in ORDER_STATUSES if s not in ("delivered", "canceled",
+                                                             "unavailable"))
+
+
+def unfinished_orders(raw: DataFrame, as_of) -> DataFrame:
+    """Orders that are under way: not yet delivered, and neither canceled nor unavailable.
+
+    The rules are those of :func:`clean_orders`, but the approval and the hand-over to the carrier
+    may be missing.  Stamps that are present must parse, follow each other and not lie after
+    ``as_of``.
+    """
+    purchase, approval, carrier, delivery, estimate = ORDER_STAMPS
+    tokenless = _tokens_to_null(raw.select(*ORDER_COLUMNS), ORDER_COLUMNS)
+    required = ("order_id", "customer_id", "order_status", purchase, estimate)
+    df = tokenless.where(_all_present(required) & F.col(delivery).isNull())
+    df = computed_once(df.select(
+        *[normalize_token(c).alias(c) for c in ORDER_COLUMNS[:3]],
+        *[parse_timestamp(c).alias(c) for c in ORDER_STAMPS],
+        *[F.col(c).isNotNull().alias(f"_has_{c}") for c in (approval, carrier)]))
+    parsed = _all_present((purchase, estimate))
+    for c in (approval, carrier):
+        parsed = parsed & (F.col(c).isNotNull() == F.col(f"_has_{c}"))
+    # greatest() skips missing stamps.
+    ordered = ((F.greatest(purchase, approval) == F.coalesce(approval, purchase))
+               & (F.greatest(purchase, approval, carrier)
+                  == F.coalesce(carrier, approval, purchase))
+               & (F.col(purchase) <= F.col(estimate)))
+    past = F.greatest(purchase, approval, carrier) <= timestamp_literal(as_of)
+    return df.where(parsed & F.col("order_status").isin(*OPEN_STATUSES) & ordered & past).select(
+        *ORDER_COLUMNS)
+
+
 # ---------------------------------------------------------------- order items
 
 ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",

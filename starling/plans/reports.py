@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.functions.parse import timestamp_literal
+from starling.operators.dedup import dedup_by_key
 from starling.operators.paging import value_ranks
+from starling.plans.facts import one_order_per_id
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -478,3 +481,80 @@ def flat_sales(sale_fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                     "seller_id", "seller_city", "seller_state", "product_id", "category",
                     "order_status", "payment_type", "payment_installments", "price",
                     "freight_value", "total_amount"))
+
+
+def open_orders(unfinished: DataFrame, finished: DataFrame, items: DataFrame, as_of) -> DataFrame:
+    """Every order under way with its stage, how long it has waited there, how late it is and what
+    it is worth.
+
+    ``unfinished`` are orders without a delivery, ``finished`` the cleaned orders, which win over
+    them, and ``items`` has one row per order and item.  Of several rows for one order the smallest
+    counts.
+    """
+    orders = dedup_by_key(unfinished.join(finished.select("order_id"), "order_id", "left_anti"),
+                          "order_id", [c for c in unfinished.columns if c != "order_id"])
+    worth = items.groupBy("order_id").agg(
+        F.count("*").alias("items"), F.sum(F.col("price") + F.col("freight_value")).alias("total"))
+    approval, carrier = F.col("order_approved_at"), F.col("order_delivered_carrier_date")
+    today = timestamp_literal(as_of)
+    return orders.join(worth, "order_id", "left").select(
+        "order_id", "customer_id",
+        F.when(carrier.isNotNull(), "in_transit").when(approval.isNotNull(), "awaiting_handover")
+        .otherwise("awaiting_approval").alias("stage"),
+        F.datediff(today, F.coalesce(carrier, approval, F.col("order_purchase_timestamp")))
+        .alias("days_waiting"),
+        F.greatest(F.lit(0), F.datediff(today, F.col("order_estimated_delivery_date")))
+        .alias("days_overdue"),
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("total", F.lit(0)).cast("decimal(22,2)").alias("total_amount"))
+
+
+def person_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where each person lived over time, told by the zips of their orders.
+
+    A period is a longest run of orders from one zip; it lasts until the next one begins.  The
+    windows run over the orders of one person.
+    """
+    lived = (one_order_per_id(orders).select("customer_id", "order_purchase_timestamp")
+             .join(customers.select("customer_id", "customer_unique_id",
+                                    F.col("customer_zip_code_prefix").alias("zip")), "customer_id"))
+    in_time = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp",
+                                                               "customer_id")
+    moved = (~F.col("zip").eqNullSafe(F.lag("zip").over(in_time))).cast("int")
+    periods = (lived.withColumn("moved", moved)
+               .withColumn("period", F.sum("moved").over(in_time).cast("int"))
+               .groupBy("customer_unique_id", "period", "zip")
+               .agg(F.min("order_purchase_timestamp").alias("valid_from"),
+                    F.count("*").alias("orders")))
+    following = F.lead("valid_from").over(
+        Window.partitionBy("customer_unique_id").orderBy("period"))
+    return periods.select("customer_unique_id", "period", "zip", "valid_from",
+                          following.alias("valid_to"), "orders")
+
+
+def category_complaint_words(reviews: DataFrame, sale_fact: DataFrame, product_dim: DataFrame
+                             ) -> DataFrame:
+    """Words of low reviews (score 1 or 2) per product category, with how much more often than the
+    category's other reviews those with the word are low (``lift``).
+
+    A review counts once for each category its order has, and a word once for each review.
+    """
+    kinds = (sale_fact.select("order_id", "durable_product_key")
+             .join(product_dim.select("durable_product_key", "category"), "durable_product_key",
+                   "left").select("order_id", "category").distinct())
+    judged = (reviews.where("review_score IS NOT NULL AND review_comment_message IS NOT NULL")
+              .select("order_id", (F.col("review_score") <= 2).cast("int").alias("low"),
+                      F.lower("review_comment_message").alias("message"))
+              .join(kinds, "order_id"))
+    # The empty word stands for every review of the category.
+    words = F.array_union(F.array(F.lit("")), F.regexp_extract_all(
+        "message", F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    counts = (judged.select("category", "low", F.explode(words).alias("word"))
+              .groupBy("category", "word")
+              .agg(F.sum("low").alias("low_reviews"), F.count("*").alias("reviews"))
+              .where("low_reviews > 0"))
+    totals = counts.where("word = ''").select(
+        F.col("category").alias("of"), (F.col("low_reviews") / F.col("reviews")).alias("share"))
+    return (counts.where("word != ''").join(totals, F.col("category").eqNullSafe(F.col("of")))
+            .select("category", "word", "low_reviews", "reviews",
+                    (F.col("low_reviews") / F.col("reviews") / F.col("share")).alias("lift")))

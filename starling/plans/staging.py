@@ -78,16 +78,22 @@ def stage_orders(clean: DataFrame, customers: DataFrame, key: str = "customer_id
                        for c in cols])
 
 
-def stage_order_items(clean: DataFrame, orders: DataFrame, products: DataFrame,
-                      sellers: DataFrame) -> DataFrame:
-    """Whole-number item ids as integers (others drop); one row per (order_id, order_item_id);
-    order, product and seller must be staged."""
+def single_items(clean: DataFrame) -> DataFrame:
+    """Whole-number item ids as integers (others drop); one row per (order_id, order_item_id), the
+    smallest."""
     df = clean.select("order_id", parse_int("order_item_id").alias("order_item_id"), "product_id",
                       "seller_id", "shipping_limit_date", "price", "freight_value")
     df = df.where(F.col("order_item_id").isNotNull())
-    df = dedup_by_key(df, ["order_id", "order_item_id"],
-                      ["product_id", "seller_id", "shipping_limit_date", "price", "freight_value"])
-    df = fk_filter(df, [
+    return dedup_by_key(df, ["order_id", "order_item_id"],
+                        ["product_id", "seller_id", "shipping_limit_date", "price",
+                         "freight_value"])
+
+
+def stage_order_items(clean: DataFrame, orders: DataFrame, products: DataFrame,
+                      sellers: DataFrame) -> DataFrame:
+    """One row per order and item (see :func:`single_items`); order, product and seller must be
+    staged."""
+    df = fk_filter(single_items(clean), [
         (["order_id"], orders, ["order_id"]),
         (["product_id"], products, ["product_id"]),
         (["seller_id"], sellers, ["seller_id"]),
