@@ -26,7 +26,9 @@ from starling.plans import runs as W
 from starling.schemas import PAYMENT_FACT, REVIEW_FACT, create_tables
 from starling.streaming import jobs as S
 from starling.plans.kept_warehouse import update_kept_warehouse
+from starling.plans.forecast import forecast_category_sales as forecast_sales
 from starling.plans.pipeline import Pipeline, pipeline_for
+from starling.plans.routing import nearest_product_seller as nearest_seller
 from starling.plans.staging import single_items
 from starling.plans.warehouse import DIMENSIONS
 from starling.session import configure, new_run_dir
@@ -36,6 +38,9 @@ from starling.sources.append_table import AppendTable
 # Load time of the second, unchanged refresh.
 RELOAD_AS_OF = datetime.datetime(2019, 8, 1, 0, 0, 0)
 
+# First week that sales are forecast for.
+FORECAST_START = datetime.date(2019, 2, 4)
+
 
 def warehouse_build(spark: SparkSession, source: str):
     """The shared build (cleaned, staged and first-load warehouse tables) of ``source`` for
@@ -404,6 +409,19 @@ def category_complaint_words(spark: SparkSession, source: str) -> DataFrame:
                                       t("current_product_dim"))
 
 
+def nearest_product_seller(spark: SparkSession, source: str) -> DataFrame:
+    """Shipping distance of each sale item, and the seller of its product nearest to the buyer."""
+    _, t = _wh(spark, source)
+    return nearest_seller(t("item_sale_fact"), t("seller_dim"), t("all_customer_dim"),
+                          t("geolocation_dim"))
+
+
+def forecast_category_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Items that each category is expected to sell in the twelve weeks from 2019-02-04."""
+    _, t = _wh(spark, source)
+    return forecast_sales(t("item_sale_fact"), t("current_product_dim"), FORECAST_START)
+
+
 # ------------------------------------------------------------------ profiles and checks
 
 def _raws(b) -> dict[str, DataFrame]:
