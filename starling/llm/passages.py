@@ -1,11 +1,9 @@
 """Remove long passages of words that an earlier document already has.
 
-Documents are paths through a de Bruijn graph: every run of k words is an edge, and a repeated
-passage is a path that several documents share.  Edges between branching points are compacted
-into one path each (here, neighbouring windows with one smallest k-gram), so the graph is joined
-path by path instead of word by word.  Where documents part or meet, the path is opened again into
-single windows.  Source coordinates then verify each repeat: only windows of the full length, all
-inside one document and also found in a document with a smaller id, are removed.
+Windows of words that share their smallest k-gram form a stretch.  A stretch that every document
+with its k-gram has alike is repeated as a whole; where documents differ around a k-gram, the
+stretch is opened into single windows.  Windows are matched by 64-bit hashes.  Only windows of the
+full length, all inside one document and also found in a document with a smaller id, are removed.
 """
 
 from __future__ import annotations
