@@ -625,12 +625,12 @@ def stream_item_sale_fact(spark: SparkSession, source: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, source: str) -> DataFrame:
     """Probability that an order purchased from 2019 on arrives after its promised date,
-    learned from earlier orders."""
-    _, t = _wh(spark, source)
+    learned from earlier orders.  Features are written first, since training reads them often."""
+    b, t = _wh(spark, source)
     feats = M.order_features(t("item_lifecycle_fact"), t("item_sale_fact"),
                              t("current_product_dim"), t("seller_dim"), t("all_customer_dim"),
                              t("geolocation_dim"))
-    return M.late_delivery_model(feats)
+    return M.late_delivery_model(b.materialize("features/orders", lambda: feats))
 
 
 def review_score_model(spark: SparkSession, source: str) -> DataFrame:
@@ -640,7 +640,7 @@ def review_score_model(spark: SparkSession, source: str) -> DataFrame:
 
 def freight_value_model(spark: SparkSession, source: str) -> DataFrame:
     """Predicted freight of held-out sale items from size, price and locations."""
-    _, t = _wh(spark, source)
+    b, t = _wh(spark, source)
     feats = M.item_features(t("item_sale_fact"), t("current_product_dim"), t("seller_dim"),
                             t("all_customer_dim"), t("geolocation_dim"))
-    return M.freight_value_model(feats)
+    return M.freight_value_model(b.materialize("features/items", lambda: feats))

@@ -134,7 +134,7 @@ def product_key_conflicts(products: DataFrame) -> DataFrame:
     """Product ids with several staged rows, naming the columns that disagree (NULL equal to
     NULL)."""
     aggs = [F.count(F.lit(1)).alias("row_count")]
-    aggs += [(F.count_distinct(F.struct(F.col(c))) > 1).alias(f"_d{i}")
+    aggs += [((F.min(c) != F.max(c)) | (F.count(c).between(1, F.count(F.lit(1)) - 1))).alias(f"_d{i}")
              for i, c in enumerate(PRODUCT_ATTRIBUTES)]
     per = products.groupBy("product_id").agg(*aggs).where(F.col("row_count") >= 2)
     names = F.array_compact(F.array(*[F.when(F.col(f"_d{i}"), F.lit(c))

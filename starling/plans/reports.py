@@ -122,15 +122,16 @@ def seller_scorecard(sale_fact, lifecycle, seller_dim, reviews) -> DataFrame:
 WORD = r"[\p{L}\p{M}]+"
 
 
-def review_word_counts(lines: DataFrame, col: str = "value", position: str = "line_no"
-                       ) -> DataFrame:
+def review_word_counts(lines: DataFrame, col: str = "value") -> DataFrame:
     """Occurrences and distinct lines of every lower-cased word (maximal run of letters and
     marks)."""
-    words = lines.select(position, F.explode(F.regexp_extract_all(F.lower(F.col(col)),
-                                                                 F.lit(WORD), 0)).alias("word"))
-    per_line = words.groupBy("word", position).agg(F.count(F.lit(1)).alias("_n"))
-    return per_line.groupBy("word").agg(F.sum("_n").cast("bigint").alias("occurrences"),
-                                        F.count(F.lit(1)).alias("lines"))
+    found = lines.select(F.array_sort(F.regexp_extract_all(F.lower(F.col(col)), F.lit(WORD), 0))
+                         .alias("words"))
+    # Sorted, a line's equal words are neighbours; the first of them stands for the line.
+    marked = F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), (~w.eqNullSafe(F.get("words", i - 1))).alias("first")))
+    return found.select(F.inline(marked)).groupBy("word").agg(
+        F.count("*").alias("occurrences"), F.count_if("first").alias("lines"))
 
 
 def monthly_sales_by_category(sale_fact: DataFrame, product_dim: DataFrame) -> DataFrame:
