@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Aim for the raw bytes behind one bucket, and the most buckets that a table gets.
-BUCKET_BYTES = 256 << 20
+# Aim for the raw bytes behind one bucket, and the most buckets that a table gets.  One task joins
+# a bucket of every table, unpacked and sorted in memory, and its raw bytes are compressed ones.
+BUCKET_BYTES = 8 << 20
 MAX_BUCKETS = 1 << 16
 
 

@@ -12,6 +12,7 @@ from starling.plans import reports as R
 from starling.plans.facts import one_order_per_id
 from starling.plans.pipeline import CLEAN_SUBJECTS, Pipeline
 from starling.plans.warehouse import WAREHOUSE_TABLES
+from starling.sources.colocated import bucket_count
 from tests.compare import assert_same_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -92,3 +93,9 @@ def test_orders_items_and_payments_join_without_a_shuffle(spark, build, monkeypa
         assert paid.count() == t["order_items"].join(t["order_payments"], "order_id").count() > 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_bucket_fits_one_task_however_large_the_extract(spark, tmp_path):
+    with open(tmp_path / "raw_order_items.parquet", "wb") as extract:
+        extract.truncate(1 << 30)
+    assert (1 << 30) / bucket_count(spark, str(tmp_path)) <= 16 << 20
