@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from starling import entrypoints as E
+from starling.plans import models as M
 
 
 def test_late_delivery_model_auc(spark, medium_dir):
@@ -47,3 +48,11 @@ def test_freight_model_r2(spark, medium_dir):
     sse, sst = j.agg(F.sum((F.col("y") - F.col("predicted_freight")) ** 2),
                      F.sum((F.col("y") - mean) ** 2)).first()
     assert 1 - sse / sst >= 0.75
+
+
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(M, "TRAINING_ROWS", 10)
+    rows = spark.range(0, 200, numPartitions=1)
+    tasks = M.spread(rows, "id").rdd.glom().map(len).collect()
+    assert len(tasks) == 20 and sum(tasks) == 200 and max(tasks) < 40
+    assert M.spread(rows.limit(10), "id").rdd.getNumPartitions() == 1
