@@ -44,14 +44,14 @@ def raw_to_warehouse(build: Pipeline) -> BuildReport:
     )
 
 
-def _same_row_anti(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Rows of ``new`` with no identical row (NULL equal to NULL) in ``old``."""
-    o = old.select(*[F.col(c).alias(f"_o_{c}") for c in old.columns]).distinct()
-    cond = None
-    for c in new.columns:
-        e = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-        cond = e if cond is None else cond & e
-    return new.join(o, cond, "left_anti")
+def rows_not_in(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One digest for each row of ``new`` that has no identical row (NULL equal to NULL) in ``old``.
+
+    Only the 16-byte digests of the rows are shuffled, not the rows.
+    """
+    cells = F.to_json(F.array(*[F.col(c).cast("string") for c in new.columns]))
+    digest = F.unhex(F.md5(cells)).alias("digest")
+    return new.select(digest).join(old.select(digest), "digest", "left_anti")
 
 
 def reload_comparison(build: Pipeline, second_as_of) -> DataFrame:
@@ -66,7 +66,7 @@ def reload_comparison(build: Pipeline, second_as_of) -> DataFrame:
     frames = []
     for t in WAREHOUSE_TABLES:
         after = second.table(t)
-        frames.append(_same_row_anti(after, first[t]).agg(F.count(F.lit(1)).alias("c")).select(
+        frames.append(rows_not_in(after, first[t]).agg(F.count(F.lit(1)).alias("c")).select(
             F.lit(t).alias("table_name"), F.col("c").alias("rows_changed")))
         rows.append((t, first[t].count(), after.count()))
     counts = build.spark.createDataFrame(

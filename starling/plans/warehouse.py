@@ -122,7 +122,7 @@ class WarehouseLoad:
         if name == "sale_indicator_dim":
             return self._static(name, D.sale_indicator_dim(self.spark, a), "sale_indicator_key")
         if name == "fact_base":
-            return X.fact_base(s["order_items"], s["orders"], s["order_payments"],
+            return X.fact_base(self._items_to_add(), s["orders"], s["order_payments"],
                                t("all_customer_dim"), t("all_product_dim"), t("seller_dim"),
                                t("sale_indicator_dim"))
         if name == "item_sale_fact":
@@ -132,6 +132,15 @@ class WarehouseLoad:
                                                           carrier_lag=self.carrier_lag))
         raise KeyError(name)
 
+    def _items_to_add(self) -> DataFrame:
+        """The staged items that one of the previous facts lacks.  Loaded ones stay as they are, so
+        they need not meet the dimensions again."""
+        items, facts = self.staged["order_items"], [self._prev(name) for name in FACTS]
+        if any(fact is None for fact in facts):
+            return items
+        grains = [fact.select(*X.FACT_GRAIN) for fact in facts]
+        return X.unseen_items(items, grains[0].join(grains[1], list(X.FACT_GRAIN), "left_semi"))
+
     def _fact(self, name: str, rows: DataFrame) -> DataFrame:
         """Fact rows are insert-only: loaded items stay as they are, unseen ones are added."""
         prev = self._prev(name)

@@ -11,7 +11,8 @@ from starling.plans import cleaning as C
 from starling.plans import reports as R
 from starling.plans.facts import one_order_per_id
 from starling.plans.pipeline import CLEAN_SUBJECTS, Pipeline
-from starling.plans.warehouse import WAREHOUSE_TABLES
+from starling.plans.runs import rows_not_in
+from starling.plans.warehouse import WAREHOUSE_TABLES, WarehouseLoad
 from starling.sources.colocated import bucket_count
 from tests.compare import assert_same_rows
 
@@ -99,3 +100,22 @@ def test_a_bucket_fits_one_task_however_large_the_extract(spark, tmp_path):
     with open(tmp_path / "raw_order_items.parquet", "wb") as extract:
         extract.truncate(1 << 30)
     assert (1 << 30) / bucket_count(spark, str(tmp_path)) <= 16 << 20
+
+
+def test_a_later_load_joins_only_the_items_that_a_fact_lacks(spark, build, tmp_path):
+    first = build.warehouse.tables()
+    fact = first["item_sale_fact"]
+    lost = fact.agg(F.min("order_id")).first()[0]
+    first["item_sale_fact"] = fact.where(F.col("order_id") != lost)
+    second = WarehouseLoad(spark, build.staged_tables(), str(tmp_path), build.as_of, first)
+    assert {r.order_id for r in second.table("fact_base").select("order_id").collect()} == {lost}
+    assert rows_not_in(second.table("item_sale_fact"), fact).count() == 0
+    assert second.table("item_sale_fact").count() == fact.count()
+
+
+def test_rows_are_compared_by_digest_with_null_equal_to_null(spark):
+    schema = "a string, b string"
+    old = spark.createDataFrame([("1", None), ("2", "b")], schema)
+    new = spark.createDataFrame([("1", None), (None, "1"), ("2", "c"), ("null", None)], schema)
+    missing = rows_not_in(new, old)
+    assert missing.columns == ["digest"] and missing.count() == 3
