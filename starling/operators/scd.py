@@ -95,6 +95,10 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, tracked:
     is_cur = F.col("current_flag") == CURRENT
     closed_before = history.where(~is_cur)
     current = history.where(is_cur)
+    if expire_also is not None:
+        # Joined before the source, whose full join leaves rows that lie by no key.
+        extra = expire_also.select(F.col(key).alias("_x")).distinct()
+        current = current.join(extra, F.col(key) == F.col("_x"), "left")
     s = src.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in attrs],
                    F.lit(True).alias("_in_s"))
     j = current.join(s, F.col(key) == F.col("_k"), "full_outer")
@@ -105,8 +109,6 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, tracked:
         changed = changed | differs(F.col(f"_s_{c}"), F.col(c), null_safe)
     close = in_h & in_s & changed
     if expire_also is not None:
-        extra = expire_also.select(F.col(key).alias("_x")).distinct()
-        j = j.join(extra, F.col(key) == F.col("_x"), "left")
         close = close | (in_h & ~in_s & F.col("_x").isNotNull())
     kept = {c: F.col(c) for c in cols}
     kept["expired_at"] = F.when(close, timestamp_literal(as_of)).otherwise(F.col("expired_at"))

@@ -25,20 +25,31 @@ from starling.sources.raw import raw_path, read_raw
 
 CLEAN_SUBJECTS = ("geolocation", "customers", "sellers", "products", "orders", "order_items",
                   "order_payments", "reviews")
-# Staging tables that the facts join on order_id; they are stored by it.
-BY_ORDER = ("orders", "order_items", "order_payments")
+# Tables that staging and the facts join on order_id; they are stored by it.
+BY_ORDER = ("clean/order_items", "clean/order_payments",
+            "staging/orders", "staging/order_items", "staging/order_payments")
+# Tables that are the same at every load time: of the extracts only orders are checked against it.
+UNDATED = (*[f"clean/{s}" for s in CLEAN_SUBJECTS if s != "orders"],
+           "reports/geolocation", "reports/order_payments",
+           "staging/geolocation", "staging/products", "staging/customers", "staging/sellers")
 
 
 class Pipeline:
-    """One build from the raw extracts in ``source`` at load time ``as_of``."""
+    """One build from the raw extracts in ``source`` at load time ``as_of``.
+
+    ``earlier`` is a build of the same extracts at another load time.  The tables that do not depend
+    on the load time are then taken from it, and written by it where it lacks them.
+    """
 
     def __init__(self, spark: SparkSession, source: str, as_of=DEFAULT_AS_OF,
-                 work_dir: str | None = None, raw_format: str = "parquet"):
+                 work_dir: str | None = None, raw_format: str = "parquet",
+                 earlier: Pipeline | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.as_of = as_of
         self.work_dir = (work_dir or new_run_dir(spark, "build")).rstrip("/")
         self.raw_format = raw_format
+        self._earlier = earlier
         self._tables: dict[str, DataFrame] = {}
         self._folders: dict[str, str] = {}
         self._warehouse: WarehouseLoad | None = None
@@ -47,6 +58,10 @@ class Pipeline:
         self._lock = threading.RLock()
 
     # -- helpers
+    def _owner(self, path: str) -> Pipeline:
+        """The build that writes the table: this one or the earlier one that it shares."""
+        return self._earlier if self._earlier is not None and path in UNDATED else self
+
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.source, table, self.raw_format)
 
@@ -69,8 +84,7 @@ class Pipeline:
     def _write_anew(self, path: str, df: DataFrame) -> DataFrame:
         folder = f"{self.work_dir}/{path}/{uuid.uuid4().hex}"
         self._folders[path] = folder
-        layer, _, subject = path.partition("/")
-        if layer == "staging" and subject in BY_ORDER:
+        if path in BY_ORDER:
             return write_colocated(df, "order_id", self._order_buckets(), folder)
         df.write.parquet(folder)
         return self.spark.read.parquet(folder)
@@ -84,12 +98,13 @@ class Pipeline:
 
     def folder(self, path: str) -> str:
         """Where the files of a written table are."""
-        return self._folders[path]
+        return self._owner(path)._folders[path]
 
     def rebuild(self, path: str) -> None:
         """Let the next use of a table build and write it again; readers keep the old files."""
-        with self._lock:
-            self._tables.pop(path, None)
+        owner = self._owner(path)
+        with owner._lock:
+            owner._tables.pop(path, None)
 
     # -- cleaning layer
     def clean_frame(self, subject: str) -> DataFrame:
@@ -116,6 +131,9 @@ class Pipeline:
     def clean(self, subject: str) -> DataFrame:
         """The written cleaned extract of ``subject``; geolocation is written sorted by zip and
         review lines by line number."""
+        owner = self._owner(f"clean/{subject}")
+        if owner is not self:
+            return owner.clean(subject)
         sort = {"geolocation": "geolocation_zip_code_prefix", "reviews": "line_no"}.get(subject)
         with self._lock:
             if f"clean/{subject}" not in self._tables:
@@ -128,6 +146,10 @@ class Pipeline:
     def report(self, subject: str) -> DataFrame:
         """What a cleaning job found, written next to its table: for ``geolocation`` the counts
         of zips and rows, for ``order_payments`` the unknown payment types."""
+        owner = self._owner(f"reports/{subject}")
+        if owner is not self:
+            return owner.report(subject)
+
         def build() -> DataFrame:
             if subject == "geolocation":
                 return C.geolocation_checks(self.raw("raw_geolocation"),
@@ -162,6 +184,9 @@ class Pipeline:
 
     def staged(self, subject: str) -> DataFrame:
         """The staging table of ``subject``, replaced in full on each run."""
+        owner = self._owner(f"staging/{subject}")
+        if owner is not self:
+            return owner.staged(subject)
         return self.materialize(f"staging/{subject}", lambda: self.stage_frame(subject))
 
     def staged_tables(self) -> dict[str, DataFrame]:
@@ -197,7 +222,8 @@ class Pipeline:
         return self._write_anew(f"loads/{name}", self.warehouse.frame(name))
 
 
-_BUILDS: dict[tuple, Pipeline] = {}
+# By extracts, then by load time.
+_BUILDS: dict[tuple, dict] = {}
 _BUILDS_LOCK = threading.Lock()
 
 
@@ -216,13 +242,15 @@ def pipeline_for(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Pipel
 
     Queries over the same extracts in one application share the written layers for as long as no
     file of the source changes; after a change, or in a new application, everything is built again.
+    Builds at several load times share the tables that do not depend on it.
     """
-    key = (spark.sparkContext.applicationId, source.rstrip("/"), as_of,
-           source_state(spark, source))
+    extracts = (spark.sparkContext.applicationId, source.rstrip("/"), source_state(spark, source))
     with _BUILDS_LOCK:
-        if key not in _BUILDS:
-            _BUILDS[key] = Pipeline(spark, source, as_of)
-        return _BUILDS[key]
+        builds = _BUILDS.setdefault(extracts, {})
+        if as_of not in builds:
+            builds[as_of] = Pipeline(spark, source, as_of,
+                                     earlier=next(iter(builds.values()), None))
+        return builds[as_of]
 
 
 def forget_builds() -> None:

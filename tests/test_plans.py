@@ -3,14 +3,17 @@ over bounded, pre-aggregated rows, and results that do not depend on the input p
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from starling import entrypoints as E
+from starling.operators.scd import scd2_merge
 from starling.plans import cleaning as C
 from starling.plans import reports as R
 from starling.plans.facts import one_order_per_id
-from starling.plans.pipeline import CLEAN_SUBJECTS, Pipeline
+from starling.plans.pipeline import CLEAN_SUBJECTS, Pipeline, pipeline_for
 from starling.plans.runs import rows_not_in
 from starling.plans.warehouse import WAREHOUSE_TABLES, WarehouseLoad
 from starling.sources.colocated import bucket_count
@@ -119,3 +122,38 @@ def test_rows_are_compared_by_digest_with_null_equal_to_null(spark):
     new = spark.createDataFrame([("1", None), (None, "1"), ("2", "c"), ("null", None)], schema)
     missing = rows_not_in(new, old)
     assert missing.columns == ["digest"] and missing.count() == 3
+
+
+def test_cleaned_items_are_staged_without_a_shuffle(spark, build, monkeypatch):
+    monkeypatch.setattr("starling.sources.colocated.BUCKET_BYTES", 1 << 10)
+    b = Pipeline(spark, build.source, work_dir=f"{build.work_dir}/cleaned_by_order")
+    for subject in ("order_items", "order_payments"):
+        assert "Exchange hashpartitioning" not in plan_text(b.stage_frame(subject))
+
+
+def test_builds_at_two_load_times_share_what_does_not_depend_on_it(spark, small_dir):
+    early, late = [pipeline_for(spark, small_dir, dt.datetime(year, 1, 1)) for year in (2018, 2019)]
+    for subject in ("geolocation", "products", "customers", "sellers"):
+        assert early.staged(subject).inputFiles() == late.staged(subject).inputFiles()
+    assert early.clean("order_items").inputFiles() == late.clean("order_items").inputFiles()
+    last = [b.staged("orders").agg(F.max("order_purchase_timestamp")).first()[0]
+            for b in (early, late)]
+    assert last[0] <= early.as_of < last[1] <= late.as_of
+
+
+def test_a_history_merge_shuffles_each_input_once(spark):
+    now = dt.datetime(2019, 7, 1)
+    members = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "id string, place int")
+    history = scd2_merge(None, members, "id", ["place"], now, "version", "member")
+    source = spark.createDataFrame([("a", 2), ("d", 1)], "id string, place int")
+    gone = spark.createDataFrame([("b",), ("b",), ("d",)], "id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = scd2_merge(history, source, "id", ["place"], dt.datetime(2019, 8, 1), "version",
+                            "member", expire_also=gone)
+        assert plan_text(merged).count("Exchange hashpartitioning") == 3
+        assert sorted(merged.select("id", "place", "current_flag").collect()) == [
+            ("a", 1, "is_expired"), ("a", 2, "is_current"), ("b", 1, "is_expired"),
+            ("c", 1, "is_current"), ("d", 1, "is_current")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
