@@ -56,3 +56,9 @@ def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
     tasks = M.spread(rows, "id").rdd.glom().map(len).collect()
     assert len(tasks) == 20 and sum(tasks) == 200 and max(tasks) < 40
     assert M.spread(rows.limit(10), "id").rdd.getNumPartitions() == 1
+
+
+def test_training_partitions_hold_a_bounded_number_of_rows(spark):
+    rows = spark.range(0, 600_000, numPartitions=1)
+    tasks = M.spread(rows, "id").rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(tasks) == 600_000 and max(tasks) < 60_000
