@@ -55,10 +55,12 @@ def nearest_product_seller(sale_fact: DataFrame, seller_dim: DataFrame,
         ((F.col("column") + 0.5) * cell_degrees).alias("m_lng"))
     # No place in a cell is farther from its centre than half the diagonal at the equator.
     width = EARTH_RADIUS_KM * math.radians(cell_degrees) * math.sqrt(2)
-    from_centre = F.min("km").over(Window.partitionBy(cell))
-    possible = (centres.join(stock, product).withColumn("km", _distance("s", "m_lat", "m_lng"))
-                .withColumn("least", from_centre)
-                .where(F.col("km") <= F.col("least") + width + 2 * TIE_KM)
+    # A product with many sellers meets them in every cell.  Only the least distance is kept of these
+    # pairs, and they are made a second time to be compared with it, so none has to be stored.
+    least = (centres.join(stock, product).groupBy(*cell, "m_lat", "m_lng")
+             .agg(F.min(_distance("s", "m_lat", "m_lng")).alias("least")))
+    possible = (least.join(stock, product)
+                .where(_distance("s", "m_lat", "m_lng") <= F.col("least") + width + 2 * TIE_KM)
                 .select(*cell, "seller_id", "s_lat", "s_lng"))
     nearest = (wanted.join(possible, cell).withColumn("km", _distance("s"))
                .withColumn("least", F.min("km").over(Window.partitionBy(product, "place")))
